@@ -101,13 +101,16 @@ def joint_trip_key(merged: DataFrame) -> DataFrame:
     """Add ``trip_key``: each traveller's initial and three-digit trip number.
 
     Travellers appear in reverse log-file order, e.g. "T058H008" for a flight
-    that the H... log lists as trip 8 and the T... log as trip 58.
+    that the H... log lists as trip 8 and the T... log as trip 58. The key is
+    null when a traveller's trip number is missing, since it cannot name a
+    track folder then.
     """
     def part(t):
         return F.format_string("%s%03d", F.upper(F.substring(t["person"], 1, 1)), t["trip"])
 
-    return merged.withColumn(
-        "trip_key", F.array_join(F.transform(F.reverse("travellers"), part), ""))
+    missing = F.exists("travellers", lambda t: t["trip"].isNull())
+    key = F.array_join(F.transform(F.reverse("travellers"), part), "")
+    return merged.withColumn("trip_key", F.when(~missing, key))
 
 
 def person_flights_from_merged(merged: DataFrame, person: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from aerolog.operators import airports as ap
 from aerolog.operators import distributions, flights, logs, paths, rings, routes, trips
 from aerolog.operators import tracks as tr
 from aerolog.operators.joins import broadcast_if_small
+from aerolog.plans import ingest
 from aerolog.sources import tables
 
 
@@ -63,9 +64,7 @@ def merged_flights_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
         "trip_key", "leg", "flight_date", "flight_no", "dep", "arr", "carrier", "registration",
         "aircraft_type", "sched_min", "relation",
         F.size("travellers").alias("n_travellers"),
-        F.array_join(F.transform("travellers", lambda t: t["person"]), ",").alias("people"),
-        F.bround("distance_km", 3).alias("distance_km"),
-        F.bround("bearing_deg", 6).alias("bearing_deg"))
+        F.array_join(F.transform("travellers", lambda t: t["person"]), ",").alias("people"))
 
 
 def default_home(spark: SparkSession, tables_dir: str) -> str:
@@ -228,3 +227,119 @@ def flight_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     att = tr.attach_tracks(m, tables.track_files_table(spark, tables_dir))
     return att.select("trip_key", "leg", "flight_date", "flight_no", "dep", "arr",
                       F.size("travellers").alias("n_travellers"), "track_path")
+
+
+def moving_fix_table(spark: SparkSession, tables_dir: str, min_speed: int = 30) -> DataFrame:
+    """Distinct moving fixes with readable positions of catalogued track files (not written)."""
+    raw = tables.track_fixes_table(spark, tables_dir)
+    catalog = tr.csv_catalog(tables.track_files_table(spark, tables_dir))
+    return ingest.readable_moving_fixes(raw, catalog, min_speed)[0]
+
+
+def track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed track file with its keys and the count and span of its moving fixes."""
+    out = tr.track_summary(moving_fix_table(spark, tables_dir),
+                           tables.track_files_table(spark, tables_dir))
+    return out.select("path", "trip_key", "flight_no", "is_csv", "n_fixes", "first_utc",
+                      "last_utc", "max_altitude", "max_speed")
+
+
+def trip_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded fixes of every traveller's trips, keyed for ordering by flight and time.
+
+    Tracks attach to merged flights by joint trip key and flight number, the
+    flights expand to their travellers, and the moving fixes join by track
+    path. Order a trip's track by (flight_date, line_no, epoch_s).
+    """
+    m = merged_flights(spark, tables_dir)
+    att = (tr.attach_tracks(m, tables.track_files_table(spark, tables_dir))
+           .filter(F.col("track_path").isNotNull())
+           .select("leg", "flight_date", "flight_no", "track_path", F.inline("travellers")))
+    owners = att.select("person", "trip", "leg", "flight_date", "line_no", "flight_no",
+                        F.col("track_path").alias("path"))
+    fixes = moving_fix_table(spark, tables_dir)
+    return (fixes.join(broadcast_if_small(owners), "path")
+            .select("person", "trip", "leg", "flight_date", "line_no", "flight_no", "path",
+                    "epoch_s", "utc", "lat", "lon", "altitude", "speed", "direction"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# the results that need no geodesy; the tests compare the jobs with them.
+
+TRACK_FILE_KEYS_SQL = r"""
+WITH raw AS (
+    SELECT path,
+           nullif(regexp_extract(path, '(?:^|/)trip((?:[A-Z0-9]{4})+)/', 1), '') AS trip_key,
+           nullif(regexp_extract(path, '/trip[^/]*/[^/]*?([0-9A-Z]{3,})[^/]*\.csv$', 1), '')
+               AS raw_flight
+    FROM track_files
+)
+SELECT path, trip_key,
+       CASE WHEN raw_flight IS NULL THEN NULL
+            ELSE substr(raw_flight, 1, 2)
+                 || lpad(substr(raw_flight, 3), CAST(greatest(4, length(substr(raw_flight, 3))) AS INTEGER), ' ')
+       END AS flight_no,
+       ends_with(path, '.csv') AS is_csv
+FROM raw
+"""
+
+_LOG_ENTRIES_SQL = r"""
+clean AS (
+    SELECT file_name, line_no, trip, leg, flight_date,
+           CASE WHEN trim(flight_no) IS NULL OR trim(flight_no) = '' THEN NULL
+                ELSE substr(trim(flight_no), 1, 2)
+                     || lpad(substr(trim(flight_no), 3),
+                             CAST(greatest(4, length(substr(trim(flight_no), 3))) AS INTEGER), ' ')
+           END AS flight_no,
+           nullif(upper(trim(dep)), '') AS dep,
+           nullif(upper(trim(arr)), '') AS arr,
+           carrier, registration, aircraft_type,
+           dur_h * 60 + dur_min AS sched_min,
+           upper(substr(split_part(file_name, '_', 2), 1, 1))
+               || lower(substr(split_part(file_name, '_', 2), 2)) AS person
+    FROM flight_log
+    WHERE regexp_matches(file_name, '^[^_/]+_[^_/]+_2\.dat$')
+      AND (trip IS NOT NULL OR leg IS NOT NULL OR flight_date IS NOT NULL
+           OR flight_no IS NOT NULL OR dep IS NOT NULL OR arr IS NOT NULL
+           OR carrier IS NOT NULL OR dur_h IS NOT NULL OR dur_min IS NOT NULL
+           OR registration IS NOT NULL OR aircraft_type IS NOT NULL)
+), entries AS (
+    SELECT file_name, person, trip, leg, flight_date, flight_no, dep, arr, carrier,
+           registration, aircraft_type, sched_min, min(line_no) AS line_no
+    FROM clean
+    GROUP BY ALL
+), merged AS (
+    SELECT leg, flight_date, flight_no, dep, arr, carrier, registration, aircraft_type,
+           sched_min,
+           CASE WHEN count(*) FILTER (WHERE trip IS NULL) = 0 THEN
+           string_agg(upper(substr(person, 1, 1))
+                      || CASE WHEN trip < 1000 THEN lpad(CAST(trip AS VARCHAR), 3, '0')
+                              ELSE CAST(trip AS VARCHAR) END, ''
+                      ORDER BY file_name DESC, person DESC, trip DESC, line_no DESC)
+           END AS trip_key,
+           CAST(count(*) AS INTEGER) AS n_travellers,
+           string_agg(person, ',' ORDER BY file_name, person, trip, line_no) AS people
+    FROM entries
+    GROUP BY leg, flight_date, flight_no, dep, arr, carrier, registration, aircraft_type,
+             sched_min
+)
+"""
+
+MERGED_FLIGHTS_SQL = "WITH" + _LOG_ENTRIES_SQL + r"""
+SELECT m.trip_key, m.leg, m.flight_date, m.flight_no, m.dep, m.arr, m.carrier,
+       m.registration, m.aircraft_type, m.sched_min,
+       CASE WHEN d.country = a.country THEN 'Domestic' ELSE 'International' END AS relation,
+       m.n_travellers, m.people
+FROM merged m
+LEFT JOIN airports d ON m.dep = d.iata
+LEFT JOIN airports a ON m.arr = a.iata
+"""
+
+FLIGHT_TRACKS_SQL = "WITH" + _LOG_ENTRIES_SQL + ", keys AS (" + TRACK_FILE_KEYS_SQL + r""")
+SELECT m.trip_key, m.leg, m.flight_date, m.flight_no, m.dep, m.arr, m.n_travellers,
+       k.path AS track_path
+FROM merged m
+LEFT JOIN (SELECT * FROM keys
+           WHERE is_csv AND trip_key IS NOT NULL AND flight_no IS NOT NULL) k
+       ON m.trip_key = k.trip_key AND m.flight_no = k.flight_no
+"""

@@ -78,3 +78,33 @@ def track_fixes_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     sinks.write_table(quarantine, _out(spark, out_dir, "track_fixes_quarantine"))
     sinks.write_table(fixes, fixes_path, sort_within=["path", "epoch_s"])
     return sinks.read_back(spark, fixes_path)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for the
+# two ingest results; the tests compare the jobs with them.
+
+AIRPORT_DIMENSION_SQL = r"""
+SELECT iata, icao,
+       regexp_replace(trim(name), '\s*",$', '') AS name,
+       continent, country, lat, lon,
+       elevation_ft * 0.3048e0 AS elevation_m
+FROM airports
+"""
+
+MOVING_FIXES_SQL = r"""
+WITH listed AS (
+    SELECT * FROM track_fixes
+    WHERE path IN (SELECT path FROM track_files WHERE ends_with(path, '.csv'))
+), parsed AS (
+    SELECT *,
+           CASE WHEN len(string_split(position, ',')) = 2
+                THEN TRY_CAST(trim(split_part(position, ',', 1)) AS DOUBLE) END AS lat,
+           CASE WHEN len(string_split(position, ',')) = 2
+                THEN TRY_CAST(trim(split_part(position, ',', 2)) AS DOUBLE) END AS lon
+    FROM listed
+)
+SELECT DISTINCT path, epoch_s, utc, callsign, lat, lon, altitude, speed, direction
+FROM parsed
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND isfinite(lat) AND isfinite(lon)
+  AND speed >= 30
+"""

@@ -29,20 +29,23 @@ def build_session(master: str | None = None, app_name: str = "aerolog",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for written tables.
 
-    Checkpoints and intermediate tables go there, because every executor can
-    read it back after a failure. The folder is never chosen here: it is
-    configured on the cluster (or by a test harness).
+    This is the folder named by ``spark.checkpoint.dir`` (every executor can
+    read it back after a failure), or else the session's warehouse folder.
+    The folder is never chosen here: it is configured on the cluster (or by a
+    test harness).
     """
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        checkpoint = spark.conf.get("spark.checkpoint.dir", None)
-    if not checkpoint:
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not folder:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder that "
-            "all executors can reach")
-    return checkpoint.rstrip("/")
+            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; configure "
+            "a shared folder that all executors can reach")
+    return folder.rstrip("/")
 
 
 def fresh_table_path(spark: SparkSession, name: str) -> str:
