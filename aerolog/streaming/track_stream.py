@@ -76,9 +76,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
                   paths: StreamPaths, min_speed: int = 30) -> None:
     """Ingest one micro-batch of raw fixes into the fix and quarantine tables.
 
-    Safe to run again with the same input: rows already stored are skipped.
+    ``catalog`` is the track-file listing; only its CSV files count. Safe to
+    run again with the same input: rows already stored are skipped.
     """
-    listed = tr.in_catalog(batch, broadcast_if_small(catalog))
+    listed = tr.in_catalog(batch, broadcast_if_small(tr.csv_catalog(catalog)))
     parsed = tr.split_position(listed).persist()
     try:
         fixes = tr.distinct_fixes(
@@ -115,10 +116,9 @@ def start_track_fix_stream(spark: SparkSession, source: str, catalog: DataFrame,
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     raw = reader.parquet(source)
-    csv_catalog = tr.csv_catalog(catalog)
 
     def each_batch(batch: DataFrame, _batch_id: int) -> None:
-        process_batch(spark, batch, csv_catalog, paths, min_speed)
+        process_batch(spark, batch, catalog, paths, min_speed)
 
     writer = (raw.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", paths.checkpoint))
