@@ -2,22 +2,26 @@
 
 Distances, initial bearings and destination points use Vincenty's formulae
 (T. Vincenty, "Direct and inverse solutions of geodesics on the ellipsoid
-with application of nested equations", Survey Review 23(176), 1975), written
-with Spark's built-in functions only, so the work stays on the JVM.
+with application of nested equations", Survey Review 23(176), 1975).
 Great-circle path vertices use spherical interpolation on unit vectors.
 
-The iterative formulae run as one ``aggregate`` expression over a small state
-struct, so the expression size stays linear in the iteration count however the
-optimizer rewrites the plan around it. Inputs and outputs are in degrees;
-coordinates are given as separate latitude and longitude columns.
+The inverse problem (distance and bearing) iterates to convergence, which
+column expressions cannot do cheaply, so it runs vectorised with NumPy over
+Arrow batches; it is only ever applied to distinct airport pairs. The direct
+problem (destination points) needs a fixed, small number of iterations and
+runs as one ``aggregate`` expression on the JVM. Inputs and outputs are in
+degrees; coordinates are separate latitude and longitude columns.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # WGS84 semi-major axis (metres) and flattening.
 WGS84_A = 6378137.0
@@ -28,11 +32,6 @@ WGS84_B = WGS84_A * (1 - WGS84_F)
 MEAN_RADIUS_M = 6371008.8
 
 
-def _safe_div(num: Column, den: Column) -> Column:
-    """Division that yields null instead of failing when the divisor is 0."""
-    return F.when(den != 0, num / den)
-
-
 def _ab_coefficients(u2: Column) -> tuple[Column, Column]:
     a = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
     b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
@@ -45,93 +44,95 @@ def _delta_sigma(b: Column, sin_s: Column, cos_s: Column, c2sm: Column) -> Colum
                                         * (-3 + 4 * c2sm * c2sm)))
 
 
-_STATE_FIELDS = ["lat1", "lon1", "lat2", "lon2", "L", "su1", "cu1", "su2", "cu2", "lam",
-                 "prev", "sl", "cl", "ss", "cs", "sg", "sa", "ca", "c2"]
-
+GEODESIC_TYPE = T.StructType([
+    T.StructField("distance_m", T.DoubleType()),
+    T.StructField("azimuth_deg", T.DoubleType()),
+    T.StructField("approx", T.BooleanType()),
+])
 
-def _state(acc: Column, **updates: Column) -> Column:
-    """Copy of the iteration state with some fields replaced."""
-    return F.struct(*[(updates[n] if n in updates else acc[n]).alias(n) for n in _STATE_FIELDS])
 
+def vincenty_inverse(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray,
+                     max_iterations: int = 60) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vectorised inverse problem: metres, initial azimuth (degrees), approximation flag.
 
-def _inverse_step(acc: Column, i: Column) -> Column:
-    """One third of a Vincenty inverse iteration, chosen by ``i``.
-
-    Each phase reads only fields stored by the previous one, so no
-    sub-expression is repeated inside the lambda body.
+    Iterates until every pair has converged (1e-12 rad) or ``max_iterations``
+    is reached; pairs that did not converge (nearly antipodal) get the
+    spherical distance and bearing and a true flag. Coincident points give 0 m
+    and a NaN azimuth; NaN inputs give NaN outputs.
     """
-    f = WGS84_F
-    su1, cu1, su2, cu2 = acc["su1"], acc["cu1"], acc["su2"], acc["cu2"]
-    sl, cl, ss, cs = acc["sl"], acc["cl"], acc["ss"], acc["cs"]
-    t2 = cu1 * su2 - su1 * cu2 * cl
-    phase1 = _state(acc, sl=F.sin(acc["lam"]), cl=F.cos(acc["lam"]))
-    phase2 = _state(acc, ss=F.sqrt(F.pow(cu2 * sl, 2) + F.pow(t2, 2)),
-                    cs=su1 * su2 + cu1 * cu2 * cl)
-    sa = F.coalesce(_safe_div(cu1 * cu2 * sl, ss), F.lit(0.0))
-    phase3 = _state(acc, sg=F.atan2(ss, cs), sa=sa)
-    ca = 1 - acc["sa"] * acc["sa"]
-    c2 = F.coalesce(cs - _safe_div(2 * su1 * su2, ca), F.lit(0.0))
-    phase4 = _state(acc, ca=ca, c2=c2)
-    c = f / 16 * acc["ca"] * (4 + f * (4 - 3 * acc["ca"]))
-    lam = acc["L"] + (1 - c) * f * acc["sa"] * (
-        acc["sg"] + c * ss * (acc["c2"] + c * cs * (-1 + 2 * acc["c2"] * acc["c2"])))
-    phase5 = _state(acc, lam=lam, prev=acc["lam"])
-    k = i % 5
-    return (F.when(k == 0, phase1).when(k == 1, phase2).when(k == 2, phase3)
-            .when(k == 3, phase4).otherwise(phase5))
-
-
-def _inverse_finish(s: Column) -> Column:
-    """Distance, azimuth and the approximation flag from the final state."""
-    ca, ss, cs, c2, sg = s["ca"], s["ss"], s["cs"], s["c2"], s["sg"]
-    u2 = ca * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-    a_coef, b_coef = _ab_coefficients(u2)
-    dist = WGS84_B * a_coef * (sg - _delta_sigma(b_coef, ss, cs, c2))
-    az = F.degrees(F.atan2(s["cu2"] * s["sl"],
-                           s["cu1"] * s["su2"] - s["su1"] * s["cu2"] * s["cl"]))
-    converged = F.abs(s["lam"] - s["prev"]) < 1e-12
-    rad = math.pi / 180
-    lat1, lon1, lat2, lon2 = s["lat1"], s["lon1"], s["lat2"], s["lon2"]
-    phi1, phi2, dlon = lat1 * rad, lat2 * rad, s["L"]
-    spherical = MEAN_RADIUS_M * spherical_central_angle(lat1, lon1, lat2, lon2)
-    sph_az = F.degrees(F.atan2(F.sin(dlon) * F.cos(phi2),
-                               F.cos(phi1) * F.sin(phi2)
-                               - F.sin(phi1) * F.cos(phi2) * F.cos(dlon)))
-    coincident = (lat1 == lat2) & (F.pmod(lon1 - lon2, F.lit(360.0)) == 0)
-    missing = lat1.isNull() | lon1.isNull() | lat2.isNull() | lon2.isNull()
-    no_double = F.lit(None).cast("double")
-    return F.struct(
-        F.when(missing, no_double).when(coincident, F.lit(0.0))
-         .when(converged, dist).otherwise(spherical).alias("distance_m"),
-        F.when(missing | coincident, no_double)
-         .when(converged, az).otherwise(sph_az).alias("azimuth_deg"),
-        F.when(missing, F.lit(None).cast("boolean"))
-         .otherwise(~coincident & ~converged).alias("approx"))
-
-
-def inverse_geodesic(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
-                     iterations: int = 12) -> Column:
+    f, a, b = WGS84_F, WGS84_A, WGS84_B
+    phi1, phi2 = np.radians(lat1), np.radians(lat2)
+    big_l = np.radians(lon2 - lon1)
+    u1, u2 = np.arctan((1 - f) * np.tan(phi1)), np.arctan((1 - f) * np.tan(phi2))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+    converged = np.zeros(lam.shape, dtype=bool)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for _ in range(max_iterations):
+            sl, cl = np.sin(lam), np.cos(lam)
+            ss = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+            cs = su1 * su2 + cu1 * cu2 * cl
+            sg = np.arctan2(ss, cs)
+            sa = np.where(ss != 0, cu1 * cu2 * sl / ss, 0.0)
+            ca = 1 - sa * sa
+            c2 = np.where(ca != 0, cs - 2 * su1 * su2 / ca, 0.0)
+            c = f / 16 * ca * (4 + f * (4 - 3 * ca))
+            new = big_l + (1 - c) * f * sa * (sg + c * ss * (c2 + c * cs * (-1 + 2 * c2 * c2)))
+            converged = np.abs(new - lam) < 1e-12
+            lam = new
+            if converged.all():
+                break
+        u_sq = ca * (a * a - b * b) / (b * b)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        dsg = big_b * ss * (c2 + big_b / 4 * (cs * (-1 + 2 * c2 * c2) - big_b / 6 * c2
+                                               * (-3 + 4 * ss * ss) * (-3 + 4 * c2 * c2)))
+        dist = b * big_a * (sg - dsg)
+        azi = np.degrees(np.arctan2(cu2 * sl, cu1 * su2 - su1 * cu2 * cl))
+        hav = (np.sin((phi2 - phi1) / 2) ** 2
+               + np.cos(phi1) * np.cos(phi2) * np.sin(big_l / 2) ** 2)
+        sph = 2 * MEAN_RADIUS_M * np.arcsin(np.sqrt(np.minimum(1.0, hav)))
+        sph_azi = np.degrees(np.arctan2(np.sin(big_l) * np.cos(phi2),
+                                        np.cos(phi1) * np.sin(phi2)
+                                        - np.sin(phi1) * np.cos(phi2) * np.cos(big_l)))
+    approx = ~converged
+    dist = np.where(approx, sph, dist)
+    azi = np.where(approx, sph_azi, azi)
+    same = (lat1 == lat2) & (np.mod(lon1 - lon2, 360.0) == 0)
+    dist = np.where(same, 0.0, dist)
+    azi = np.where(same, np.nan, azi)
+    approx = approx & ~same
+    return dist, azi, approx
+
+
+@F.pandas_udf(GEODESIC_TYPE)
+def _inverse_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series,
+                 lon2: pd.Series) -> pd.DataFrame:
+    arrays = [s.to_numpy(dtype="float64", na_value=np.nan) for s in (lat1, lon1, lat2, lon2)]
+    missing = np.isnan(arrays[0]) | np.isnan(arrays[1]) | np.isnan(arrays[2]) | np.isnan(arrays[3])
+    dist, azi, approx = vincenty_inverse(*arrays)
+    out = pd.DataFrame({"distance_m": dist, "azimuth_deg": azi, "approx": approx})
+    out["distance_m"] = out["distance_m"].where(~missing)
+    out["azimuth_deg"] = out["azimuth_deg"].where(~missing & ~np.isnan(azi))
+    out["approx"] = out["approx"].astype("object").where(~missing)
+    return out
+
+
+def inverse_geodesic(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Ellipsoidal distance and initial azimuth between two points.
 
     Returns ``struct(distance_m, azimuth_deg, approx)``. The azimuth lies in
     (-180, 180], clockwise from north. Coincident points give distance 0 and
-    a null azimuth; a null coordinate gives null results. Vincenty's
-    iteration runs ``iterations`` times inside one ``aggregate`` expression;
-    where it has not settled (only for nearly antipodal points) spherical
+    a null azimuth; a null coordinate gives null results. Where Vincenty's
+    iteration does not settle (only for nearly antipodal points) spherical
     distance and bearing are used and ``approx`` is true.
+
+    The iteration runs vectorised over Arrow batches. Callers apply it to
+    tables of distinct airport pairs, whose size the airport dimension
+    bounds, and join the result back; it never runs once per flight.
     """
-    rad = math.pi / 180
-    f = WGS84_F
-    u1 = F.atan((1 - f) * F.tan(lat1 * rad))
-    u2 = F.atan((1 - f) * F.tan(lat2 * rad))
-    big_l = (lon2 - lon1) * rad
-    zero = F.lit(0.0)
-    init = {"lat1": lat1, "lon1": lon1, "lat2": lat2, "lon2": lon2, "L": big_l,
-            "su1": F.sin(u1), "cu1": F.cos(u1), "su2": F.sin(u2), "cu2": F.cos(u2),
-            "lam": big_l}
-    state = F.struct(*[(init.get(n, zero)).cast("double").alias(n) for n in _STATE_FIELDS])
-    return F.aggregate(F.sequence(F.lit(0), F.lit(5 * iterations - 1)), state, _inverse_step,
-                       _inverse_finish)
+    return _inverse_udf(lat1.cast("double"), lon1.cast("double"), lat2.cast("double"),
+                        lon2.cast("double"))
 
 
 def destination_point(lat1: Column, lon1: Column, azimuth_deg: Column, distance_m: Column,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aerolog.functions import geodesy
 from aerolog.operators.airports import airport_details
-from aerolog.operators.joins import broadcast_if_small
+from aerolog.operators.joins import broadcast_if_fits, broadcast_if_small
 
 # The fields that identify one physical flight across travellers' logs.
 MERGE_KEYS = ["leg", "flight_date", "flight_no", "dep", "arr", "carrier", "registration",
@@ -62,21 +62,37 @@ def classify_relation(flights: DataFrame) -> DataFrame:
     return flights.withColumn("relation", F.when(same, "Domestic").otherwise("International"))
 
 
+def pair_geometry(pairs: DataFrame) -> DataFrame:
+    """Distance, bearing and approximation flag per (dep, arr) pair with coordinates.
+
+    ``pairs`` holds dep, arr, dep_lat, dep_lon, arr_lat, arr_lon. The
+    geodesic is evaluated once per row: the result struct is expanded with a
+    generator, which the optimizer never inlines into its consumers.
+    """
+    g = geodesy.inverse_geodesic(F.col("dep_lat"), F.col("dep_lon"),
+                                 F.col("arr_lat"), F.col("arr_lon"))
+    return (pairs.select("dep", "arr", F.inline(F.array(g)))
+            .select("dep", "arr", (F.col("distance_m") / 1000.0).alias("distance_km"),
+                    F.col("azimuth_deg").alias("bearing_deg"),
+                    F.col("approx").alias("geo_approx")))
+
+
 def flight_geometry(flights: DataFrame) -> DataFrame:
     """Add ``distance_km`` and ``bearing_deg`` on the WGS84 ellipsoid.
 
-    Computed per row from the enriched coordinates: the expression runs on
-    the JVM without a shuffle, which is cheaper than deduplicating airport
-    pairs and joining them back. ``geo_approx`` marks nearly antipodal pairs
-    where a spherical value stands in. Unknown airports give nulls.
+    The geodesic is computed once per distinct airport pair, whose number is
+    bounded by the square of the airport dimension however many flights
+    there are, and joined back (broadcast when the pair table is small
+    enough). ``geo_approx`` marks nearly antipodal pairs where a spherical
+    value stands in. Unknown airports give nulls.
     """
-    g = geodesy.inverse_geodesic(F.col("dep_det.lat"), F.col("dep_det.lon"),
-                                 F.col("arr_det.lat"), F.col("arr_det.lon"))
-    return (flights.withColumn("_g", g)
-            .withColumns({"distance_km": F.col("_g.distance_m") / 1000.0,
-                          "bearing_deg": F.col("_g.azimuth_deg"),
-                          "geo_approx": F.col("_g.approx")})
-            .drop("_g"))
+    pairs = (flights.filter(F.col("dep_det").isNotNull() & F.col("arr_det").isNotNull())
+             .select("dep", "arr", F.col("dep_det.lat").alias("dep_lat"),
+                     F.col("dep_det.lon").alias("dep_lon"), F.col("arr_det.lat").alias("arr_lat"),
+                     F.col("arr_det.lon").alias("arr_lon"))
+             .distinct())
+    geo = pair_geometry(pairs)
+    return flights.join(broadcast_if_fits(geo, pairs), ["dep", "arr"], "left")
 
 
 def with_flight_facts(flights: DataFrame, airports: DataFrame) -> DataFrame:

@@ -18,6 +18,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     join, which adaptive execution may still turn into a broadcast at runtime
     from the measured shuffle size.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    return broadcast_if_fits(df, df, max_rows)
+
+
+def broadcast_if_fits(df: DataFrame, sized_by: DataFrame,
+                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when ``sized_by`` (a cheaper frame with the same rows) is small.
+
+    Used when ``df`` is expensive to compute but its row count equals that of
+    a simpler frame, e.g. per-pair geometry and the distinct pairs themselves.
+    """
+    if sized_by.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

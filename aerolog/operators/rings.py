@@ -22,6 +22,6 @@ def range_rings(centres: DataFrame, radius_km: float = 2500.0, step_deg: int = 5
     p = geodesy.destination_point(F.col(lat_col), F.col(lon_col),
                                   F.col("bearing_deg").cast("double"),
                                   F.lit(float(radius_km) * 1000.0))
-    return (with_b.withColumn("_p", p)
-            .withColumns({"ring_lat": F.col("_p.lat"), "ring_lon": F.col("_p.lon")})
-            .drop("_p"))
+    # The generator evaluates the destination once per row for both fields.
+    out = with_b.select("*", F.inline(F.array(p)))
+    return out.toDF(*with_b.columns, "ring_lat", "ring_lon")

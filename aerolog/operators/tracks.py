@@ -42,17 +42,20 @@ def split_position(fixes: DataFrame) -> DataFrame:
 
     A position parses only when it holds exactly one comma and both parts
     read as finite numbers; otherwise ``lat`` and ``lon`` are null and
-    ``position_ok`` is false.
+    ``position_ok`` is false. The parse runs once per row: its result passes
+    through a generator, so filters on it are not rewritten into repeated
+    copies of the parsing expression.
     """
     parts = F.split(F.col("position"), ",")
     one_comma = F.size(parts) == 2
-    lat = F.when(one_comma, F.trim(parts.getItem(0)).try_cast("double"))
-    lon = F.when(one_comma, F.trim(parts.getItem(1)).try_cast("double"))
-    return (fixes.withColumns({"lat": lat, "lon": lon})
-            .withColumn("position_ok",
-                        F.col("lat").isNotNull() & F.col("lon").isNotNull()
-                        & ~F.isnan("lat") & ~F.isnan("lon")
-                        & (F.abs("lat") != float("inf")) & (F.abs("lon") != float("inf")))
+    parsed = F.struct(
+        F.when(one_comma, F.trim(parts.getItem(0)).try_cast("double")).alias("lat"),
+        F.when(one_comma, F.trim(parts.getItem(1)).try_cast("double")).alias("lon"))
+    out = fixes.select("*", F.inline(F.array(parsed)))
+    ok = (F.col("lat").isNotNull() & F.col("lon").isNotNull()
+          & ~F.isnan("lat") & ~F.isnan("lon")
+          & (F.abs("lat") != float("inf")) & (F.abs("lon") != float("inf")))
+    return (out.withColumn("position_ok", ok)
             .withColumns({"lat": F.when(F.col("position_ok"), F.col("lat")),
                           "lon": F.when(F.col("position_ok"), F.col("lon"))}))
 
@@ -68,8 +71,13 @@ def in_catalog(fixes: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def distinct_fixes(fixes: DataFrame) -> DataFrame:
-    """One row per fix. Repeated rows are exact copies, so (path, epoch_s) decides."""
-    return fixes.dropDuplicates(["path", "epoch_s"])
+    """One row per fix.
+
+    Repeated rows are exact copies (rows equal in path and epoch_s are equal
+    everywhere), so deduplicating on all columns keeps the same rows while
+    planning a hash aggregate with a map-side pre-aggregation and no sort.
+    """
+    return fixes.dropDuplicates()
 
 
 def track_summary(fixes: DataFrame, track_files: DataFrame) -> DataFrame:

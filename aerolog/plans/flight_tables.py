@@ -90,9 +90,10 @@ def airport_ranking(spark: SparkSession, tables_dir: str, home: str | None = Non
     code = home or default_home(spark, tables_dir)
     pf = pf if pf is not None else person_flights(spark, tables_dir)
     traffic = ap.airport_traffic(pf)
-    scored = ap.airport_score(traffic).join(broadcast_if_small(dim), "iata", "left")
-    with_home = ap.distance_to_home(scored, ap.home_airport(dim, code))
-    ranked = ap.rank_airports(with_home)
+    # Distance to home is computed once per airport of the dimension, not per traveller.
+    dim_home = ap.distance_to_home(dim, ap.home_airport(dim, code))
+    scored = ap.airport_score(traffic).join(broadcast_if_small(dim_home), "iata", "left")
+    ranked = ap.rank_airports(scored)
     return ranked.select(
         "person", "rank", "iata", "icao", "name", "continent", "country", "lat", "lon",
         "elevation_m", "int_dep", "dom_dep", "int_arr", "dom_arr", "connect", "score",

@@ -12,9 +12,11 @@ Exactly-once without unbounded state:
 - Each micro-batch appends only rows whose key (path, epoch_s) is not yet in
   the target. A batch replayed after a crash therefore adds nothing twice,
   and a repeat arriving in a later batch is dropped.
-- Targets are partitioned by the fix's UTC date, and each batch reads back
-  only the dates it carries. The set of dates in a batch is bounded by the
+- Targets are partitioned by the fix's UTC month, and each batch reads back
+  only the months it carries. The set of months in a batch is bounded by the
   calendar, so only that small list reaches the driver.
+- Before writing, rows are range-partitioned by (month, path): each task
+  writes a few large files, and a busy month is still split over tasks.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from aerolog import schemas
 from aerolog.operators import tracks as tr
 from aerolog.operators.joins import broadcast_if_small
 
-PARTITION_COLUMN = "fix_date"
+PARTITION_COLUMN = "fix_month"
 
 QUARANTINE_COLUMNS = ["path", "epoch_s", "utc", "callsign", "position", "altitude", "speed",
                       "direction", "reason"]
@@ -46,8 +48,8 @@ class StreamPaths:
     checkpoint: str
 
 
-def _existing_keys(spark: SparkSession, path: str, dates: list) -> DataFrame | None:
-    """Keys already stored for the given dates, or None when the table is empty."""
+def _existing_keys(spark: SparkSession, path: str, months: list) -> DataFrame | None:
+    """Keys already stored for the given months, or None when the table is empty."""
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as err:
@@ -55,20 +57,22 @@ def _existing_keys(spark: SparkSession, path: str, dates: list) -> DataFrame | N
         if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-    return (stored.filter(F.col(PARTITION_COLUMN).isin(dates))
+    return (stored.filter(F.col(PARTITION_COLUMN).isin(months))
             .select("path", "epoch_s"))
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append the rows whose (path, epoch_s) is not stored yet."""
-    rows = rows.withColumn(PARTITION_COLUMN, F.to_date("utc"))
-    dates = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
-    if not dates:
+    rows = rows.withColumn(PARTITION_COLUMN, F.date_format("utc", "yyyy-MM"))
+    months = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
+    if not months:
         return
-    stored = _existing_keys(spark, path, dates)
+    stored = _existing_keys(spark, path, months)
     if stored is not None:
         rows = rows.join(stored, ["path", "epoch_s"], "left_anti")
-    (rows.write.mode("append").partitionBy(PARTITION_COLUMN)
+    (rows.repartitionByRange(PARTITION_COLUMN, "path")
+     .sortWithinPartitions(PARTITION_COLUMN, "path", "epoch_s")
+     .write.mode("append").partitionBy(PARTITION_COLUMN)
      .option("compression", "zstd").parquet(path))
 
 
@@ -139,4 +143,4 @@ def read_quarantine_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_partition(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.DateType())])
+    return T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.StringType())])
