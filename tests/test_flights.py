@@ -200,3 +200,13 @@ def test_person_flights_plan_broadcasts_airports_without_python(spark, tables_di
     plan = pf._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_report_job_writes_every_table(spark, tables_dir, scratch):
+    from aerolog.plans import reports
+    written = reports.write_report_tables(spark, tables_dir, scratch + "/reports", home="HOM")
+    assert set(written) == {"airports", "range_ring", "route_paths", "distance_histogram",
+                            "heading_rose", "top_trips", "top_trip_airports", "top_trip_paths"}
+    top = spark.read.parquet(written["top_trips"])
+    assert top.filter("person = 'Anna'").count() == 3
+    assert spark.read.parquet(written["range_ring"]).count() == 72
