@@ -150,27 +150,27 @@ def sequence_and_connect(pf: DataFrame) -> DataFrame:
     traveller's summary has at most one row per calendar day, so no window
     partition grows with the number of flights.
     """
+    # Day key without nulls (a missing date sorts after every real one), so the
+    # per-day window's partitioning also serves the join back below.
+    pf = pf.withColumn("_day", F.coalesce("flight_date", F.lit("9999-12-31").cast("date")))
     order = [F.asc("file_name"), F.asc("line_no")]
-    w_day = Window.partitionBy("person", "flight_date").orderBy(*order)
+    w_day = Window.partitionBy("person", "_day").orderBy(*order)
     tl = F.struct("trip", "leg")
     rows = (pf.withColumn("_rn", F.row_number().over(w_day))
             .withColumn("_prev", F.lag(tl).over(w_day)))
-    days = (pf.groupBy("person", "flight_date")
+    days = (pf.groupBy("person", "_day")
             .agg(F.count(F.lit(1)).alias("_n"),
                  F.max_by(tl, F.struct("file_name", "line_no")).alias("_last")))
-    w_person = Window.partitionBy("person").orderBy(F.asc_nulls_last("flight_date"))
+    w_person = Window.partitionBy("person").orderBy("_day")
     days = (days.withColumn("_before", F.coalesce(
                 F.sum("_n").over(w_person.rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0)))
             .withColumn("_prev_day", F.lag("_last").over(w_person))
             .drop("_n", "_last"))
-    days = days.withColumnsRenamed({"person": "_person", "flight_date": "_date"})
-    cond = ((rows["person"] == days["_person"])
-            & rows["flight_date"].eqNullSafe(days["_date"]))
-    joined = rows.join(days, cond, "left").drop("_person", "_date")
+    joined = rows.join(days, ["person", "_day"], "left")
     prev = F.when(F.col("_rn") == 1, F.col("_prev_day")).otherwise(F.col("_prev"))
     same = (prev["trip"].eqNullSafe(F.col("trip")) & prev["leg"].eqNullSafe(F.col("leg")))
     return (joined
             .withColumn("flight_seq", (F.col("_before") + F.col("_rn")).cast("long"))
             .withColumn("is_connection", prev.isNotNull() & same)
-            .drop("_rn", "_prev", "_before", "_prev_day"))
+            .drop("_day", "_rn", "_prev", "_before", "_prev_day"))

@@ -118,7 +118,8 @@ def leg_summary(spark: SparkSession, tables_dir: str, pf: DataFrame | None = Non
 def trip_table(spark: SparkSession, tables_dir: str, pf: DataFrame | None = None) -> DataFrame:
     """Each traveller's trips (unrounded), the input of rankings and reports."""
     pf = pf if pf is not None else person_flights(spark, tables_dir)
-    return trips.trip_summary(trips.leg_summary(pf))
+    # One shuffle by (person, trip) serves both the leg and the trip grouping.
+    return trips.trip_summary(trips.leg_summary(pf.repartition("person", "trip")))
 
 
 def trip_summary(spark: SparkSession, tables_dir: str, pf: DataFrame | None = None) -> DataFrame:
