@@ -105,16 +105,26 @@ def airport_score(traffic: DataFrame, weights: dict[str, float] | None = None,
     return traffic.withColumn("score", F.bround(F.log(float(base), weighted), 3))
 
 
-def distance_to_home(df: DataFrame, home: DataFrame) -> DataFrame:
-    """Add ``dist_home_km``: ellipsoidal km from each airport's lat/lon to home.
+def home_coordinates(airports: DataFrame, home: str) -> tuple[float, float]:
+    """Latitude and longitude of the home airport; an unknown code raises.
 
-    ``home`` is the one-row frame of :func:`home_airport`, joined by broadcast.
+    Only the one matching row reaches the driver.
     """
-    g = geodesy.inverse_geodesic(F.col("lat"), F.col("lon"), F.col("home_lat"),
-                                 F.col("home_lon"))
-    return (df.crossJoin(F.broadcast(home.select("home_lat", "home_lon")))
-            .withColumn("dist_home_km", g["distance_m"] / 1000.0)
-            .drop("home_lat", "home_lon"))
+    rows = airports.filter(F.col("iata") == home).select("lat", "lon").limit(1).collect()
+    if not rows:
+        raise ValueError(f"home airport {home!r} is not in the airport table")
+    return float(rows[0]["lat"]), float(rows[0]["lon"])
+
+
+def distance_to_home(df: DataFrame, home_lat: float, home_lon: float) -> DataFrame:
+    """Add ``dist_home_km``: ellipsoidal km from each row's lat/lon to the home point.
+
+    The home point enters as two literals, so no join is needed.
+    """
+    g = geodesy.inverse_geodesic(F.col("lat"), F.col("lon"), F.lit(float(home_lat)),
+                                 F.lit(float(home_lon)))
+    return df.select("*", F.inline(F.array(F.struct(
+        (g["distance_m"] / 1000.0).alias("dist_home_km")))))
 
 
 def rank_airports(scored: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aerolog.functions import geodesy
 from aerolog.operators.airports import airport_details
-from aerolog.operators.joins import broadcast_if_fits, broadcast_if_small
+from aerolog.operators.joins import broadcast_if_small
 
 # The fields that identify one physical flight across travellers' logs.
 MERGE_KEYS = ["leg", "flight_date", "flight_no", "dep", "arr", "carrier", "registration",
@@ -85,6 +85,12 @@ def flight_geometry(flights: DataFrame) -> DataFrame:
     there are, and joined back (broadcast when the pair table is small
     enough). ``geo_approx`` marks nearly antipodal pairs where a spherical
     value stands in. Unknown airports give nulls.
+
+    The pair table is derived from the flights themselves, so counting it
+    first would compute the flights twice. Its size is measured instead when
+    its shuffle completes: adaptive execution turns the join into a
+    broadcast when the measured pair table is below the adaptive broadcast
+    threshold and keeps the sort-merge join otherwise.
     """
     pairs = (flights.filter(F.col("dep_det").isNotNull() & F.col("arr_det").isNotNull())
              .select("dep", "arr", F.col("dep_det.lat").alias("dep_lat"),
@@ -92,7 +98,7 @@ def flight_geometry(flights: DataFrame) -> DataFrame:
                      F.col("arr_det.lon").alias("arr_lon"))
              .distinct())
     geo = pair_geometry(pairs)
-    return flights.join(broadcast_if_fits(geo, pairs), ["dep", "arr"], "left")
+    return flights.join(geo, ["dep", "arr"], "left")
 
 
 def with_flight_facts(flights: DataFrame, airports: DataFrame) -> DataFrame:

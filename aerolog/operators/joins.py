@@ -1,4 +1,17 @@
-"""Join helpers that decide broadcasting from a checked size."""
+"""Join helpers that decide broadcasting from a checked size.
+
+Two rules cover every join in the library:
+
+- A frame with the row count of a stored table (the airport dimension, the
+  track listing, or a projection of them) is broadcast only after a
+  row-count check; counting a stored table is a cheap job.
+- A frame derived from the logs or fixes (pair geometry, path vertices,
+  track owners) is joined plainly. Counting it first would compute it twice;
+  adaptive execution instead measures it when its shuffle completes and
+  turns the join into a broadcast only below
+  ``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping the sort-merge
+  join (with skew splitting) above it.
+"""
 
 from __future__ import annotations
 
@@ -13,20 +26,20 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    Counting a dimension is a cheap job (Parquet answers it from footers).
-    Beyond the bound the frame is returned unmarked and Spark plans a shuffle
-    join, which adaptive execution may still turn into a broadcast at runtime
-    from the measured shuffle size.
+    Meant for stored tables and their projections, which Parquet counts
+    cheaply. Beyond the bound the frame is returned unmarked and Spark plans
+    a shuffle join, which adaptive execution may still turn into a broadcast
+    at runtime from the measured shuffle size.
     """
     return broadcast_if_fits(df, df, max_rows)
 
 
 def broadcast_if_fits(df: DataFrame, sized_by: DataFrame,
                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when ``sized_by`` (a cheaper frame with the same rows) is small.
+    """Broadcast ``df`` when ``sized_by`` (a stored frame with the same rows) is small.
 
-    Used when ``df`` is expensive to compute but its row count equals that of
-    a simpler frame, e.g. per-pair geometry and the distinct pairs themselves.
+    Used when ``df`` adds computed columns to a stored table, e.g. each
+    airport's distance from home, so the check counts the table itself.
     """
     if sized_by.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

@@ -21,10 +21,6 @@ DEFAULT_DENSITY = 25
 # Box of the regional map: longitude -12..54, latitude 29..71.
 DEFAULT_BOX = (-12.0, 54.0, 29.0, 71.0)
 
-# Path tables up to this many rows are broadcast to the flights or routes
-# that need them; larger ones are shuffled.
-PATH_BROADCAST_ROWS = 2_000_000
-
 
 def airport_pairs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Distinct (dep, arr) pairs of the flights, with both ends' coordinates.
@@ -113,13 +109,16 @@ def route_paths(routes: DataFrame, airports: DataFrame,
     """Vertices of every traveller's routes, each running from ``a`` to ``z``.
 
     Paths are computed once per distinct pair (the spherical path from a to
-    z is the reverse of the one from z to a) and joined to the routes.
+    z is the reverse of the one from z to a) and joined to the routes. The
+    vertex table is derived, so its join strategy is left to adaptive
+    execution, which broadcasts it when its measured size is small and
+    splits a hub pair shared by many routes when it is not.
     """
     pairs = airport_pairs(routes.select(F.col("a").alias("dep"), F.col("z").alias("arr")),
                           airports)
     paths = great_circle_paths(pairs, density).withColumnsRenamed({"dep": "a", "arr": "z"})
     return (routes.select("person", "a", "z", "route")
-            .join(broadcast_if_small(paths, PATH_BROADCAST_ROWS), ["a", "z"])
+            .join(paths, ["a", "z"])
             .select("person", "route", "a", "z", "point_no", "segment", "lat", "lon"))
 
 
@@ -132,7 +131,7 @@ def trip_paths(person_flights: DataFrame, airports: DataFrame,
     """
     paths = great_circle_paths(airport_pairs(person_flights, airports), density)
     return (person_flights.select("person", "trip", "leg", "flight_seq", "dep", "arr")
-            .join(broadcast_if_small(paths, PATH_BROADCAST_ROWS), ["dep", "arr"])
+            .join(paths, ["dep", "arr"])
             .select("person", "trip", "leg", "flight_seq", "rel", "point_no", "segment",
                     "lat", "lon"))
 
@@ -157,7 +156,7 @@ def trip_bbox(person_flights: DataFrame, airports: DataFrame, pad_deg: float = 5
     """
     bounds = pair_bounds(person_flights, airports, density)
     joined = (person_flights.select("person", "trip", "dep", "arr")
-              .join(broadcast_if_small(bounds), ["dep", "arr"]))
+              .join(bounds, ["dep", "arr"]))
     pad = float(pad_deg)
     return (joined.groupBy("person", "trip")
             .agg(F.min("min_lon").alias("min_lon"), F.max("max_lon").alias("max_lon"),

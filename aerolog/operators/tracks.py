@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolog.functions import text
+from aerolog.operators.joins import broadcast_if_small
 
 FIX_COLUMNS = ["path", "epoch_s", "utc", "callsign", "lat", "lon", "altitude", "speed",
                "direction"]
@@ -112,3 +113,38 @@ def attach_tracks(flights: DataFrame, track_files: DataFrame,
                       F.col("path").alias("track_path")))
     cond = ((flights[key_cols[0]] == tracks["_tk"]) & (flights[key_cols[1]] == tracks["_fn"]))
     return flights.join(tracks, cond, "left").drop("_tk", "_fn")
+
+
+# The fix ingest writes one table partitioned by destination: moving fixes
+# with a readable position, and the quarantine of unreadable positions.
+DESTINATION_COLUMN = "table"
+FIX_TABLE = "fixes"
+QUARANTINE_TABLE = "quarantine"
+
+QUARANTINE_COLUMNS = ["path", "epoch_s", "utc", "callsign", "position", "altitude", "speed",
+                      "direction", "reason"]
+
+
+def routed_fixes(raw_fixes: DataFrame, catalog: DataFrame, min_speed: int = 30) -> DataFrame:
+    """Catalogued fixes bound for either table, each once, tagged with their destination.
+
+    Moving fixes (speed at least ``min_speed``) with a readable position go
+    to ``fixes`` with their parsed lat and lon; rows whose position cannot
+    be read go to ``quarantine`` with the raw position and a reason,
+    whatever their speed. Everything else is dropped before the shuffle
+    that removes repeats, so the shuffle carries only rows that are kept.
+    The catalog semi-join broadcasts only when the listing is small enough.
+    """
+    listed = in_catalog(raw_fixes, broadcast_if_small(catalog))
+    parsed = split_position(listed)
+    ok = F.col("position_ok")
+    kept = parsed.filter(~ok | (F.col("speed") >= min_speed))
+    reason = (F.when(F.col("position").isNull(), "missing position")
+              .otherwise("unreadable position"))
+    tagged = kept.select(
+        *FIX_COLUMNS,
+        F.when(~ok, F.col("position")).alias("position"),
+        F.when(~ok, reason).alias("reason"),
+        F.when(ok, F.lit(FIX_TABLE)).otherwise(F.lit(QUARANTINE_TABLE))
+        .alias(DESTINATION_COLUMN))
+    return distinct_fixes(tagged)

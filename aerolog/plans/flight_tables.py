@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerolog.operators import airports as ap
 from aerolog.operators import distributions, flights, logs, paths, rings, routes, trips
 from aerolog.operators import tracks as tr
-from aerolog.operators.joins import broadcast_if_small
+from aerolog.operators.joins import broadcast_if_fits
 from aerolog.plans import ingest
 from aerolog.sources import tables
 
@@ -90,9 +90,10 @@ def airport_ranking(spark: SparkSession, tables_dir: str, home: str | None = Non
     code = home or default_home(spark, tables_dir)
     pf = pf if pf is not None else person_flights(spark, tables_dir)
     traffic = ap.airport_traffic(pf)
-    # Distance to home is computed once per airport of the dimension, not per traveller.
-    dim_home = ap.distance_to_home(dim, ap.home_airport(dim, code))
-    scored = ap.airport_score(traffic).join(broadcast_if_small(dim_home), "iata", "left")
+    # Distance to home is computed once per airport of the dimension, not per
+    # traveller; the result has the dimension's row count, which is checked.
+    dim_home = ap.distance_to_home(dim, *ap.home_coordinates(dim, code))
+    scored = ap.airport_score(traffic).join(broadcast_if_fits(dim_home, dim), "iata", "left")
     ranked = ap.rank_airports(scored)
     return ranked.select(
         "person", "rank", "iata", "icao", "name", "continent", "country", "lat", "lon",
@@ -260,7 +261,10 @@ def trip_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     owners = att.select("person", "trip", "leg", "flight_date", "line_no", "flight_no",
                         F.col("track_path").alias("path"))
     fixes = moving_fix_table(spark, tables_dir)
-    return (fixes.join(broadcast_if_small(owners), "path")
+    # The owner table is derived from the logs; adaptive execution broadcasts
+    # it from its measured size, and the fixes are never shuffled for a
+    # broadcast join.
+    return (fixes.join(owners, "path")
             .select("person", "trip", "leg", "flight_date", "line_no", "flight_no", "path",
                     "epoch_s", "utc", "lat", "lon", "altitude", "speed", "direction"))
 

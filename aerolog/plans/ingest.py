@@ -8,10 +8,11 @@ was stored.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog import session
+from aerolog import schemas, session
 from aerolog.operators import airports as ap
 from aerolog.operators import tracks as tr
 from aerolog.operators.joins import broadcast_if_small
@@ -45,23 +46,44 @@ def readable_moving_fixes(raw_fixes: DataFrame, catalog: DataFrame,
                           min_speed: int = 30) -> tuple[DataFrame, DataFrame]:
     """Split catalogued fixes into (moving fixes, quarantine), each without repeats.
 
-    Both filters run before deduplication: the speed filter is pushed into
-    the Parquet scan, and copies are identical rows, so dropping rows first
-    only shrinks the shuffle that removes repeats. The catalog semi-join
-    broadcasts only when the listing is small enough.
+    For readers that want only the fixes: their speed filter is pushed into
+    the Parquet scan and the deduplication shuffle sees moving fixes only.
+    The writer uses :func:`aerolog.operators.tracks.routed_fixes`, which
+    produces both tables from one scan.
     """
     listed = tr.in_catalog(raw_fixes, broadcast_if_small(catalog))
     parsed = tr.split_position(listed)
     fixes = tr.distinct_fixes(
         tr.moving_fixes(parsed.filter("position_ok"), min_speed)).select(*tr.FIX_COLUMNS)
-    quarantine = (tr.distinct_fixes(parsed.filter(~F.col("position_ok")))
-                  .select("path", "epoch_s", "utc", "callsign", "position", "altitude",
-                          "speed", "direction",
-                          F.when(F.col("position").isNull(), "missing position")
-                          .otherwise("unreadable position").alias("reason")))
+    quarantine = (tr.routed_fixes(raw_fixes, catalog, min_speed)
+                  .filter(F.col(tr.DESTINATION_COLUMN) == tr.QUARANTINE_TABLE)
+                  .select(*tr.QUARANTINE_COLUMNS))
     return fixes, quarantine
 
 
+def _destination(spark: SparkSession, root: str, table: str, columns: list[str],
+                 schema) -> DataFrame:
+    path = f"{root.rstrip('/')}/{tr.DESTINATION_COLUMN}={table}"
+    try:
+        return spark.read.parquet(path).select(*columns)
+    except AnalysisException as err:
+        # A destination that received no rows has no folder.
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def fix_table(spark: SparkSession, root: str) -> DataFrame:
+    """The moving-fix table written by :func:`track_fixes_ingest` under ``root``."""
+    return _destination(spark, root, tr.FIX_TABLE, tr.FIX_COLUMNS, schemas.FIXES_OUT)
+
+
+def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine written by :func:`track_fixes_ingest` under ``root``."""
+    return _destination(spark, root, tr.QUARANTINE_TABLE, tr.QUARANTINE_COLUMNS,
+                        schemas.QUARANTINE_OUT)
+
+
 def track_fixes_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        min_speed: int = 30) -> DataFrame:
     """Write the moving-fix table and its quarantine; return the fix table.
@@ -69,15 +91,21 @@ def track_fixes_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     Fixes of files listed in the track catalog (CSV files only) are parsed
     into latitude and longitude; fixes below ``min_speed`` (or without a
     speed) are dropped and repeated rows count once. Rows whose position
-    cannot be read go to the quarantine table whatever their speed.
+    cannot be read go to the quarantine whatever their speed.
+
+    Both tables come from one scan, one shuffle and one write: the output
+    folder (``out_dir/fix_ingest``) is partitioned by destination, so
+    ``table=fixes`` is the fix table and ``table=quarantine`` the
+    quarantine. Rows are sorted by file and time inside each task, which
+    keeps the Parquet statistics tight for later scans by track.
     """
     raw = tables.track_fixes_table(spark, tables_dir)
     catalog = tr.csv_catalog(tables.track_files_table(spark, tables_dir))
-    fixes, quarantine = readable_moving_fixes(raw, catalog, min_speed)
-    fixes_path = _out(spark, out_dir, "track_fixes")
-    sinks.write_table(quarantine, _out(spark, out_dir, "track_fixes_quarantine"))
-    sinks.write_table(fixes, fixes_path, sort_within=["path", "epoch_s"])
-    return sinks.read_back(spark, fixes_path)
+    root = _out(spark, out_dir, "fix_ingest")
+    routed = tr.routed_fixes(raw, catalog, min_speed)
+    sinks.write_table(routed, root, partition_by=[tr.DESTINATION_COLUMN],
+                      sort_within=[tr.DESTINATION_COLUMN, "path", "epoch_s"])
+    return fix_table(spark, root)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names) for the

@@ -78,3 +78,16 @@ FIXES_OUT = T.StructType([
     T.StructField("speed", T.IntegerType()),
     T.StructField("direction", T.IntegerType()),
 ])
+
+# Quarantine of the fix ingest: raw fixes whose position cannot be read.
+QUARANTINE_OUT = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("epoch_s", T.LongType()),
+    T.StructField("utc", T.TimestampType()),
+    T.StructField("callsign", T.StringType()),
+    T.StructField("position", T.StringType()),
+    T.StructField("altitude", T.IntegerType()),
+    T.StructField("speed", T.IntegerType()),
+    T.StructField("direction", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+])

@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins of derived tables are broadcast only from their measured size.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
 }
 
 

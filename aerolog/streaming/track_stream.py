@@ -31,12 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolog import schemas
 from aerolog.operators import tracks as tr
-from aerolog.operators.joins import broadcast_if_small
 
 PARTITION_COLUMN = "fix_month"
 
-QUARANTINE_COLUMNS = ["path", "epoch_s", "utc", "callsign", "position", "altitude", "speed",
-                      "direction", "reason"]
+QUARANTINE_COLUMNS = tr.QUARANTINE_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -80,23 +78,19 @@ def process_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
                   paths: StreamPaths, min_speed: int = 30) -> None:
     """Ingest one micro-batch of raw fixes into the fix and quarantine tables.
 
-    ``catalog`` is the track-file listing; only its CSV files count. Safe to
+    ``catalog`` is the track-file listing; only its CSV files count. The
+    batch is parsed and deduplicated once (kept for both appends). Safe to
     run again with the same input: rows already stored are skipped.
     """
-    listed = tr.in_catalog(batch, broadcast_if_small(tr.csv_catalog(catalog)))
-    parsed = tr.split_position(listed).persist()
+    routed = tr.routed_fixes(batch, tr.csv_catalog(catalog), min_speed).persist()
     try:
-        fixes = tr.distinct_fixes(
-            tr.moving_fixes(parsed.filter("position_ok"), min_speed)).select(*tr.FIX_COLUMNS)
-        quarantine = (tr.distinct_fixes(parsed.filter(~F.col("position_ok")))
-                      .withColumn("reason",
-                                  F.when(F.col("position").isNull(), "missing position")
-                                  .otherwise("unreadable position"))
-                      .select(*QUARANTINE_COLUMNS))
-        _append_new(spark, quarantine, paths.quarantine)
-        _append_new(spark, fixes, paths.fixes)
+        dest = F.col(tr.DESTINATION_COLUMN)
+        _append_new(spark, routed.filter(dest == tr.QUARANTINE_TABLE)
+                    .select(*tr.QUARANTINE_COLUMNS), paths.quarantine)
+        _append_new(spark, routed.filter(dest == tr.FIX_TABLE).select(*tr.FIX_COLUMNS),
+                    paths.fixes)
     finally:
-        parsed.unpersist()
+        routed.unpersist()
 
 
 def start_track_fix_stream(spark: SparkSession, source: str, catalog: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +72,52 @@ def test_range_ring_points_lie_on_radius(spark):
         assert r["distance_m"] == pytest.approx(2_500_000, abs=1.0)
         assert -180 <= r["ring_lon"] < 180
         assert (r["azimuth_deg"] - r["bearing_deg"] + 540) % 360 - 180 == pytest.approx(0, abs=1e-6)
+
+
+def _numpy_vincenty(lat1, lon1, lat2, lon2, iterations=60):
+    """Plain NumPy Vincenty inverse, iterated until every pair settles (test oracle)."""
+    f, a, b = geodesy.WGS84_F, geodesy.WGS84_A, geodesy.WGS84_B
+    big_l = np.radians(lon2 - lon1)
+    u1, u2 = np.arctan((1 - f) * np.tan(np.radians(lat1))), np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam, settled = big_l.copy(), np.zeros(big_l.shape, dtype=bool)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for _ in range(iterations):
+            sl, cl = np.sin(lam), np.cos(lam)
+            ss = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+            cs = su1 * su2 + cu1 * cu2 * cl
+            sg = np.arctan2(ss, cs)
+            sa = np.where(ss != 0, cu1 * cu2 * sl / ss, 0.0)
+            ca = 1 - sa * sa
+            c2 = np.where(ca != 0, cs - 2 * su1 * su2 / ca, 0.0)
+            c = f / 16 * ca * (4 + f * (4 - 3 * ca))
+            new = big_l + (1 - c) * f * sa * (sg + c * ss * (c2 + c * cs * (-1 + 2 * c2 * c2)))
+            settled, lam = np.abs(new - lam) < 1e-12, new
+        u_sq = ca * (a * a - b * b) / (b * b)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        dsg = big_b * ss * (c2 + big_b / 4 * (cs * (-1 + 2 * c2 * c2) - big_b / 6 * c2
+                                               * (-3 + 4 * ss * ss) * (-3 + 4 * c2 * c2)))
+        dist = b * big_a * (sg - dsg)
+        azi = np.degrees(np.arctan2(cu2 * sl, cu1 * su2 - su1 * cu2 * cl))
+    return dist, azi, settled
+
+
+def test_fold_matches_numpy_iteration_on_random_pairs(spark):
+    rng = np.random.default_rng(7)
+    n = 2000
+    lat1, lat2 = rng.uniform(-89, 89, n), rng.uniform(-89, 89, n)
+    lon1, lon2 = rng.uniform(-180, 180, n), rng.uniform(-180, 180, n)
+    # A few pairs close to antipodal and a few across the antimeridian.
+    lat2[:20], lon2[:20] = -lat1[:20] + 0.3, lon1[:20] + 179.0
+    lon1[20:40], lon2[20:40] = 179.5, -179.5
+    rows = [tuple(float(v) for v in r) for r in zip(lat1, lon1, lat2, lon2)]
+    got = _inverse(spark, rows)
+    dist, azi, settled = _numpy_vincenty(lat1, lon1, lat2, lon2)
+    for i, g in enumerate(got):
+        assert g["approx"] is (not settled[i])
+        if settled[i]:
+            assert g["distance_m"] == pytest.approx(dist[i], abs=1e-4)
+            assert g["azimuth_deg"] == pytest.approx(azi[i], abs=1e-7)
+        else:
+            assert 19_000_000 < g["distance_m"] < 20_100_000

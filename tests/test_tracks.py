@@ -56,7 +56,7 @@ def test_batch_ingest_rules(spark, fix_tables, scratch):
                     ("u/tripA002/Flight_AB124.csv", 5, -33.9, 151.2, 400)]
     assert out.columns == ["path", "epoch_s", "utc", "callsign", "lat", "lon", "altitude",
                            "speed", "direction"]
-    quarantine = spark.read.parquet(scratch + "/out/track_fixes_quarantine")
+    quarantine = ingest.quarantine_table(spark, scratch + "/out/fix_ingest")
     bad = sorted((r["epoch_s"] - 1588334400, r["reason"]) for r in quarantine.collect())
     assert bad == [(20, "unreadable position"), (30, "missing position"),
                    (60, "unreadable position")]
