@@ -72,13 +72,17 @@ def in_catalog(fixes: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def distinct_fixes(fixes: DataFrame) -> DataFrame:
-    """One row per fix.
+    """One row per fix, hash-partitioned by track file.
 
     Repeated rows are exact copies (rows equal in path and epoch_s are equal
-    everywhere), so deduplicating on all columns keeps the same rows while
-    planning a hash aggregate with a map-side pre-aggregation and no sort.
+    everywhere), so deduplicating on all columns keeps the same rows. The
+    rows are shuffled once, by ``path``: that partitioning satisfies the
+    deduplication and every later grouping or join by track, and a written
+    table then holds each track in one file. One file is one flight's
+    track, so no key grows with the data; copies are rare, so a map-side
+    pre-aggregation would save little.
     """
-    return fixes.dropDuplicates()
+    return fixes.repartition("path").dropDuplicates()
 
 
 def track_summary(fixes: DataFrame, track_files: DataFrame) -> DataFrame:
@@ -88,6 +92,8 @@ def track_summary(fixes: DataFrame, track_files: DataFrame) -> DataFrame:
     non-CSV files stay visible. The aggregate is partial per task before the
     shuffle, so long tracks never gather in one place.
     """
+    # ``fixes`` from :func:`distinct_fixes` is already partitioned by path,
+    # so this grouping adds no shuffle of the fixes.
     stats = (fixes.groupBy("path")
              .agg(F.count(F.lit(1)).alias("n_fixes"),
                   F.min("utc").alias("first_utc"),

@@ -50,11 +50,16 @@ def person_flights_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
         "geo_approx", "is_connection")
 
 
+def shared_flights(spark: SparkSession, tables_dir: str, strip_zeros: bool = False) -> DataFrame:
+    """One row per physical flight with its travellers and joint trip key (no geometry)."""
+    entries = log_entries(spark, tables_dir, strip_zeros)
+    return flights.joint_trip_key(flights.merge_shared_flights(entries))
+
+
 def merged_flights(spark: SparkSession, tables_dir: str, strip_zeros: bool = False) -> DataFrame:
     """One row per physical flight with its travellers, joint trip key and geometry."""
-    entries = log_entries(spark, tables_dir, strip_zeros)
-    merged = flights.joint_trip_key(flights.merge_shared_flights(entries))
-    return flights.with_flight_facts(merged, airport_dimension(spark, tables_dir))
+    return flights.with_flight_facts(shared_flights(spark, tables_dir, strip_zeros),
+                                     airport_dimension(spark, tables_dir))
 
 
 def merged_flights_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +231,7 @@ def track_file_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged flights with the path of their recorded track, if any."""
-    m = merged_flights(spark, tables_dir)
+    m = shared_flights(spark, tables_dir)
     att = tr.attach_tracks(m, tables.track_files_table(spark, tables_dir))
     return att.select("trip_key", "leg", "flight_date", "flight_no", "dep", "arr",
                       F.size("travellers").alias("n_travellers"), "track_path")
@@ -254,17 +259,26 @@ def trip_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     flights expand to their travellers, and the moving fixes join by track
     path. Order a trip's track by (flight_date, line_no, epoch_s).
     """
-    m = merged_flights(spark, tables_dir)
+    m = shared_flights(spark, tables_dir)
     att = (tr.attach_tracks(m, tables.track_files_table(spark, tables_dir))
            .filter(F.col("track_path").isNotNull())
            .select("leg", "flight_date", "flight_no", "track_path", F.inline("travellers")))
-    owners = att.select("person", "trip", "leg", "flight_date", "line_no", "flight_no",
-                        F.col("track_path").alias("path"))
+    # One row per attached track file, listing the traveller flights it
+    # belongs to (a flight's load of travellers, at most a few). Its row
+    # count is bounded by the catalogued CSV files, which is what is checked
+    # before it is broadcast to the fixes; the fixes are never moved for it.
+    # The path leaves through a one-element generator: otherwise the
+    # optimizer would copy the listing's path-parsing predicates onto every
+    # fix row, where the hash lookup on path already does that filtering.
+    owners = (att.groupBy("track_path")
+              .agg(F.collect_list(F.struct("person", "trip", "leg", "flight_date", "line_no",
+                                           "flight_no")).alias("owners"))
+              .select(F.explode(F.array("track_path")).alias("path"), "owners"))
+    track_files = tables.track_files_table(spark, tables_dir)
     fixes = moving_fix_table(spark, tables_dir)
-    # The owner table is derived from the logs; adaptive execution broadcasts
-    # it from its measured size, and the fixes are never shuffled for a
-    # broadcast join.
-    return (fixes.join(owners, "path")
+    return (fixes.join(broadcast_if_fits(owners, tr.csv_catalog(track_files)), "path")
+            .select("path", "epoch_s", "utc", "lat", "lon", "altitude", "speed", "direction",
+                    F.inline("owners"))
             .select("person", "trip", "leg", "flight_date", "line_no", "flight_no", "path",
                     "epoch_s", "utc", "lat", "lon", "altitude", "speed", "direction"))
 
