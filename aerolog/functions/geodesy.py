@@ -142,7 +142,9 @@ def destination_point(lat1: Column, lon1: Column, azimuth_deg: Column, distance_
     The geodesic leaves (lat1, lon1) with the given azimuth (degrees
     clockwise from north) and runs ``distance_m`` metres. The longitude is
     normalised to [-180, 180). The sigma iteration of Vincenty's direct
-    formula runs ``iterations`` times inside one ``aggregate`` expression.
+    formula runs ``iterations`` times inside one ``aggregate`` expression,
+    whose start value carries every per-row constant and whose finishing
+    step computes the point, so the fold appears once in the plan.
     """
     rad = math.pi / 180
     f = WGS84_F
@@ -150,35 +152,36 @@ def destination_point(lat1: Column, lon1: Column, azimuth_deg: Column, distance_
     sa1, ca1 = F.sin(a1), F.cos(a1)
     tu1 = (1 - f) * F.tan(lat1 * rad)
     cu1 = 1 / F.sqrt(1 + tu1 * tu1)
-    su1 = tu1 * cu1
-    sigma1 = F.atan2(tu1, ca1)
     sa = cu1 * sa1
     ca2 = 1 - sa * sa
-    u2 = ca2 * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-    a_coef, b_coef = _ab_coefficients(u2)
-    init = F.struct(sigma1.alias("s1"), b_coef.alias("B"),
-                    (distance_m / (WGS84_B * a_coef)).alias("base"),
-                    (distance_m / (WGS84_B * a_coef)).alias("sigma"))
+    a_coef, b_coef = _ab_coefficients(ca2 * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2))
+    base = distance_m / (WGS84_B * a_coef)
+    init = F.struct(sa1.alias("sa1"), ca1.alias("ca1"), cu1.alias("cu1"),
+                    (tu1 * cu1).alias("su1"), F.atan2(tu1, ca1).alias("s1"), sa.alias("sa"),
+                    ca2.alias("ca2"), b_coef.alias("B"), base.alias("base"),
+                    lon1.alias("lon1"), base.alias("sigma"))
 
     def step(acc: Column, _i: Column) -> Column:
         sg = acc["sigma"]
         c2 = F.cos(2 * acc["s1"] + sg)
-        new = acc["base"] + _delta_sigma(acc["B"], F.sin(sg), F.cos(sg), c2)
-        return F.struct(acc["s1"].alias("s1"), acc["B"].alias("B"),
-                        acc["base"].alias("base"), new.alias("sigma"))
-
-    sigma = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init, step,
-                        lambda acc: acc["sigma"])
-    ss, cs = F.sin(sigma), F.cos(sigma)
-    c2 = F.cos(2 * sigma1 + sigma)
-    tmp = su1 * ss - cu1 * cs * ca1
-    phi2 = F.atan2(su1 * cs + cu1 * ss * ca1, (1 - f) * F.sqrt(sa * sa + tmp * tmp))
-    lam = F.atan2(ss * sa1, cu1 * cs - su1 * ss * ca1)
-    c = f / 16 * ca2 * (4 + f * (4 - 3 * ca2))
-    big_l = lam - (1 - c) * f * sa * (sigma + c * ss * (c2 + c * cs * (-1 + 2 * c2 * c2)))
-    lon2 = lon1 + F.degrees(big_l)
-    return F.struct(F.degrees(phi2).alias("lat"),
-                    (F.pmod(lon2 + 180, F.lit(360.0)) - 180).alias("lon"))
+        return acc.withField("sigma", acc["base"] + _delta_sigma(acc["B"], F.sin(sg),
+                                                                 F.cos(sg), c2))
+
+    def finish(acc: Column) -> Column:
+        sigma, sa, ca2 = acc["sigma"], acc["sa"], acc["ca2"]
+        su1, cu1, sa1, ca1 = acc["su1"], acc["cu1"], acc["sa1"], acc["ca1"]
+        ss, cs = F.sin(sigma), F.cos(sigma)
+        c2 = F.cos(2 * acc["s1"] + sigma)
+        tmp = su1 * ss - cu1 * cs * ca1
+        phi2 = F.atan2(su1 * cs + cu1 * ss * ca1, (1 - f) * F.sqrt(sa * sa + tmp * tmp))
+        lam = F.atan2(ss * sa1, cu1 * cs - su1 * ss * ca1)
+        c = f / 16 * ca2 * (4 + f * (4 - 3 * ca2))
+        big_l = lam - (1 - c) * f * sa * (sigma + c * ss * (c2 + c * cs * (-1 + 2 * c2 * c2)))
+        lon2 = acc["lon1"] + F.degrees(big_l)
+        return F.struct(F.degrees(phi2).alias("lat"),
+                        (F.pmod(lon2 + 180, F.lit(360.0)) - 180).alias("lon"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init, step, finish)
 
 
 def spherical_central_angle(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
