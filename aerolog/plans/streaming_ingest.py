@@ -10,10 +10,12 @@ from aerolog.streaming.track_stream import StreamPaths, read_fix_table, start_tr
 
 
 def stream_paths(spark: SparkSession, out_dir: str | None = None) -> StreamPaths:
-    """Table and checkpoint locations: under ``out_dir`` or a fresh shared folder."""
+    """Table and checkpoint locations: under ``out_dir`` or a fresh shared folder.
+
+    The table holds the fix table and the quarantine as its two destinations.
+    """
     root = out_dir.rstrip("/") if out_dir else session.fresh_table_path(spark, "fix-stream")
-    return StreamPaths(fixes=f"{root}/track_fixes", quarantine=f"{root}/quarantine",
-                       checkpoint=f"{root}/_checkpoint")
+    return StreamPaths(table=f"{root}/fix_ingest", checkpoint=f"{root}/_checkpoint")
 
 
 def track_fixes_stream_ingest(spark: SparkSession, tables_dir: str,

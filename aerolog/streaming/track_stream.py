@@ -2,21 +2,24 @@
 
 The stream reads new Parquet files of raw fixes, keeps the fixes of
 catalogued CSV tracks, and appends moving fixes with a readable position to
-the fix table and unreadable ones to the quarantine table. The result, once
-all input has arrived, equals the batch ingest of the same input.
+the fix table and unreadable ones to the quarantine. As in the batch ingest,
+both live in one table partitioned by destination (``table=fixes``,
+``table=quarantine``) and, below that, by the fix's UTC month; each
+micro-batch is one append. The fix table, once all input has arrived,
+equals the batch ingest of the same input.
 
 Exactly-once without unbounded state:
 
 - Progress (which files each micro-batch read) lives in the query's
   checkpoint folder, so a restart resumes after the last committed batch.
-- Each micro-batch appends only rows whose key (path, epoch_s) is not yet in
-  the target. A batch replayed after a crash therefore adds nothing twice,
-  and a repeat arriving in a later batch is dropped.
-- Targets are partitioned by the fix's UTC month, and each batch reads back
-  only the months it carries. The set of months in a batch is bounded by the
+- Each micro-batch appends only rows whose key (destination, path,
+  epoch_s) is not yet stored. A batch replayed after a crash therefore adds
+  nothing twice, and a repeat arriving in a later batch is dropped.
+- Each batch reads back only the months it carries. The set of months in a batch is bounded by the
   calendar, so only that small list reaches the driver.
-- Before writing, rows are range-partitioned by (month, path): each task
-  writes a few large files, and a busy month is still split over tasks.
+- Before writing, rows are range-partitioned by (destination, month, path):
+  each task writes a few large files, and a busy month is still split over
+  tasks.
 """
 
 from __future__ import annotations
@@ -36,59 +39,71 @@ PARTITION_COLUMN = "fix_month"
 
 QUARANTINE_COLUMNS = tr.QUARANTINE_COLUMNS
 
+# Stored columns of the stream's table, then its two partition columns.
+STORED_SCHEMA = T.StructType(
+    list(schemas.FIXES_OUT.fields)
+    + [T.StructField("position", T.StringType()), T.StructField("reason", T.StringType()),
+       T.StructField(tr.DESTINATION_COLUMN, T.StringType()),
+       T.StructField(PARTITION_COLUMN, T.StringType())])
+
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where the stream keeps its tables and its progress."""
+    """Where the stream keeps its table and its progress."""
 
-    fixes: str
-    quarantine: str
+    table: str
     checkpoint: str
 
+    @property
+    def fixes(self) -> str:
+        """The fix table: the ``fixes`` destination of the stream's table."""
+        return f"{self.table}/{tr.DESTINATION_COLUMN}={tr.FIX_TABLE}"
+
+    @property
+    def quarantine(self) -> str:
+        """The quarantine: the ``quarantine`` destination of the stream's table."""
+        return f"{self.table}/{tr.DESTINATION_COLUMN}={tr.QUARANTINE_TABLE}"
 
-def _existing_keys(spark: SparkSession, path: str, months: list) -> DataFrame | None:
-    """Keys already stored for the given months, or None when the table is empty."""
+
+def _read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        stored = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        # Before the first append the table folder does not exist yet.
+        # Before the first append (or for a destination never written) the
+        # folder does not exist yet.
         if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-    return (stored.filter(F.col(PARTITION_COLUMN).isin(months))
-            .select("path", "epoch_s"))
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Append the rows whose (path, epoch_s) is not stored yet."""
+    """Append the routed rows whose (destination, path, epoch_s) is not stored yet."""
     rows = rows.withColumn(PARTITION_COLUMN, F.date_format("utc", "yyyy-MM"))
     months = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
     if not months:
         return
-    stored = _existing_keys(spark, path, months)
+    keys = [tr.DESTINATION_COLUMN, "path", "epoch_s"]
+    stored = _read_stored(spark, path, STORED_SCHEMA)
     if stored is not None:
-        rows = rows.join(stored, ["path", "epoch_s"], "left_anti")
-    (rows.repartitionByRange(PARTITION_COLUMN, "path")
-     .sortWithinPartitions(PARTITION_COLUMN, "path", "epoch_s")
-     .write.mode("append").partitionBy(PARTITION_COLUMN)
+        rows = rows.join(stored.filter(F.col(PARTITION_COLUMN).isin(months)).select(*keys),
+                         keys, "left_anti")
+    (rows.repartitionByRange(tr.DESTINATION_COLUMN, PARTITION_COLUMN, "path")
+     .sortWithinPartitions(tr.DESTINATION_COLUMN, PARTITION_COLUMN, "path", "epoch_s")
+     .write.mode("append").partitionBy(tr.DESTINATION_COLUMN, PARTITION_COLUMN)
      .option("compression", "zstd").parquet(path))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
                   paths: StreamPaths, min_speed: int = 30) -> None:
-    """Ingest one micro-batch of raw fixes into the fix and quarantine tables.
+    """Ingest one micro-batch of raw fixes into the fix table and the quarantine.
 
     ``catalog`` is the track-file listing; only its CSV files count. The
-    batch is parsed and deduplicated once (kept for both appends). Safe to
-    run again with the same input: rows already stored are skipped.
+    batch is parsed, routed and deduplicated once and kept for the append.
+    Safe to run again with the same input: rows already stored are skipped.
     """
     routed = tr.routed_fixes(batch, tr.csv_catalog(catalog), min_speed).persist()
     try:
-        dest = F.col(tr.DESTINATION_COLUMN)
-        _append_new(spark, routed.filter(dest == tr.QUARANTINE_TABLE)
-                    .select(*tr.QUARANTINE_COLUMNS), paths.quarantine)
-        _append_new(spark, routed.filter(dest == tr.FIX_TABLE).select(*tr.FIX_COLUMNS),
-                    paths.fixes)
+        _append_new(spark, routed, paths.table)
     finally:
         routed.unpersist()
 
@@ -125,16 +140,21 @@ def start_track_fix_stream(spark: SparkSession, source: str, catalog: DataFrame,
     return writer.start()
 
 
-def read_fix_table(spark: SparkSession, path: str) -> DataFrame:
-    """The fix table written by the stream, without its partition column."""
-    return spark.read.schema(_with_partition(schemas.FIXES_OUT)).parquet(path).select(
-        *tr.FIX_COLUMNS)
+def _read_destination(spark: SparkSession, path: str, columns: list[str],
+                      empty: T.StructType) -> DataFrame:
+    schema = T.StructType([f for f in STORED_SCHEMA.fields
+                           if f.name != tr.DESTINATION_COLUMN])
+    stored = _read_stored(spark, path, schema)
+    if stored is None:
+        return spark.createDataFrame([], empty)
+    return stored.select(*columns)
 
 
-def read_quarantine_table(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantine table written by the stream, without its partition column."""
-    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+def read_fix_table(spark: SparkSession, path: str) -> DataFrame:
+    """The fix table written by the stream (``StreamPaths.fixes``), without partition columns."""
+    return _read_destination(spark, path, tr.FIX_COLUMNS, schemas.FIXES_OUT)
 
 
-def _with_partition(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.StringType())])
+def read_quarantine_table(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine written by the stream (``StreamPaths.quarantine``)."""
+    return _read_destination(spark, path, QUARANTINE_COLUMNS, schemas.QUARANTINE_OUT)
