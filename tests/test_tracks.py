@@ -8,6 +8,7 @@ import os
 import pytest
 
 from aerolog import schemas
+from aerolog.operators import tracks as tr
 from aerolog.plans import ingest, streaming_ingest
 from aerolog.streaming import track_stream
 from tests.conftest import duck_views
@@ -121,7 +122,6 @@ def test_batch_ingest_matches_reference_sql(spark, data_root, scratch, folder):
 
 
 def test_ingest_plan_prunes_and_pushes_speed_filter(spark, data_root):
-    from aerolog.operators import tracks as tr
     from aerolog.sources import tables
     tables_dir = f"{data_root}/sf0.001"
     raw = tables.track_fixes_table(spark, tables_dir)
@@ -131,3 +131,26 @@ def test_ingest_plan_prunes_and_pushes_speed_filter(spark, data_root):
     assert "GreaterThanOrEqual(speed,30)" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_fix_ingest_scans_fixes_once_and_writes_both_destinations(spark, data_root, scratch):
+    from aerolog.sources import tables
+    tables_dir = f"{data_root}/sf0.001"
+    raw = tables.track_fixes_table(spark, tables_dir)
+    catalog = tr.csv_catalog(tables.track_files_table(spark, tables_dir))
+    plan = tr.routed_fixes(raw, catalog)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("track_fixes.parquet") == 1
+    ingest.track_fixes_ingest(spark, tables_dir, scratch + "/out")
+    folders = sorted(f for f in os.listdir(scratch + "/out/fix_ingest") if f.startswith("table="))
+    assert folders == ["table=fixes", "table=quarantine"]
+
+
+def test_trip_tracks_moves_no_fix_for_the_join(spark, data_root):
+    from aerolog.plans import flight_tables
+    plan = flight_tables.trip_tracks(spark, f"{data_root}/sf0.001")._jdf.queryExecution() \
+        .executedPlan().toString()
+    # The owner table is the broadcast side, and no path-parsing predicate of
+    # the listing is evaluated on the fix rows.
+    fix_scan = next(line for line in plan.splitlines() if "track_fixes.parquet" in line)
+    assert "regexp_extract" not in fix_scan
+    assert "BroadcastHashJoin [path" in plan and "BuildRight" in plan
