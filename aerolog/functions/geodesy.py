@@ -16,13 +16,20 @@ degrees; coordinates are separate latitude and longitude columns.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The vectorised inverse below runs in Python workers. Its module is shipped
+# with each job by value, so executors need numpy and pandas but not this
+# package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # WGS84 semi-major axis (metres) and flattening.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
