@@ -3,9 +3,8 @@
 - The airport file: space-delimited, quoted names, a header line.
 - Traveller logs: one space-delimited file per traveller, with a header line,
   ``NA`` for missing values and occasional blank lines. Line order matters
-  (it orders same-day flights), so each file is read whole and split into
-  numbered lines; one log must fit in one task, which a person's flight
-  history always does.
+  (it orders same-day flights); lines are numbered across file splits, so a
+  log of any length is read by many tasks.
 - Track folders: one CSV of fixes per flight in ``<uploader>/trip<key>/``.
 
 Each reader returns the same columns as the matching table reader in
@@ -14,7 +13,7 @@ Each reader returns the same columns as the matching table reader in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,28 +43,51 @@ def read_airports(spark: SparkSession, path: str) -> DataFrame:
     return raw.withColumn("name", F.regexp_replace("name", r'^"(.*",)$', "$1"))
 
 
+def number_lines(lines: DataFrame, key: str = "file_name") -> DataFrame:
+    """Add ``line_no`` (1-based) to the rows of a line-by-line text read.
+
+    ``lines`` must come straight from ``spark.read.text`` (before any
+    shuffle), with the grouping column ``key`` naming the logical file. Big
+    files are split over tasks like any text input; no file is read whole.
+    Within one split the reader returns lines in order and
+    ``monotonically_increasing_id`` numbers them consecutively, so a line's
+    number is the count of lines in the file's earlier splits (a running sum
+    over the small table of splits) plus its offset in its own split. The
+    parts of a logical file are ordered by their file path, then by offset.
+    """
+    tagged = lines.select("*", F.col("_metadata.file_path").alias("_part"),
+                          F.col("_metadata.file_block_start").alias("_block"),
+                          F.monotonically_increasing_id().alias("_id"))
+    split_keys = [key, "_part", "_block"]
+    splits = (tagged.groupBy(*split_keys)
+              .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    earlier = (Window.partitionBy(key).orderBy("_part", "_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (tagged.join(splits.drop("_n"), split_keys)
+            .withColumn("line_no", (F.col("_before") + F.col("_id") - F.col("_first") + 1)
+                        .cast("int"))
+            .drop("_part", "_block", "_id", "_first", "_before"))
+
+
 def read_flight_logs(spark: SparkSession, root: str,
                      pattern: str = LOG_FILE_PATTERN) -> DataFrame:
     """Every log file under ``root`` whose path matches ``pattern``, one row per line.
 
     ``file_name`` is the matched part of the path and ``line_no`` the line
     number in the file (the header is line 1). Blank lines keep a row with
-    every data column null, like the table.
+    every data column null, like the table. Lines are numbered by
+    :func:`number_lines`, so a long log is read by many tasks.
     """
-    files = (spark.read.option("recursiveFileLookup", True)
-             .text(root, wholetext=True)
-             .select(F.regexp_extract(F.col("_metadata.file_path"), pattern, 1)
-                     .alias("file_name"), "value")
+    text = spark.read.option("recursiveFileLookup", True).text(root)
+    lines = (text.select(F.regexp_extract(F.col("_metadata.file_path"), pattern, 1)
+                         .alias("file_name"), F.col("value").alias("line"))
              .filter(F.col("file_name") != ""))
-    pieces = files.select("file_name", F.split("value", r"\r?\n").alias("_lines"))
-    lines = pieces.select("file_name", F.size("_lines").alias("_n"),
-                          F.posexplode("_lines").alias("pos", "line"))
+    numbered = number_lines(lines)
     row_schema = T.StructType([f for f in schemas.FLIGHT_LOG.fields
                                if f.name not in ("file_name", "line_no")])
-    # A file ending in a newline yields one empty piece after it; drop it.
-    parsed = (lines.filter("pos > 0")
-              .filter(~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")))
-              .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
+    parsed = (numbered.filter(F.col("line_no") > 1)
+              .select("file_name", "line_no",
                       F.when(F.trim("line") != "",
                              F.from_csv("line", _ddl(row_schema),
                                         {"sep": " ", "nullValue": "NA",

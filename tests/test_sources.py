@@ -59,6 +59,29 @@ def test_read_flight_logs_numbers_lines(spark, scratch):
         schemas.FLIGHT_LOG.fieldNames()
 
 
+def test_long_log_split_over_tasks_keeps_line_numbers(spark, scratch):
+    # An invented log long enough to be cut into many file splits; each
+    # line's trip number is its data-line index, so line_no = trip + 1.
+    body = "".join(f"{i} a 2020-01-01 AB{i % 900 + 100} HOM WES AAA 1 5 NA NA\n"
+                   for i in range(1, 3001))
+    header = LOG_ANNA.splitlines()[0] + "\n"
+    _write(f"{scratch}/logs/myflights_long_2.dat", header + body)
+    _write(f"{scratch}/logs/myflights_anna_2.dat", LOG_ANNA)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        text = spark.read.text(f"{scratch}/logs/myflights_long_2.dat")
+        assert text.rdd.getNumPartitions() > 10
+        rows = files.read_flight_logs(spark, f"{scratch}/logs").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    long_rows = [r for r in rows if r["file_name"] == "myflights_long_2.dat"]
+    assert len(long_rows) == 3000
+    assert all(r["line_no"] == r["trip"] + 1 for r in long_rows)
+    anna = sorted(r["line_no"] for r in rows if r["file_name"] == "myflights_anna_2.dat")
+    assert anna == [2, 3, 4, 5]
+
+
 def test_list_and_read_track_folders(spark, scratch):
     root = f"{scratch}/tracks"
     header = "Timestamp,UTC,Callsign,Position,Altitude,Speed,Direction\n"
