@@ -30,11 +30,20 @@ def log_entries(spark: SparkSession, tables_dir: str, strip_zeros: bool = False)
     return flights.dedupe_entries(rows)
 
 
+def flight_facts(spark: SparkSession, tables_dir: str, strip_zeros: bool = False) -> DataFrame:
+    """One row per traveller and flight with airports, relation and geometry.
+
+    The rows of :func:`person_flights` without their order and connection
+    flag, for tables that need neither: computing the order costs two
+    shuffles and a join per traveller day.
+    """
+    entries = log_entries(spark, tables_dir, strip_zeros)
+    return flights.with_flight_facts(entries, airport_dimension(spark, tables_dir))
+
+
 def person_flights(spark: SparkSession, tables_dir: str, strip_zeros: bool = False) -> DataFrame:
     """One row per traveller and flight with airports, relation, geometry, order and connections."""
-    entries = log_entries(spark, tables_dir, strip_zeros)
-    enriched = flights.with_flight_facts(entries, airport_dimension(spark, tables_dir))
-    return flights.sequence_and_connect(enriched)
+    return flights.sequence_and_connect(flight_facts(spark, tables_dir, strip_zeros))
 
 
 def person_flights_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,12 +178,12 @@ def single_trip(spark: SparkSession, tables_dir: str, trip: int) -> DataFrame:
 
 def distance_histogram(spark: SparkSession, tables_dir: str, bin_km: float = 625.0) -> DataFrame:
     """Flights per traveller, relation and 625 km distance bin."""
-    return distributions.distance_histogram(person_flights(spark, tables_dir), bin_km)
+    return distributions.distance_histogram(flight_facts(spark, tables_dir), bin_km)
 
 
 def heading_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights and mean distance per traveller and initial-heading sector."""
-    out = distributions.heading_rose(person_flights(spark, tables_dir))
+    out = distributions.heading_rose(flight_facts(spark, tables_dir))
     return out.withColumn("avg_distance_km", F.bround("avg_distance_km", 3))
 
 
@@ -194,15 +203,16 @@ def trip_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Great-circle vertices of every airport pair that was flown."""
-    pf = person_flights(spark, tables_dir)
-    out = paths.great_circle_paths(paths.airport_pairs(pf, airport_dimension(spark, tables_dir)))
+    entries = log_entries(spark, tables_dir)
+    out = paths.great_circle_paths(paths.airport_pairs(entries,
+                                                       airport_dimension(spark, tables_dir)))
     return out.withColumns({"lat": F.bround("lat", 6), "lon": F.bround("lon", 6)})
 
 
 def trip_bbox(spark: SparkSession, tables_dir: str, pad_deg: float = 5.0) -> DataFrame:
     """Padded map box of every trip."""
-    pf = person_flights(spark, tables_dir)
-    out = paths.trip_bbox(pf, airport_dimension(spark, tables_dir), pad_deg)
+    entries = log_entries(spark, tables_dir)
+    out = paths.trip_bbox(entries, airport_dimension(spark, tables_dir), pad_deg)
     return out.select("person", "trip", *[F.bround(c, 6).alias(c) for c in
                                           ("min_lon", "min_lat", "max_lon", "max_lat")])
 
