@@ -31,22 +31,18 @@ def build_session(master: str | None = None, app_name: str = "aerolog",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for written tables.
+    """The cluster-wide folder for written tables: the one ``spark.checkpoint.dir`` names.
 
-    This is the folder named by ``spark.checkpoint.dir`` (every executor can
-    read it back after a failure), or else the session's warehouse folder.
-    The folder is never chosen here: it is configured on the cluster (or by a
-    test harness).
+    Every executor can read it back after a failure. The folder is never
+    chosen here; it is configured on the cluster (or by a test harness), and
+    a session without one is refused rather than falling back to a folder
+    that might be local to one machine.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir", None)
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError(
-            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; configure "
-            "a shared folder that all executors can reach")
+            "spark.checkpoint.dir is not set; configure a shared folder that all executors "
+            "can reach")
     return folder.rstrip("/")
 
 
