@@ -154,3 +154,17 @@ def test_trip_tracks_moves_no_fix_for_the_join(spark, data_root):
     fix_scan = next(line for line in plan.splitlines() if "track_fixes.parquet" in line)
     assert "regexp_extract" not in fix_scan
     assert "BroadcastHashJoin [path" in plan and "BuildRight" in plan
+
+
+def test_stream_reads_a_table_kept_as_a_folder_of_parts(spark, data_root, scratch):
+    tables_dir = f"{data_root}/sf0.001"
+    folder = scratch + "/tables"
+    for name in ("track_files", "track_fixes"):
+        spark.read.parquet(f"{tables_dir}/{name}.parquet").repartition(3) \
+            .write.parquet(f"{folder}/{name}.parquet")
+    assert streaming_ingest.fix_source(spark, folder)[1] is None
+    assert streaming_ingest.fix_source(spark, tables_dir)[1] == "track_fixes*.parquet"
+    got = streaming_ingest.track_fixes_stream_ingest(spark, folder, scratch + "/stream")
+    want = ingest.track_fixes_ingest(spark, tables_dir, scratch + "/batch")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
