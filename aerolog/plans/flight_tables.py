@@ -307,7 +307,8 @@ WITH raw AS (
 SELECT path, trip_key,
        CASE WHEN raw_flight IS NULL THEN NULL
             ELSE substr(raw_flight, 1, 2)
-                 || lpad(substr(raw_flight, 3), CAST(greatest(4, length(substr(raw_flight, 3))) AS INTEGER), ' ')
+                 || lpad(substr(raw_flight, 3),
+                         CAST(greatest(4, length(substr(raw_flight, 3))) AS INTEGER), ' ')
        END AS flight_no,
        ends_with(path, '.csv') AS is_csv
 FROM raw

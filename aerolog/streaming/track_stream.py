@@ -15,8 +15,9 @@ Exactly-once without unbounded state:
 - Each micro-batch appends only rows whose key (destination, path,
   epoch_s) is not yet stored. A batch replayed after a crash therefore adds
   nothing twice, and a repeat arriving in a later batch is dropped.
-- Each batch reads back only the months it carries. The set of months in a batch is bounded by the
-  calendar, so only that small list reaches the driver.
+- Each batch reads back only the months it carries. The set of months in a
+  batch is bounded by the calendar, so only that small list reaches the
+  driver.
 - Before writing, rows are range-partitioned by (destination, month, path):
   each task writes a few large files, and a busy month is still split over
   tasks.

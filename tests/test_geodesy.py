@@ -78,7 +78,8 @@ def _numpy_vincenty(lat1, lon1, lat2, lon2, iterations=60):
     """Plain NumPy Vincenty inverse, iterated until every pair settles (test oracle)."""
     f, a, b = geodesy.WGS84_F, geodesy.WGS84_A, geodesy.WGS84_B
     big_l = np.radians(lon2 - lon1)
-    u1, u2 = np.arctan((1 - f) * np.tan(np.radians(lat1))), np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
     su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
     lam, settled = big_l.copy(), np.zeros(big_l.shape, dtype=bool)
     with np.errstate(divide="ignore", invalid="ignore"):
