@@ -1,4 +1,4 @@
-"""Conservation laws of the flight tables, checked on the whole sf0.01 tables.
+"""Conservation laws of the flight tables, on the whole sf0.01 and odd tables.
 
 Every table is a regrouping of the same person flights, so its counts must
 add back up to them, whatever skew or dirt the logs carry.
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from aerolog.plans import flight_tables as ft
 
 
-@pytest.fixture(scope="module")
-def tables_dir(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(data_root, request):
+    return f"{data_root}/{request.param}"
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +56,9 @@ def test_airport_traffic_adds_up_to_flights(spark, tables_dir, pf):
         pf.filter(F.col("dep").isNotNull()), F.count(F.lit(1)))
     assert _per_person(ranking, F.sum(F.col("int_arr") + F.col("dom_arr"))) == _per_person(
         pf.filter(F.col("arr").isNotNull()), F.count(F.lit(1)))
-    connects = _per_person(pf.filter("is_connection"), F.count(F.lit(1)))
+    # Connections count at the onward flight's departure airport, when known.
+    connects = _per_person(pf.filter(F.col("is_connection") & F.col("dep").isNotNull()),
+                           F.count(F.lit(1)))
     assert {p: v for p, v in _per_person(ranking, F.sum("connect")).items() if v} == connects
 
 
