@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog import schemas
+from aerolog.operators.joins import broadcast_if_small
 
 # Log files of the current set anywhere below the root: "<prefix>_<name>_2.dat",
 # as a file name or as a folder holding the file's parts (also "key=<name>").
@@ -64,7 +65,10 @@ def number_lines(lines: DataFrame, key: str = "file_name") -> DataFrame:
     earlier = (Window.partitionBy(key).orderBy("_part", "_block")
                .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (tagged.join(splits.drop("_n"), split_keys)
+    # One row per split: counted before it is broadcast, so the lines are
+    # never shuffled to meet it (counting rereads the text, which costs less
+    # than shuffling every line).
+    return (tagged.join(broadcast_if_small(splits.drop("_n")), split_keys)
             .withColumn("line_no", (F.col("_before") + F.col("_id") - F.col("_first") + 1)
                         .cast("int"))
             .drop("_part", "_block", "_id", "_first", "_before"))
