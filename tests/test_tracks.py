@@ -168,3 +168,12 @@ def test_stream_reads_a_table_kept_as_a_folder_of_parts(spark, data_root, scratc
     want = ingest.track_fixes_ingest(spark, tables_dir, scratch + "/batch")
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_track_summary_shuffles_fixes_once_by_path(spark, data_root):
+    from aerolog.plans import flight_tables
+    plan = flight_tables.track_summary(spark, f"{data_root}/sf0.001")._jdf.queryExecution() \
+        .executedPlan().toString()
+    exchanges = [line for line in plan.splitlines()
+                 if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(path" in exchanges[0]
