@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aerolog.functions import geodesy
 from aerolog.operators.airports import airport_details
-from aerolog.operators.joins import broadcast_if_small
+from aerolog.operators.joins import broadcast_if_fits, broadcast_if_small
 
 # The fields that identify one physical flight across travellers' logs.
 MERGE_KEYS = ["leg", "flight_date", "flight_no", "dep", "arr", "carrier", "registration",
@@ -77,7 +77,7 @@ def pair_geometry(pairs: DataFrame) -> DataFrame:
                     F.col("approx").alias("geo_approx")))
 
 
-def flight_geometry(flights: DataFrame) -> DataFrame:
+def flight_geometry(flights: DataFrame, size_bound: DataFrame | None = None) -> DataFrame:
     """Add ``distance_km`` and ``bearing_deg`` on the WGS84 ellipsoid.
 
     The geodesic is computed once per distinct airport pair, whose number is
@@ -87,10 +87,12 @@ def flight_geometry(flights: DataFrame) -> DataFrame:
     value stands in. Unknown airports give nulls.
 
     The pair table is derived from the flights themselves, so counting it
-    first would compute the flights twice. Its size is measured instead when
-    its shuffle completes: adaptive execution turns the join into a
-    broadcast when the measured pair table is below the adaptive broadcast
-    threshold and keeps the sort-merge join otherwise.
+    first would compute the flights twice. ``size_bound`` is a stored table
+    with at least as many rows as there are pairs (the flight log the
+    flights come from): when it is small enough the pair table is broadcast.
+    Otherwise its size is measured when its shuffle completes, and adaptive
+    execution turns the join into a broadcast below the adaptive threshold
+    and keeps the sort-merge join above it.
     """
     pairs = (flights.filter(F.col("dep_det").isNotNull() & F.col("arr_det").isNotNull())
              .select("dep", "arr", F.col("dep_det.lat").alias("dep_lat"),
@@ -98,12 +100,15 @@ def flight_geometry(flights: DataFrame) -> DataFrame:
                      F.col("arr_det.lon").alias("arr_lon"))
              .distinct())
     geo = pair_geometry(pairs)
+    if size_bound is not None:
+        geo = broadcast_if_fits(geo, size_bound)
     return flights.join(geo, ["dep", "arr"], "left")
 
 
-def with_flight_facts(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Enrichment, relation and geometry in one step."""
-    return flight_geometry(classify_relation(enrich_airports(flights, airports)))
+def with_flight_facts(flights: DataFrame, airports: DataFrame,
+                      size_bound: DataFrame | None = None) -> DataFrame:
+    """Enrichment, relation and geometry in one step (see :func:`flight_geometry`)."""
+    return flight_geometry(classify_relation(enrich_airports(flights, airports)), size_bound)
 
 
 def merge_shared_flights(entries: DataFrame) -> DataFrame:

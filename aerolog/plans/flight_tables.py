@@ -38,7 +38,10 @@ def flight_facts(spark: SparkSession, tables_dir: str, strip_zeros: bool = False
     shuffles and a join per traveller day.
     """
     entries = log_entries(spark, tables_dir, strip_zeros)
-    return flights.with_flight_facts(entries, airport_dimension(spark, tables_dir))
+    # Each log line gives at most one airport pair, so the stored log bounds
+    # the pair table.
+    return flights.with_flight_facts(entries, airport_dimension(spark, tables_dir),
+                                     tables.flight_log_table(spark, tables_dir))
 
 
 def person_flights(spark: SparkSession, tables_dir: str, strip_zeros: bool = False) -> DataFrame:
@@ -68,7 +71,8 @@ def shared_flights(spark: SparkSession, tables_dir: str, strip_zeros: bool = Fal
 def merged_flights(spark: SparkSession, tables_dir: str, strip_zeros: bool = False) -> DataFrame:
     """One row per physical flight with its travellers, joint trip key and geometry."""
     return flights.with_flight_facts(shared_flights(spark, tables_dir, strip_zeros),
-                                     airport_dimension(spark, tables_dir))
+                                     airport_dimension(spark, tables_dir),
+                                     tables.flight_log_table(spark, tables_dir))
 
 
 def merged_flights_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
