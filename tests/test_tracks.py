@@ -177,3 +177,16 @@ def test_track_summary_shuffles_fixes_once_by_path(spark, data_root):
     exchanges = [line for line in plan.splitlines()
                  if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line]
     assert len(exchanges) == 1 and "hashpartitioning(path" in exchanges[0]
+
+
+def test_destination_without_rows_reads_as_empty_table(spark, scratch):
+    # Only readable positions: the quarantine receives nothing and has no folder.
+    readable = [f for f in FIXES if f[4] is not None and f[4].count(",") == 1
+                and ";" not in f[4]]
+    tables_dir = write_tables(spark, scratch + "/tables",
+                              track_files=spark.createDataFrame(FILES, schemas.TRACK_FILES),
+                              track_fixes=spark.createDataFrame(readable, schemas.TRACK_FIXES))
+    fixes = ingest.track_fixes_ingest(spark, tables_dir, scratch + "/out")
+    assert fixes.count() == 3
+    quarantine = ingest.quarantine_table(spark, scratch + "/out/fix_ingest")
+    assert quarantine.count() == 0 and quarantine.columns == tr.QUARANTINE_COLUMNS
