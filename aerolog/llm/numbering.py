@@ -2,51 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def number_within(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``rank``: 0, 1, 2, ... inside each value of ``key``.
+    """Add ``rank``: 0, 1, 2, ... inside each value of ``key`` (never null).
 
     ``rows`` comes from :func:`aerolog.llm.store.settle_rows`. Rows are
     numbered per key and writing task, and the tasks' counts give each part
     its first number, so a key with a third of all rows is never in one task.
     """
-    task = F.shiftright("row", 33)
-    parts = rows.groupBy(key, task.alias("task")).agg(F.count("*").alias("part_rows"))
+    rows = rows.withColumn("task", F.shiftright("row", 33))
     before = Window.partitionBy(key).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select(F.col(key).alias("part_key"), F.col("task").alias("part_task"),
-                          F.coalesce(F.sum("part_rows").over(before), F.lit(0)).alias("first"))
-    inside = Window.partitionBy(key, "task").orderBy("row")
-    numbered = (rows.withColumn("task", task)
-                .withColumn("inner", F.row_number().over(inside) - 1))
-    same = F.col(key).eqNullSafe(F.col("part_key")) & (F.col("task") == F.col("part_task"))
-    return (numbered.join(starts, same)
-            .withColumn("rank", F.col("inner") + F.col("first"))
-            .drop("part_key", "part_task", "first", "inner", "task"))
-
-
-@dataclass
+    starts = rows.groupBy(key, "task").agg(F.count("*").alias("size")).select(
+        key, "task", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
+    inside = F.row_number().over(Window.partitionBy(key, "task").orderBy("row")) - 1
+    return (rows.withColumn("rank", inside).join(starts, [key, "task"])
+            .withColumn("rank", F.col("rank") + F.col("first")).drop("task", "first", "row"))
+
+
 class Runs:
     """Where numbered rows go: row ``first + i`` of ``key`` goes to place ``place + i * step``.
 
     ``extra`` is one more value for all rows of a run, such as an offset.
     """
 
-    items: list[tuple[int, int, int, int, int]] = field(default_factory=list)
-
-    def add(self, key: int, first: int, place: int, step: int, extra: int) -> None:
-        self.items.append((key, first, place, step, extra))
+    def __init__(self, runs: list[tuple[int, int, int, int, int]]) -> None:
+        self.runs = np.array(sorted(runs), np.int64).reshape(-1, 5)
+        self.starts = (self.runs[:, 0] << 44) + self.runs[:, 1]
 
     def lookup(self, keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place and the extra value of each (key, rank)."""
-        if not len(keys):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        runs = np.array(sorted(self.items), np.int64)
-        at = np.searchsorted((runs[:, 0] << 44) + runs[:, 1], (keys << 44) + ranks, "right") - 1
-        chosen = runs[at]
+        chosen = self.runs[np.searchsorted(self.starts, (keys << 44) + ranks, "right") - 1]
         return chosen[:, 2] + (ranks - chosen[:, 1]) * chosen[:, 3], chosen[:, 4]
