@@ -19,22 +19,27 @@ domains every rate is one.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolog.llm.store import settle, table
+from aerolog.llm.store import map_arrow, settle, table
 
-PUNCTUATION = "\n\r\t.,;:!?()\""
+SYMBOLS = "#$%&*|!<>"
 WEIGHTS = {"clean": 0.98, "poor": 0.01, "toxic": 0.01}
 
 
-def _words(text: str) -> Column:
-    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), PUNCTUATION, " " * len(PUNCTUATION))
-    return F.array_remove(F.split(plain, " "), "")
+def words_of(text: str | None) -> tuple[int, set[str]]:
+    """The number of words and the distinct ones.
+
+    Two made-up words tell whether a text has many symbols or repeats itself.
+    """
+    text = text or ""
+    words = text.lower().replace(".", " ").replace(",", " ").split()
+    distinct = set(words)
+    distinct.add("<symbols>" if 50 * sum(map(text.count, SYMBOLS)) > len(text) else "<plain>")
+    distinct.add("<repeats>" if 2 * len(distinct) < len(words) else "<varied>")
+    return len(words), distinct
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -45,41 +50,99 @@ def label_domains(labels: DataFrame) -> DataFrame:
         "doc_id is not null and domain is not null").dropDuplicates(["doc_id"])
 
 
-def posteriors(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000,
-               vocabulary: int = 1 << 15) -> tuple[DataFrame, list[str]]:
-    """doc_id, tokens and probabilities (an array in the order of the returned domains).
-
-    The classifier, a logistic regression on which frequent words a text
-    has, is fitted on at most ``sample_rows`` labelled documents, chosen by
-    the hash of their id. Every document is classified on its whole text.
+class Classifier:
+    """Probabilities of the domains from the words a text has; plain numbers, to ship to tasks."""
+
+    def __init__(self, domains: list[str], weights: dict[str, np.ndarray] | None = None,
+                 start: np.ndarray | None = None) -> None:
+        self.domains, self.weights = domains, weights or {}
+        self.start = np.zeros(len(domains)) if start is None else start
+
+    def predict(self, text: str | None) -> tuple[int, np.ndarray]:
+        tokens, words = words_of(text)
+        known = [self.weights[w] for w in self.weights.keys() & words]
+        x = np.exp((s := np.sum([self.start, *known], axis=0)) - s.max())
+        return tokens, x / x.sum()
+
+
+def logistic_regression(present: list[list[int]], label: np.ndarray, features: int,
+                        classes: int, penalty: float = 1e-4, steps: int = 400) -> np.ndarray:
+    """Weights (features and a last row for the intercept) by accelerated gradient descent."""
+    x = np.zeros((len(present), features + 1), np.float32)
+    for row, own in zip(x, present, strict=True):
+        row[own] = 1
+    x[:, -1] = 1
+    y = np.eye(classes, dtype=np.float32)[label]
+    # The loss curves at most this much; a lower bound of the step that is safe.
+    direction = np.ones(features + 1, np.float32)
+    for _ in range(20):
+        direction = x.T @ (x @ direction)
+        curve = float(np.linalg.norm(direction))
+        direction /= curve
+    rate = 1 / (0.5 * curve / len(x) + penalty)
+    w = ahead = np.zeros((features + 1, classes), np.float32)
+    for step in range(steps):
+        s = x @ ahead
+        p = np.exp(s - s.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        new = ahead - rate * (x.T @ (p - y) / len(x) + penalty * ahead)
+        ahead, w = new + step / (step + 3) * (new - w), new
+    return w
+
+
+def fit_classifier(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000,
+                   features: int = 1000) -> Classifier:
+    """A logistic regression on the presence of the words that depend most on the domain.
+
+    It is fitted on at most ``sample_rows`` labelled documents, chosen by the
+    hash of their id, and uses the ``features`` words with the highest
+    chi-square statistic.
     """
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    domains = sorted(r[0] for r in chosen.select("domain").distinct().collect())
-    words = docs.select("doc_id", _words("text").alias("words"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known = settle(map_arrow(
+        texts.select("domain", "text"), "domain string, words array<string>",
+        lambda b: [b.column(0), [list(words_of(t)[1]) for t in b.column(1).to_pylist()]]),
+        "labelled-words")
+    sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
+    domains = sorted(sizes)
     if len(domains) < 2:
-        certain = F.array(*(F.lit(1.0) for _ in domains)) if domains else F.array(F.lit(1.0))
-        return words.select("doc_id", F.size("words").alias("tokens"),
-                            certain.alias("probabilities")), domains or ["all"]
-    number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    known = settle(words.join(F.broadcast(chosen), "doc_id").select(
-        "words", number.cast("double").alias("domain")), "labelled-words")
-    model = Pipeline(stages=[
-        CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=5,
-                        vocabSize=vocabulary),
-        LogisticRegression(labelCol="domain", family="multinomial", regParam=0.001, maxIter=50),
-    ]).fit(known)
-    return model.transform(words).select(
-        "doc_id", F.size("words").alias("tokens"),
-        vector_to_array("probability").alias("probabilities")), domains
+        return Classifier(domains or ["all"])
+    seen = known.select("domain", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n_{i}")
+                                   for i, d in enumerate(domains))).where("n >= 5")
+    total = sum(sizes.values())
+    expected = [F.col("n") * (sizes[d] / total) for d in domains]
+    surprise = sum((F.col(f"n_{i}") - e) ** 2 / e for i, e in enumerate(expected))
+    chosen_words = [r["word"] for r in seen.orderBy(
+        (surprise * total / (total - F.col("n") + 1)).desc(), "word").limit(features).collect()]
+    number = {w: i for i, w in enumerate(chosen_words)}
+    rows = map_arrow(known, "domain string, present array<int>", lambda b: [
+        b.column(0), [[number[w] for w in words if w in number]
+                      for words in b.column(1).to_pylist()]]).toPandas()
+    weights = logistic_regression(rows["present"].tolist(), np.searchsorted(domains, rows["domain"]),
+                                  len(number), len(domains)).astype(float)
+    return Classifier(domains, {w: weights[i] for w, i in number.items()}, weights[-1])
+
+
+def posteriors(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """doc_id, tokens and probabilities (in the order of the domains) of every whole text."""
+    def columns(b: pa.RecordBatch) -> list:
+        found = [classifier.predict(t) for t in b.column(1).to_pylist()]
+        return [b.column(0), [n for n, _ in found], [p for _, p in found]]
+
+    return map_arrow(docs.select("doc_id", "text"),
+                     "doc_id long, tokens long, probabilities array<double>", columns)
 
 
 def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float], whole: str,
-              tolerance: float = 1e-4, steps: int = 50) -> tuple[Column, dict[str, float]]:
+              tolerance: float = 1e-3, steps: int = 40) -> tuple[Column, dict[str, float]]:
     """The rate of a row of ``members``, and the target tokens of each domain.
 
     ``members`` (tokens, probabilities) is read once per step. Residuals are
     weighted by the inverse of the domains' overlap, so that a step of length
-    one solves the least squares unless a rate meets its bound at zero.
+    one solves the least squares unless a rate meets its bound at zero. Targets
+    are met to within ``tolerance`` of all tokens.
     """
     p = [F.col("probabilities")[i] for i in range(len(domains))]
     tokens, pairs = F.col("tokens"), [(i, j) for i in range(len(p)) for j in range(len(p))]
@@ -110,8 +173,9 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None =
     ``copies`` rounds the rate up or down by the hash of the id, so that its
     mean is the rate.
     """
-    found, domains = posteriors(docs, labelled)
-    members = settle(found, "memberships")
+    classifier = fit_classifier(docs, labelled)
+    domains = classifier.domains
+    members = settle(posteriors(docs, classifier), "memberships")
     rate, _ = fit_rates(members, domains, weights or WEIGHTS, whole)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     best = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
