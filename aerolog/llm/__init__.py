@@ -1,8 +1,8 @@
 """Preparation of training text: cleaning, deduplication, mixing, packing and search.
 
-Each module holds one operation with its own docstring; :mod:`queries` holds
-the whole jobs that take ``(spark, tables_dir)``. Functions that run in
-Python workers are shipped with each job by value, so executors need numpy,
+Each module holds one operation, with its definitions in the docstring, and ends
+with a whole job over the tables that takes ``(spark, tables_dir)``. Functions
+that run in Python workers are shipped with each job by value, so executors need numpy,
 pyarrow and the libraries a module names, but not this package.
 """
 

@@ -167,11 +167,11 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float],
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None,
-        whole: str = "clean") -> DataFrame:
+        whole: str = "clean", steady: float = 0.2) -> DataFrame:
     """doc_id, tokens, domain, probabilities by domain, rate and copies of every row.
 
-    ``copies`` rounds the rate up or down by the hash of the id, so that its
-    mean is the rate.
+    ``copies`` is one where the rate is within ``steady`` of one. Otherwise it
+    rounds the rate up or down by the hash of the id, so that its mean is the rate.
     """
     classifier = fit_classifier(docs, labelled)
     domains = classifier.domains
@@ -182,7 +182,8 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None =
     return members.select(
         "doc_id", "tokens", F.element_at(F.array(*map(F.lit, domains)), best).alias("domain"),
         F.map_from_arrays(F.array(*map(F.lit, domains)), "probabilities").alias("probabilities"),
-        rate.alias("rate")).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+        rate.alias("rate")).withColumn("copies", F.when(F.abs(F.col("rate") - 1) <= steady, 1)
+                                       .otherwise(F.floor(F.col("rate") + chance)).cast("int"))
 
 
 def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:

@@ -179,7 +179,11 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
                      "doc_tokens long, ids binary, sequence_id long, offset long", columns)
 
 
+def default_ranks() -> dict[bytes, int]:
+    """The byte-level vocabulary of 50,000 tokens in the folder that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def packed_layout(spark, tables_dir: str) -> DataFrame:
     """Sequence and offset of every piece of every document, with checksums of the ids."""
-    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return pack(cut(table(spark, tables_dir, "documents"), ranks, with_ids=False)).drop("ids")
+    return pack(cut(table(spark, tables_dir, "documents"), default_ranks(), with_ids=False)).drop("ids")
