@@ -37,6 +37,8 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # A token never spans a single space between words, except as its first character.
 BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 REMEMBERED_WORDS = 1 << 20
+# A name that the tokenizer reads as one token wherever it stands, and its id.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -61,10 +63,12 @@ class TokenIds(dict):
         return ids
 
     def of(self, text: str | None) -> bytes:
-        """The ids of a whole text and the end token. Special tokens' names are plain text."""
-        first, *rest = BETWEEN_WORDS.split(text or "")
-        return b"".join([self[first], *map(self.__getitem__, map(" ".__add__, rest)),
-                         END.to_bytes(4, "little")])
+        """The ids of a whole text and the end token."""
+        parts = []
+        for part in (text or "").split(SPECIAL):
+            first, *rest = BETWEEN_WORDS.split(part)
+            parts.append(b"".join([self[first], *map(self.__getitem__, map(" ".__add__, rest))]))
+        return SPECIAL_ID.to_bytes(4, "little").join(parts) + END.to_bytes(4, "little")
 
 
 def cut(docs: DataFrame, ranks: dict[bytes, int], window: int = WINDOW,

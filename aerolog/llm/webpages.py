@@ -26,12 +26,12 @@ from itertools import groupby
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolog.llm.store import map_arrow, settle, table
 
-LEAST_PAGES, MOST_PAGES = 5, 8
+LEAST_PAGES, MOST_PAGES = 5, 16
 DEEPEST = 60
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?"
                    r"|<[!?/][^>]*>?|[^<]+|<", re.DOTALL)
@@ -198,11 +198,11 @@ def _with_host(pages: DataFrame) -> DataFrame:
 def templates(pages: DataFrame) -> DataFrame:
     """host and template of the hosts that have one, from a few different pages of each."""
     pages = _with_host(pages).where("html is not null")
-    different = pages.groupBy("host", F.xxhash64("html").alias("look")).agg(
-        F.min("page_id").alias("page_id"), F.min(F.length("html") > 20_000).alias("long"))
-    order = Window.partitionBy("host").orderBy("long", "look")
-    some = different.withColumn("n", F.row_number().over(order)).where(F.col("n") <= MOST_PAGES)
-    chosen = settle(some.select("page_id", "n"), "template-pages")
+    look = F.xxhash64("html")
+    # One page for each remainder of the hash, so that copies count once.
+    some = pages.groupBy("host", F.pmod(look, F.lit(MOST_PAGES)).alias("n")).agg(
+        F.min(F.struct(F.length("html") > 20_000, look, "page_id")).alias("page"))
+    chosen = settle(some.select(F.col("page.page_id").alias("page_id"), "n"), "template-pages")
 
     def of_host(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [key[0]], "template": [induce(list(rows.sort_values("n").html))]})
