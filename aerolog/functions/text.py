@@ -20,8 +20,8 @@ TRACK_FLIGHT_PATTERN = r"/trip[^/]*/[^/]*?([0-9A-Z]{3,})[^/]*\.csv$"
 
 
 def clean_airport_name(name: Column) -> Column:
-    """Trim the name, then drop a stray trailing '",' and the spaces before it."""
-    return F.regexp_replace(F.trim(name), r'\s*",$', "")
+    """Drop all white space at both ends, then a stray trailing '",' and white space before it."""
+    return F.regexp_replace(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""), r'(?U)\s*",$', "")
 
 
 def normalize_flight_number(flight_no: Column, strip_zeros: bool = False) -> Column:
@@ -29,7 +29,7 @@ def normalize_flight_number(flight_no: Column, strip_zeros: bool = False) -> Col
 
     The first two characters (the airline prefix, which may hold a digit) are
     kept; the rest is left-padded with spaces to four characters and never
-    truncated, so "OS76" becomes "OS  76" and "SL76704" stays as it is.
+    truncated, so "OS76" becomes "OS  76" and "AB12345" stays as it is.
     With ``strip_zeros`` leading zeros of the number are dropped first, so
     "QV0417" and "QV417" meet. Null stays null.
     """
@@ -44,7 +44,7 @@ def normalize_flight_number(flight_no: Column, strip_zeros: bool = False) -> Col
 
 
 def person_from_file_name(file_name: Column) -> Column:
-    """The traveller named in a log file name, title-cased: "myflights_anna_2.dat" -> "Anna"."""
+    """The traveller named in a log file name, title-cased: "log_anna_2.dat" -> "Anna"."""
     base = F.regexp_extract(file_name, r"([^/]+)$", 1)
     return F.initcap(F.split_part(base, F.lit("_"), F.lit(2)))
 

@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from aerolog.functions import geodesy
 from aerolog.operators.airports import airport_details
-from aerolog.operators.joins import broadcast_if_fits, broadcast_if_small
+from aerolog.operators.joins import (DEFAULT_BROADCAST_ROWS, broadcast_if_small,
+                                     left_join_stored)
+from aerolog.operators.paths import airport_pairs
+from aerolog.session import fresh_table_path
 
 # The fields that identify one physical flight across travellers' logs.
 MERGE_KEYS = ["leg", "flight_date", "flight_no", "dep", "arr", "carrier", "registration",
               "aircraft_type", "sched_min"]
 
-FLIGHT_COLUMNS = ["flight_no", "dep", "arr", "carrier", "registration", "aircraft_type",
-                  "sched_min"]
-
 
 def dedupe_entries(logs: DataFrame) -> DataFrame:
     """One row per flight in a traveller's log.
@@ -77,58 +77,65 @@ def pair_geometry(pairs: DataFrame) -> DataFrame:
                     F.col("approx").alias("geo_approx")))
 
 
-def flight_geometry(flights: DataFrame, size_bound: DataFrame | None = None) -> DataFrame:
+def flight_geometry(flights: DataFrame, airports: DataFrame, pairs_from: DataFrame | None = None,
+                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``distance_km`` and ``bearing_deg`` on the WGS84 ellipsoid.
 
     The geodesic is computed once per distinct airport pair, whose number is
-    bounded by the square of the airport dimension however many flights
-    there are, and joined back (broadcast when the pair table is small
-    enough). ``geo_approx`` marks nearly antipodal pairs where a spherical
-    value stands in. Unknown airports give nulls.
-
-    The pair table is derived from the flights themselves, so counting it
-    first would compute the flights twice. ``size_bound`` is a stored table
-    with at least as many rows as there are pairs (the flight log the
-    flights come from): when it is small enough the pair table is broadcast.
-    Otherwise its size is measured when its shuffle completes, and adaptive
-    execution turns the join into a broadcast below the adaptive threshold
-    and keeps the sort-merge join above it.
+    bounded by the square of the airport dimension however many flights there
+    are. The pairs are written to a table first, so they are computed once and
+    their count is known before they are joined back. ``pairs_from`` may name
+    rows with the same pairs that are cheaper to compute, such as the log lines.
+    ``geo_approx`` marks nearly antipodal pairs where a spherical value stands
+    in. Unknown airports give nulls.
     """
-    pairs = (flights.filter(F.col("dep_det").isNotNull() & F.col("arr_det").isNotNull())
-             .select("dep", "arr", F.col("dep_det.lat").alias("dep_lat"),
-                     F.col("dep_det.lon").alias("dep_lon"), F.col("arr_det.lat").alias("arr_lat"),
-                     F.col("arr_det.lon").alias("arr_lon"))
-             .distinct())
-    geo = pair_geometry(pairs)
-    if size_bound is not None:
-        geo = broadcast_if_fits(geo, size_bound)
-    return flights.join(geo, ["dep", "arr"], "left")
+    spark = flights.sparkSession
+    geo = pair_geometry(airport_pairs(flights if pairs_from is None else pairs_from, airports))
+    path = fresh_table_path(spark, "pair-geometry")
+    geo.write.mode("errorifexists").parquet(path)
+    return left_join_stored(flights, spark.read.schema(geo.schema).parquet(path), ["dep", "arr"],
+                            max_rows)
 
 
 def with_flight_facts(flights: DataFrame, airports: DataFrame,
-                      size_bound: DataFrame | None = None) -> DataFrame:
+                      pairs_from: DataFrame | None = None) -> DataFrame:
     """Enrichment, relation and geometry in one step (see :func:`flight_geometry`)."""
-    return flight_geometry(classify_relation(enrich_airports(flights, airports)), size_bound)
+    return flight_geometry(classify_relation(enrich_airports(flights, airports)), airports,
+                           pairs_from)
 
 
 def merge_shared_flights(entries: DataFrame) -> DataFrame:
     """One row per physical flight, with the travellers who logged it.
 
-    Rows equal in all nine flight fields (a missing value equals a missing
-    value) are one flight. ``travellers`` lists (file_name, person, trip,
-    line_no) sorted by log file name. A merged group is one aircraft's load,
-    so the collected list stays small however large the logs grow.
+    Entries of one date that agree in all other flight fields (a missing value
+    equals a missing value) are one flight. So are entries that differ only in
+    that some lack the registration, unless the others know different ones.
+    Entries without a date are never merged with another log line.
+    ``travellers`` lists (file_name, person, trip, line_no) sorted by log file
+    name. A merged group is one aircraft's load, so the collected list stays
+    small however large the logs grow.
     """
-    return (entries.groupBy(*MERGE_KEYS)
-            .agg(F.array_sort(F.collect_list(
-                F.struct("file_name", "person", "trip", "line_no"))).alias("travellers")))
+    keys = [k for k in MERGE_KEYS if k != "registration"]
+    undated = F.when(F.col("flight_date").isNull(), F.struct("file_name", "line_no", "trip"))
+    traveller = F.struct("file_name", "person", "trip", "line_no", "registration")
+    groups = entries.groupBy(*keys, undated.alias("_line")).agg(
+        F.array_sort(F.collect_list(traveller)).alias("_all"),
+        F.collect_set("registration").alias("_known"))
+    one = F.size("_known") <= 1
+    split = groups.select("*", F.explode(
+        F.when(one, F.array(F.try_element_at("_known", F.lit(1))))
+        .otherwise(F.concat("_known", F.array(F.lit(None).cast("string"))))).alias("registration"))
+    own = F.filter("_all", lambda t: one | t["registration"].eqNullSafe(F.col("registration")))
+    return (split.withColumn("travellers", F.transform(own, lambda t: F.struct(
+                *(t[c].alias(c) for c in ("file_name", "person", "trip", "line_no")))))
+            .where(F.size("travellers") > 0).select(*MERGE_KEYS, "travellers"))
 
 
 def joint_trip_key(merged: DataFrame) -> DataFrame:
     """Add ``trip_key``: each traveller's initial and three-digit trip number.
 
-    Travellers appear in reverse log-file order, e.g. "T058H008" for a flight
-    that the H... log lists as trip 8 and the T... log as trip 58. The key is
+    Travellers appear in reverse log-file order, e.g. "B012A003" for a flight
+    that the A... log lists as trip 3 and the B... log as trip 12. The key is
     null when a traveller's trip number is missing, since it cannot name a
     track folder then.
     """

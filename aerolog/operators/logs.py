@@ -14,11 +14,6 @@ LOG_DATA_COLUMNS = ["trip", "leg", "flight_date", "flight_no", "dep", "arr", "ca
                     "dur_h", "dur_min", "registration", "aircraft_type"]
 
 
-def union_logs(*logs: DataFrame) -> DataFrame:
-    """Stack several travellers' logs by column name."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), logs)
-
-
 def current_logs(flight_log: DataFrame, pattern: str = text.CURRENT_LOG_PATTERN) -> DataFrame:
     """Rows of log files whose name matches the current set ("..._2.dat")."""
     return flight_log.filter(F.col("file_name").rlike(pattern))

@@ -84,26 +84,6 @@ def split_antimeridian(paths: DataFrame, keys: tuple[str, ...] = ("dep", "arr"))
             .drop("_jump"))
 
 
-def orient_paths(paths: DataFrame) -> DataFrame:
-    """Re-express pair paths from the smaller to the larger code ("a" to "z").
-
-    A path stored from z to a has its vertex order reversed and its label
-    changed to "a-z"; segments are recounted along the new order.
-    """
-    n = F.max("point_no").over(Window.partitionBy("dep", "arr"))
-    flip = F.col("dep") > F.col("arr")
-    out = (paths.withColumn("_last", n)
-           .withColumns({
-               "a": F.when(flip, F.col("arr")).otherwise(F.col("dep")),
-               "z": F.when(flip, F.col("dep")).otherwise(F.col("arr")),
-               "point_no": F.when(flip, F.col("_last") - F.col("point_no"))
-                            .otherwise(F.col("point_no")),
-           })
-           .withColumn("rel", F.concat_ws("-", "a", "z"))
-           .drop("_last", "segment", "dep", "arr"))
-    return split_antimeridian(out, ("a", "z"))
-
-
 def route_paths(routes: DataFrame, airports: DataFrame,
                 density: int = DEFAULT_DENSITY) -> DataFrame:
     """Vertices of every traveller's routes, each running from ``a`` to ``z``.

@@ -7,12 +7,14 @@ track into one array, so a file of any length stays spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolog.functions import text
+from aerolog.functions import geodesy, text
 from aerolog.operators.joins import broadcast_if_small
 
+DECIMAL_NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+
 FIX_COLUMNS = ["path", "epoch_s", "utc", "callsign", "lat", "lon", "altitude", "speed",
                "direction"]
 
@@ -42,16 +44,16 @@ def split_position(fixes: DataFrame) -> DataFrame:
     """Parse ``position`` ("lat,lon", latitude first) into double ``lat`` and ``lon``.
 
     A position parses only when it holds exactly one comma and both parts
-    read as finite numbers; otherwise ``lat`` and ``lon`` are null and
+    read as finite decimal numbers; otherwise ``lat`` and ``lon`` are null and
     ``position_ok`` is false. The parse runs once per row: its result passes
     through a generator, so filters on it are not rewritten into repeated
     copies of the parsing expression.
     """
     parts = F.split(F.col("position"), ",")
-    one_comma = F.size(parts) == 2
+    readable = (F.size(parts) == 2) & F.forall(parts, lambda x: x.rlike(DECIMAL_NUMBER))
     parsed = F.struct(
-        F.when(one_comma, F.trim(parts.getItem(0)).try_cast("double")).alias("lat"),
-        F.when(one_comma, F.trim(parts.getItem(1)).try_cast("double")).alias("lon"))
+        F.when(readable, F.trim(parts.getItem(0)).try_cast("double")).alias("lat"),
+        F.when(readable, F.trim(parts.getItem(1)).try_cast("double")).alias("lon"))
     out = fixes.select("*", F.inline(F.array(parsed)))
     ok = (F.col("lat").isNotNull() & F.col("lon").isNotNull()
           & ~F.isnan("lat") & ~F.isnan("lon")
@@ -105,20 +107,51 @@ def track_summary(fixes: DataFrame, track_files: DataFrame) -> DataFrame:
             .withColumn("n_fixes", F.coalesce("n_fixes", F.lit(0)).cast("long")))
 
 
-def attach_tracks(flights: DataFrame, track_files: DataFrame,
-                  key_cols: tuple[str, str] = ("trip_key", "flight_no")) -> DataFrame:
-    """Left-join track files onto merged flights by joint trip key and flight number.
+def flown_distance(fixes: DataFrame) -> DataFrame:
+    """How far each track went, against the direct way from its first to its last fix.
 
-    Flights without a track keep one row with a null ``track_path``; tracks
-    without a flight drop out. A key that two flights share (a through
-    service logged as two flights) attaches its track to both.
+    ``fixes`` are distinct and readable (path, epoch_s, lat, lon, altitude).
+    Neighbours in time are joined by WGS84 geodesics, also across gaps. One
+    fix gives 0 km twice and no ``detour``. A window holds one track file.
+    """
+    order = Window.partitionBy("path").orderBy("epoch_s", "lat", "lon")
+
+    def way(lat: str, lon: str, to_lat: str, to_lon: str) -> F.Column:
+        return geodesy.inverse_geodesic(F.col(lat), F.col(lon), F.col(to_lat), F.col(to_lon))
+
+    steps = fixes.select("path", "epoch_s", "lat", "lon", "altitude",
+                         F.lag("lat").over(order).alias("_lat"),
+                         F.lag("lon").over(order).alias("_lon"))
+    fix = F.struct("epoch_s", "lat", "lon")
+    tracks = (steps.withColumn("_m", way("_lat", "_lon", "lat", "lon")["distance_m"])
+              .groupBy("path").agg(F.coalesce(F.sum("_m") / 1000, F.lit(0.0)).alias("flown_km"),
+                                   F.max("altitude").alias("max_altitude"),
+                                   F.min(fix).alias("_first"), F.max(fix).alias("_last")))
+    direct = way("_first.lat", "_first.lon", "_last.lat", "_last.lon")["distance_m"] / 1000
+    return tracks.withColumn("direct_km", direct).select(
+        "path", "flown_km", "direct_km",
+        F.when(F.col("direct_km") > 0, F.col("flown_km") / F.col("direct_km")).alias("detour"),
+        "max_altitude")
+
+
+def attach_tracks(flights: DataFrame, track_files: DataFrame) -> DataFrame:
+    """Left-join track files onto merged flights that their uploader was on.
+
+    A track belongs to a flight with its joint trip key and flight number, if
+    the traveller whose folder holds it is on board: other travellers may share
+    the initial, trip number and flight. Flights without a track keep one row
+    with a null ``track_path``; tracks without a flight drop out. A through
+    service logged as two flights attaches its track to both.
     """
     tracks = (track_keys(track_files).filter("is_csv")
-              .filter(F.col("trip_key").isNotNull() & F.col("flight_no").isNotNull())
-              .select(F.col("trip_key").alias("_tk"), F.col("flight_no").alias("_fn"),
-                      F.col("path").alias("track_path")))
-    cond = ((flights[key_cols[0]] == tracks["_tk"]) & (flights[key_cols[1]] == tracks["_fn"]))
-    return flights.join(tracks, cond, "left").drop("_tk", "_fn")
+              .select("trip_key", "flight_no", F.col("path").alias("track_path"),
+                      F.lower(F.split_part("path", F.lit("/"), F.lit(1))).alias("_who"))
+              .filter("trip_key IS NOT NULL AND flight_no IS NOT NULL"))
+    aboard = F.array_distinct(F.transform("travellers", lambda t: F.lower(t["person"])))
+    found = (flights.withColumn("_who", F.explode_outer(aboard))
+             .join(tracks, ["trip_key", "flight_no", "_who"], "left")
+             .groupBy(*flights.columns).agg(F.collect_set("track_path").alias("_tracks")))
+    return found.withColumn("track_path", F.explode_outer("_tracks")).drop("_tracks")
 
 
 # The fix ingest writes one table partitioned by destination: moving fixes

@@ -80,11 +80,17 @@ def top_trips(trips: DataFrame, n: int = 5) -> DataFrame:
 
 
 def trip_labels(trips: DataFrame) -> DataFrame:
-    """Add ``label`` ("Trip 7 (12,345 km)" newline route) and ``title`` ("Trip #7: 12,345km")."""
+    """Add ``label`` ("Trip 7 (12,345 km)" newline route) and ``title`` ("Trip #7: 12,345km").
+
+    An unknown distance is left out.
+    """
     km = F.format_number(F.bround("distance_km", 0), 0)
     return trips.withColumns({
-        "label": F.format_string("Trip %d (%s km)\n%s", F.col("trip"), km, F.col("route")),
-        "title": F.format_string("Trip #%d: %skm", F.col("trip"), km),
+        "label": F.concat(F.format_string("Trip %d", "trip"),
+                          F.coalesce(F.concat(F.lit(" ("), km, F.lit(" km)")), F.lit("")),
+                          F.lit("\n"), F.col("route")),
+        "title": F.concat(F.format_string("Trip #%d", "trip"),
+                          F.coalesce(F.concat(F.lit(": "), km, F.lit("km")), F.lit(""))),
     })
 
 

@@ -38,10 +38,8 @@ def flight_facts(spark: SparkSession, tables_dir: str, strip_zeros: bool = False
     shuffles and a join per traveller day.
     """
     entries = log_entries(spark, tables_dir, strip_zeros)
-    # Each log line gives at most one airport pair, so the stored log bounds
-    # the pair table.
     return flights.with_flight_facts(entries, airport_dimension(spark, tables_dir),
-                                     tables.flight_log_table(spark, tables_dir))
+                                     logs.clean_logs(tables.flight_log_table(spark, tables_dir)))
 
 
 def person_flights(spark: SparkSession, tables_dir: str, strip_zeros: bool = False) -> DataFrame:
@@ -72,7 +70,7 @@ def merged_flights(spark: SparkSession, tables_dir: str, strip_zeros: bool = Fal
     """One row per physical flight with its travellers, joint trip key and geometry."""
     return flights.with_flight_facts(shared_flights(spark, tables_dir, strip_zeros),
                                      airport_dimension(spark, tables_dir),
-                                     tables.flight_log_table(spark, tables_dir))
+                                     logs.clean_logs(tables.flight_log_table(spark, tables_dir)))
 
 
 def merged_flights_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +92,7 @@ def default_home(spark: SparkSession, tables_dir: str) -> str:
 def range_ring(spark: SparkSession, tables_dir: str, home: str | None = None,
                radius_km: float = 2500.0, step_deg: int = 5) -> DataFrame:
     """Points ``radius_km`` from the home airport at every ``step_deg`` of initial bearing."""
-    code = home or default_home(spark, tables_dir)
+    code = default_home(spark, tables_dir) if home is None else home
     centre = ap.home_airport(airport_dimension(spark, tables_dir), code)
     ring = rings.range_rings(centre, radius_km, step_deg, "home_lat", "home_lon")
     return ring.select(F.col("bearing_deg").cast("int").alias("bearing_deg"),
@@ -105,7 +103,7 @@ def airport_ranking(spark: SparkSession, tables_dir: str, home: str | None = Non
                     pf: DataFrame | None = None) -> DataFrame:
     """Each traveller's visited airports with traffic counts, score, distance from home and rank."""
     dim = airport_dimension(spark, tables_dir)
-    code = home or default_home(spark, tables_dir)
+    code = default_home(spark, tables_dir) if home is None else home
     pf = pf if pf is not None else person_flights(spark, tables_dir)
     traffic = ap.airport_traffic(pf)
     # Distance to home is computed once per airport of the dimension, not per
@@ -266,6 +264,11 @@ def track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "last_utc", "max_altitude", "max_speed")
 
 
+def track_flown_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each track file's moving fixes went, against the direct distance."""
+    return tr.flown_distance(moving_fix_table(spark, tables_dir))
+
+
 def trip_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded fixes of every traveller's trips, keyed for ordering by flight and time.
 
@@ -343,6 +346,15 @@ clean AS (
            registration, aircraft_type, sched_min, min(line_no) AS line_no
     FROM clean
     GROUP BY ALL
+), registered AS (
+    SELECT * EXCLUDE (registration),
+           CASE WHEN min(registration) OVER same = max(registration) OVER same
+                THEN max(registration) OVER same ELSE registration END AS registration
+    FROM (SELECT *, CASE WHEN flight_date IS NULL
+                         THEN concat(file_name, ':', line_no, ':', trip) END AS undated_line
+          FROM entries)
+    WINDOW same AS (PARTITION BY leg, flight_date, flight_no, dep, arr, carrier, aircraft_type,
+                                 sched_min, undated_line)
 ), merged AS (
     SELECT leg, flight_date, flight_no, dep, arr, carrier, registration, aircraft_type,
            sched_min,
@@ -354,9 +366,9 @@ clean AS (
            END AS trip_key,
            CAST(count(*) AS INTEGER) AS n_travellers,
            string_agg(person, ',' ORDER BY file_name, person, trip, line_no) AS people
-    FROM entries
+    FROM registered
     GROUP BY leg, flight_date, flight_no, dep, arr, carrier, registration, aircraft_type,
-             sched_min
+             sched_min, undated_line
 )
 """
 
@@ -377,4 +389,5 @@ FROM merged m
 LEFT JOIN (SELECT * FROM keys
            WHERE is_csv AND trip_key IS NOT NULL AND flight_no IS NOT NULL) k
        ON m.trip_key = k.trip_key AND m.flight_no = k.flight_no
+          AND list_contains(string_split(lower(m.people), ','), lower(split_part(k.path, '/', 1)))
 """

@@ -29,7 +29,7 @@ def report_tables(spark: SparkSession, tables_dir: str, home: str | None = None,
                   top_n: int = 5) -> dict[str, DataFrame]:
     """The overview and top-trip report tables, sharing one materialised flight table."""
     dim = ft.airport_dimension(spark, tables_dir)
-    code = home or ft.default_home(spark, tables_dir)
+    code = ft.default_home(spark, tables_dir) if home is None else home
     pf = materialize(spark, ft.person_flights(spark, tables_dir), "person-flights")
     route_table = routes.route_summary(pf)
     trip_table = trips.trip_summary(trips.leg_summary(pf))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolog import session
 from aerolog.sources import tables
-from aerolog.streaming.track_stream import StreamPaths, read_fix_table, start_track_fix_stream
+from aerolog.streaming.track_stream import (FILES_PER_BATCH, StreamPaths, read_fix_table,
+                                            retry_unlisted, start_track_fix_stream)
 
 
 def stream_paths(spark: SparkSession, out_dir: str | None = None) -> StreamPaths:
@@ -38,7 +39,7 @@ def fix_source(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]:
 
 def track_fixes_stream_ingest(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the raw fix table into the fix table and return the fix table.
 
     The raw fixes are read as a file stream (see :func:`fix_source`); every
@@ -47,7 +48,10 @@ def track_fixes_stream_ingest(spark: SparkSession, tables_dir: str,
     checkpoint and adds only new input.
     """
     paths = stream_paths(spark, out_dir)
-    catalog = tables.track_files_table(spark, tables_dir)
+
+    def catalog() -> DataFrame:
+        return tables.track_files_table(spark, tables_dir)
+
     source, glob = fix_source(spark, tables_dir)
     query = start_track_fix_stream(spark, source, catalog, paths,
                                    max_files_per_trigger=max_files_per_trigger,
@@ -55,4 +59,5 @@ def track_fixes_stream_ingest(spark: SparkSession, tables_dir: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    retry_unlisted(spark, catalog(), paths)
     return read_fix_table(spark, paths.fixes)

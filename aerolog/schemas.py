@@ -50,12 +50,7 @@ TRACK_FIXES = T.StructType([
     T.StructField("direction", T.IntegerType()),
 ])
 
-# Columns of the raw text files, in file order. The airport file and the
-# log files are space-delimited with a header; track files are CSV.
-AIRPORT_FILE_COLUMNS = ["iata", "icao", "name", "continent", "country", "lat", "lon",
-                        "elevation_ft"]
-LOG_FILE_COLUMNS = ["trip", "leg", "flight_date", "flight_no", "dep", "arr", "carrier",
-                    "dur_h", "dur_min", "registration", "aircraft_type"]
+# Columns of the raw track files, in file order.
 TRACK_FILE_CSV = T.StructType([
     T.StructField("epoch_s", T.LongType()),
     T.StructField("utc", T.TimestampType()),

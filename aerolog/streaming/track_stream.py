@@ -25,6 +25,7 @@ Exactly-once without unbounded state:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -38,6 +39,9 @@ from aerolog.operators import tracks as tr
 
 PARTITION_COLUMN = "fix_month"
 
+# Files of one micro-batch at most, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 64
+
 QUARANTINE_COLUMNS = tr.QUARANTINE_COLUMNS
 
 # Stored columns of the stream's table, then its two partition columns.
@@ -55,6 +59,11 @@ class StreamPaths:
     table: str
     checkpoint: str
 
+    @property
+    def unlisted(self) -> str:
+        """Raw fixes that came before their file was listed."""
+        return f"{self.table}_unlisted"
+
     @property
     def fixes(self) -> str:
         """The fix table: the ``fixes`` destination of the stream's table."""
@@ -79,7 +88,9 @@ def _read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append the routed rows whose (destination, path, epoch_s) is not stored yet."""
-    rows = rows.withColumn(PARTITION_COLUMN, F.date_format("utc", "yyyy-MM"))
+    # From the seconds alone, so that the session's time zone has no part in it.
+    day = F.date_from_unix_date(F.floor(F.col("epoch_s") / 86400).cast("int"))
+    rows = rows.withColumn(PARTITION_COLUMN, F.date_format(day, "yyyy-MM"))
     months = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
     if not months:
         return
@@ -98,20 +109,37 @@ def process_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
                   paths: StreamPaths, min_speed: int = 30) -> None:
     """Ingest one micro-batch of raw fixes into the fix table and the quarantine.
 
-    ``catalog`` is the track-file listing; only its CSV files count. The
-    batch is parsed, routed and deduplicated once and kept for the append.
-    Safe to run again with the same input: rows already stored are skipped.
+    ``catalog`` is the track-file listing; only its CSV files count. Fixes of
+    CSV files that are not listed yet are kept aside and tried again with every
+    batch. Safe to run again with the same input: rows already stored are skipped.
     """
-    routed = tr.routed_fixes(batch, tr.csv_catalog(catalog), min_speed).persist()
+    listed = tr.csv_catalog(catalog)
+    _ingest(spark, batch, listed, paths, min_speed)
+    retry_unlisted(spark, catalog, paths, min_speed)
+    (batch.filter(F.col("path").endswith(".csv")).join(listed, "path", "left_anti")
+     .write.mode("append").parquet(paths.unlisted))
+
+
+def retry_unlisted(spark: SparkSession, catalog: DataFrame, paths: StreamPaths,
+                   min_speed: int = 30) -> None:
+    """Ingest the fixes kept aside whose file is listed by now."""
+    waiting = _read_stored(spark, paths.unlisted, schemas.TRACK_FIXES)
+    if waiting is not None:
+        _ingest(spark, waiting, tr.csv_catalog(catalog), paths, min_speed)
+
+
+def _ingest(spark: SparkSession, batch: DataFrame, listed: DataFrame, paths: StreamPaths,
+            min_speed: int) -> None:
+    routed = tr.routed_fixes(batch, listed, min_speed).persist()
     try:
         _append_new(spark, routed, paths.table)
     finally:
         routed.unpersist()
 
 
-def start_track_fix_stream(spark: SparkSession, source: str, catalog: DataFrame,
+def start_track_fix_stream(spark: SparkSession, source: str, catalog: Callable[[], DataFrame],
                            paths: StreamPaths, min_speed: int = 30,
-                           max_files_per_trigger: int | None = None,
+                           max_files_per_trigger: int = FILES_PER_BATCH,
                            available_now: bool = True,
                            file_glob: str | None = None) -> StreamingQuery:
     """Start the ingest stream over raw fix files in the folder ``source``.
@@ -119,20 +147,19 @@ def start_track_fix_stream(spark: SparkSession, source: str, catalog: DataFrame,
     ``file_glob`` restricts the files read (for example to one table's file
     in a folder that holds several tables).
 
-    ``catalog`` lists the track files whose fixes count (paths ending in
-    ``.csv``); it is read again for every micro-batch. With
+    ``catalog`` reads the listing of the track files whose fixes count (paths
+    ending in ``.csv``); it is called for every micro-batch. With
     ``available_now`` the query processes everything present and stops;
     otherwise it keeps running and picks up files as they arrive.
     """
-    reader = spark.readStream.schema(schemas.TRACK_FIXES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = spark.readStream.schema(schemas.TRACK_FIXES).option(
+        "maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     raw = reader.parquet(source)
 
     def each_batch(batch: DataFrame, _batch_id: int) -> None:
-        process_batch(spark, batch, catalog, paths, min_speed)
+        process_batch(spark, batch, catalog(), paths, min_speed)
 
     writer = (raw.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", paths.checkpoint))

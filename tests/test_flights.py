@@ -11,8 +11,8 @@ from aerolog.operators import distributions, paths, trips
 from aerolog.plans import flight_tables as ft
 from tests.helpers import airports, log_rows, write_tables
 
-A = "myflights_anna_2.dat"
-B = "myflights_bert_2.dat"
+A = "log_anna_2.dat"
+B = "log_bert_2.dat"
 NONE = (None,) * 11
 
 # Invented logs. Anna: a leg over several days, an overland gap, a repeated
@@ -32,7 +32,7 @@ LOGS = [
     (A, 12, 3, "b", "2022-01-02", "ZZ2", " hom", "hom", "ZZZ", 1, 0, None, None),
     (B, 2, 8, "a", "2020-01-01", "AB100", "HOM", "FAR", "AAA", 6, 0, "X-ONE", "B788"),
     (B, 3, 8, "a", "2020-01-01", "AB101", "FAR", "SUN", "AAA", 13, 0, "X-TEN", "B788"),
-    ("myflights_anna_1.dat", 2, 1, "a", "2019-01-01", "QQ1", "HOM", "FAR", "QQQ", 1, 0, None,
+    ("log_anna_1.dat", 2, 1, "a", "2019-01-01", "QQ1", "HOM", "FAR", "QQQ", 1, 0, None,
      None),
 ]
 

@@ -44,12 +44,12 @@ def test_read_airports_keeps_na_and_cleans_names(spark, scratch):
 
 
 def test_read_flight_logs_numbers_lines(spark, scratch):
-    _write(f"{scratch}/logs/myflights_anna_2.dat", LOG_ANNA, "\r\n")
-    _write(f"{scratch}/logs/myflights_anna_1.dat", LOG_ANNA)
+    _write(f"{scratch}/logs/log_anna_2.dat", LOG_ANNA, "\r\n")
+    _write(f"{scratch}/logs/log_anna_1.dat", LOG_ANNA)
     _write(f"{scratch}/logs/notes.txt", "not a log\n")
     rows = files.read_flight_logs(spark, f"{scratch}/logs").orderBy("line_no").collect()
     assert [r["line_no"] for r in rows] == [2, 3, 4, 5]
-    assert {r["file_name"] for r in rows} == {"myflights_anna_2.dat"}
+    assert {r["file_name"] for r in rows} == {"log_anna_2.dat"}
     assert rows[0]["flight_no"] == "AB100" and rows[0]["dur_min"] == 5
     assert str(rows[0]["flight_date"]) == "2020-01-01"
     assert rows[1]["flight_no"] is None and rows[1]["dur_h"] is None
@@ -65,20 +65,20 @@ def test_long_log_split_over_tasks_keeps_line_numbers(spark, scratch):
     body = "".join(f"{i} a 2020-01-01 AB{i % 900 + 100} HOM WES AAA 1 5 NA NA\n"
                    for i in range(1, 3001))
     header = LOG_ANNA.splitlines()[0] + "\n"
-    _write(f"{scratch}/logs/myflights_long_2.dat", header + body)
-    _write(f"{scratch}/logs/myflights_anna_2.dat", LOG_ANNA)
+    _write(f"{scratch}/logs/log_long_2.dat", header + body)
+    _write(f"{scratch}/logs/log_anna_2.dat", LOG_ANNA)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
     try:
-        text = spark.read.text(f"{scratch}/logs/myflights_long_2.dat")
+        text = spark.read.text(f"{scratch}/logs/log_long_2.dat")
         assert text.rdd.getNumPartitions() > 10
         rows = files.read_flight_logs(spark, f"{scratch}/logs").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    long_rows = [r for r in rows if r["file_name"] == "myflights_long_2.dat"]
+    long_rows = [r for r in rows if r["file_name"] == "log_long_2.dat"]
     assert len(long_rows) == 3000
     assert all(r["line_no"] == r["trip"] + 1 for r in long_rows)
-    anna = sorted(r["line_no"] for r in rows if r["file_name"] == "myflights_anna_2.dat")
+    anna = sorted(r["line_no"] for r in rows if r["file_name"] == "log_anna_2.dat")
     assert anna == [2, 3, 4, 5]
 
 

@@ -67,9 +67,11 @@ def test_stream_resumes_and_counts_repeats_once(spark, fix_tables, scratch):
     landing = scratch + "/landing"
     os.makedirs(landing)
     fixes = spark.createDataFrame(FIXES, schemas.TRACK_FIXES)
-    catalog = spark.read.parquet(fix_tables + "/track_files.parquet")
     paths = streaming_ingest.stream_paths(spark, scratch + "/stream")
 
+    def catalog():
+        return spark.read.parquet(fix_tables + "/track_files.parquet")
+
     def arrive(rows, name):
         """Write rows as one Parquet file and move it into the landing folder."""
         rows.coalesce(1).write.parquet(f"{scratch}/{name}")
