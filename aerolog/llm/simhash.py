@@ -173,11 +173,14 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     Of rows that repeat a doc_id, one stays. Documents without a doc_id stay.
     """
-    found = groups(docs, shingle_words).where("doc_id is not null")
-    found = settle(found.groupBy("doc_id").agg(
-        F.min("component_id").alias("component_id"), F.count("*").alias("copies")), "groups")
-    rest = docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
-    again = found.where("doc_id = component_id and copies > 1").select("doc_id")
+    found = groups(docs, shingle_words).where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
+    # Only the ids to act on are written: while they are few, Spark broadcasts
+    # them by the size of their files and leaves the texts where they are.
+    found = settle(found.where("doc_id <> component_id or copies > 1").select(
+        "doc_id", F.expr("doc_id <> component_id").alias("later")), "copies-to-drop")
+    rest = docs.join(found.where("later").select("doc_id"), "doc_id", "left_anti")
+    again = found.where("not later").select("doc_id")
     if again.isEmpty():
         return rest.select(docs.columns)
     once = rest.join(again, "doc_id", "left_anti")
