@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def first_numbers(rows: DataFrame, key: str) -> DataFrame:
+    """key, task, size and the ``first`` number of each task's rows inside each key."""
+    before = Window.partitionBy(key).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.groupBy(key, "task").agg(F.count("*").alias("size")).withColumn(
+        "first", F.coalesce(F.sum("size").over(before), F.lit(0)))
+
+
 def number_within(rows: DataFrame, key: str) -> DataFrame:
     """Add ``rank``: 0, 1, 2, ... inside each value of ``key`` (never null).
 
@@ -15,9 +22,7 @@ def number_within(rows: DataFrame, key: str) -> DataFrame:
     its first number, so a key with a third of all rows is never in one task.
     """
     rows = rows.withColumn("task", F.shiftright("row", 33))
-    before = Window.partitionBy(key).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(key, "task").agg(F.count("*").alias("size")).select(
-        key, "task", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
+    starts = first_numbers(rows, key).drop("size")
     inside = F.row_number().over(Window.partitionBy(key, "task").orderBy("row")) - 1
     return (rows.withColumn("rank", inside).join(starts, [key, "task"])
             .withColumn("rank", F.col("rank") + F.col("first")).drop("task", "first", "row"))

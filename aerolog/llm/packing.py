@@ -21,14 +21,16 @@ import base64
 import os
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from aerolog.llm.numbering import Runs, number_within
-from aerolog.llm.store import map_arrow, settle_rows, table
+from aerolog.llm.numbering import Runs, first_numbers
+from aerolog.llm.store import map_arrow, settle, table
 
 WINDOW = 1024
 END = 0
@@ -76,26 +78,30 @@ def cut(docs: DataFrame, ranks: dict[bytes, int], window: int = WINDOW,
     """Pieces of every document: doc_id, start, length, ids_crc32, doc_tokens and the ids.
 
     ``ids`` holds little-endian unsigned 32-bit numbers; without ``with_ids``
-    it is null, for a layout alone.
+    it is null, for a layout alone. ``nth`` numbers the pieces of each length
+    inside the ``task`` that cut them, which :func:`pack` builds on.
     """
     def pieces(batches):
-        ids_of = TokenIds(ranks)
+        ids_of, task, seen = TokenIds(ranks), TaskContext.get().partitionId(), Counter()
         for b in batches:
             out = []
             for doc, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True):
                 ids = ids_of.of(text)
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at:at + 4 * window]
-                    out.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
-                                piece if with_ids else None))
+                    length = len(piece) // 4
+                    out.append((doc, at // 4, length, zlib.crc32(piece), len(ids) // 4, task,
+                                seen[length], piece if with_ids else None))
+                    seen[length] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, kind) for c, kind in zip(
-                    zip(*out, strict=True) if out else [[]] * 6,
-                    [pa.int64()] * 5 + [pa.binary()], strict=True)],
-                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+                    zip(*out, strict=True) if out else [[]] * 8,
+                    [pa.int64()] * 7 + [pa.binary()], strict=True)],
+                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "nth", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        pieces, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
+        pieces, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+        "task long, nth long, ids binary")
 
 
 def combinations(window: int) -> np.ndarray:
@@ -167,18 +173,25 @@ def plan(histogram: np.ndarray) -> tuple[Runs, int]:
 
 
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The pieces with their sequence_id and their offset in that sequence."""
-    pieces = settle_rows(pieces, "pieces")
+    """All pieces of one :func:`cut` with their sequence_id and their offset in that sequence.
+
+    The ids are not shuffled: pieces are numbered where they were cut, and only
+    the first number of every task and length is joined to them. Spark broadcasts
+    that table while its files are small and shuffles by task and length beyond.
+    """
+    pieces = settle(pieces, "pieces")
+    firsts = settle(first_numbers(pieces, "length"), "first-numbers")
     histogram = np.zeros(window + 1, np.int64)
-    for r in pieces.groupBy("length").count().collect():  # one row per length
-        histogram[r["length"]] = r["count"]
+    for r in firsts.groupBy("length").agg({"size": "sum"}).collect():  # one row per length
+        histogram[r["length"]] = r["sum(size)"]
     runs, _ = plan(histogram)
 
     def columns(b: pa.RecordBatch) -> list:
-        return [*b.columns[:-1], *runs.lookup(b.column("length").to_numpy(),
-                                              b.column("rank").to_numpy())]
+        number = b.column("first").to_numpy() + b.column("nth").to_numpy()
+        return [*b.columns[:6], *runs.lookup(b.column("length").to_numpy(), number)]
 
-    numbered = number_within(pieces, "length").select(*pieces.drop("row").columns, "rank")
+    numbered = pieces.join(firsts.drop("size"), ["length", "task"]).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "nth", "first")
     return map_arrow(numbered, "doc_id long, start long, length long, ids_crc32 long, "
                      "doc_tokens long, ids binary, sequence_id long, offset long", columns)
 
