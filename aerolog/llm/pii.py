@@ -5,7 +5,8 @@ addresses whose parts are at most 255, payment cards (13 to 19 digits passing
 the Luhn checksum) and phone numbers in international form (9 to 15 digits).
 They are always reported. Two further kinds depend on evidence:
 
-- ``iban``: confirmed by the mod-97 checksum of ISO 7064;
+- ``iban``: confirmed by the mod-97 checksum of ISO 7064 and the length its
+  country uses; words or numbers that follow it are not part of it;
 - ``local_phone``: a number of 9 to 15 digits without a leading plus, which
   looks like many other numbers, so it counts only if words nearby raise its
   score to ``THRESHOLD``.
@@ -51,7 +52,16 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# The longest run of groups from every place where an IBAN can start.
+IBAN = re.compile(
+    r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9]))")
+# Characters of an IBAN by country; codes of other countries may have any length.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS", 23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT", 26: "IS TR", 27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC",
+}.items() for country in countries.split()}
 LOCAL_PHONE = re.compile(r"(?<![\w+])\(?[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?!\w)")
 WORD = re.compile(r"[^\W\d_][\w-]*")
 
@@ -67,6 +77,20 @@ def mod97(code: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Valid IBANs: of the groups from a start, as many as the length and the checksum allow."""
+    free = 0
+    for m in IBAN.finditer(text):
+        groups = m[1] if m.start() >= free else ""
+        while groups:
+            code = groups.replace(" ", "")
+            if len(code) == IBAN_LENGTHS.get(code[:2], max(15, len(code))) and mod97(code):
+                free = m.start() + len(groups)
+                yield m.start(), free
+                break
+            groups = groups.rpartition(" ")[0]
+
+
 def digits_of(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -112,17 +136,16 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     base = base_spans(text)
     spans = [(*s, context_score(text, s[0], s[1])) for s in base]
     taken = sorted((s, e) for _, s, e in base)
-    for kind, pattern in (("iban", IBAN), ("local_phone", LOCAL_PHONE)):
+    for kind, places in (("iban", ibans(text)),
+                         ("local_phone", (m.span() for m in LOCAL_PHONE.finditer(text)))):
         more, i = [], 0
-        for m in pattern.finditer(text):
-            start, end = m.span()
+        for start, end in places:
             while i < len(taken) and taken[i][1] <= start:
                 i += 1
             if i < len(taken) and taken[i][0] < end:
                 continue
             score = context_score(text, kind, start)
-            valid = kind != "iban" or mod97(m[0].replace(" ", ""))
-            if valid and score >= THRESHOLD:
+            if score >= THRESHOLD:
                 more.append((kind, start, end, score))
         spans += more
         taken = sorted(taken + [(s, e) for _, s, e, _ in more])

@@ -34,6 +34,17 @@ def test_context_decides_on_plain_numbers():
     assert pii.find_spans("order 0660 1234567") == []
 
 
+# Published sample IBANs in sentences made up for the test.
+@pytest.mark.parametrize(("text", "clean"), [
+    ("DE89370400440532013000 BIC COBADEFF", "<IBAN> BIC COBADEFF"),
+    ("pay DE89 3704 0044 0532 0130 00 EUR 250 now", "pay <IBAN> EUR 250 now"),
+    ("DE89370400440532013000 GB82 WEST 1234 5698 7654 32 OK", "<IBAN> <IBAN> OK"),
+    ("REF AB12 CODE DE89370400440532013000", "REF AB12 CODE <IBAN>"),
+    ("DE88370400440532013000 BIC COBADEFF", "DE88370400440532013000 BIC COBADEFF")])
+def test_iban_ends_before_what_follows(text, clean):
+    assert pii.redact(text) == clean
+
+
 def test_redaction_keeps_rows_and_columns(docs_of):
     docs = docs_of((1, "write to a@b.example now"), (2, None), (3, ""), (3, ""), (None, "plain"))
     clean = pii.redact_documents(docs)
