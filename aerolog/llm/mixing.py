@@ -3,13 +3,17 @@
 A classifier fitted on a labelled table gives every document a probability per
 domain (:func:`posteriors`). Documents then get non-negative rates, how often
 each should appear, so that the expected tokens of every domain meet their
-targets (:func:`fit_rates`). The rates come from projected-gradient least squares
-on all documents, starting at one: a step needs only the domains' totals, which
-Spark sums, and changes each document's rate by its own probabilities, so the
-rates stay an expression over the table and are never brought to the driver.
-
-The budget is set so that one domain keeps its tokens (``whole``); a domain
-already below its weight is left as it is rather than repeated.
+targets (:func:`fit_rates`). The rates come from projected-gradient least squares,
+starting at one: a step needs only the domains' totals, which Spark sums, and
+changes each document's rate by its own probabilities, so the rates stay an
+expression over the table and are never brought to the driver.
+
+Targets are in proportion to one domain whose documents all stay once
+(``whole``). Documents of a domain with a larger share than its weight are
+thinned out, those of a domain with a smaller one repeated, unless its weight is
+an upper limit (``at_most``): junk is not repeated to reach its share. Documents of a domain
+without weight all go, however few they are; of its expected tokens only those
+remain that documents of other domains carry.
 
 Null and empty texts have no tokens and the probabilities of a text without
 known words. Repeated rows count each time. Without labels of at least two
@@ -18,6 +22,8 @@ domains every rate is one.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +32,7 @@ from pyspark.sql import functions as F
 from aerolog.llm.store import map_arrow, settle, table
 
 SYMBOLS = "#$%&*|!<>"
-WEIGHTS = {"clean": 0.98, "poor": 0.01, "toxic": 0.01}
+WEIGHTS = {"clean": 0.98, "poor": 0.01, "toxic": 0.0}
 
 
 def words_of(text: str | None) -> tuple[int, set[str]]:
@@ -135,54 +141,69 @@ def posteriors(docs: DataFrame, classifier: Classifier) -> DataFrame:
                      "doc_id long, tokens long, probabilities array<double>", columns)
 
 
-def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float], whole: str,
-              tolerance: float = 1e-3, steps: int = 40) -> tuple[Column, dict[str, float]]:
-    """The rate of a row of ``members``, and the target tokens of each domain.
+def most_likely(domains: list[str]) -> Column:
+    """The domain with the highest probability."""
+    best = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
+    return F.element_at(F.array(*map(F.lit, domains)), best)
 
-    ``members`` (tokens, probabilities) is read once per step. Residuals are
-    weighted by the inverse of the domains' overlap, so that a step of length
-    one solves the least squares unless a rate meets its bound at zero. Targets
-    are met to within ``tolerance`` of all tokens.
+
+def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float], whole: str,
+              at_most: Collection[str] = (), tolerance: float = 1e-3, steps: int = 40) -> Column:
+    """The rate of a row of ``members``.
+
+    ``members`` (tokens, probabilities) is read once per step. A domain's excess is
+    what it has beyond its weight, in proportion to the domain that is kept whole.
+    Excesses are weighted by the inverse of the domains' overlap, so that a step of
+    length one solves the least squares unless a rate meets its bound at zero. They
+    end within ``tolerance`` of all tokens, if there are documents to change.
     """
-    p = [F.col("probabilities")[i] for i in range(len(domains))]
-    tokens, pairs = F.col("tokens"), [(i, j) for i in range(len(p)) for j in range(len(p))]
-    sums = members.agg(*(F.sum(tokens * x) for x in p),
-                       *(F.sum(tokens * p[i] * p[j]) for i, j in pairs)).first()
-    mass = np.array([x or 0.0 for x in sums[:len(p)]])
-    overlap = np.array([x or 0.0 for x in sums[len(p):]]).reshape(len(p), len(p))
-    target = mass.copy()
-    if whole in domains:
-        budget = mass[domains.index(whole)] / weights[whole]
-        target = np.minimum(mass, [budget * weights.get(d, 0.0) for d in domains])
-    rate, totals = F.lit(1.0), mass
+    if whole not in domains:
+        return F.lit(1.0)
+    own, tokens = most_likely(domains), F.col("tokens")
+    p = {d: F.col("probabilities")[i] for i, d in enumerate(domains)}
+
+    def sums(rows: DataFrame, *values: Column) -> np.ndarray:
+        return np.array([x or 0.0 for x in rows.agg(*(F.sum(tokens * x) for x in values)).first()])
+
+    fitted = [d for d in domains if d != whole and weights.get(d, 0.0) > 0]
+    start = rate = F.when(own.isin(whole, *fitted), 1.0).otherwise(0.0)
+    excess = {d: p[d] - p[whole] * (weights[d] / weights[whole]) for d in fitted}
+    if limited := [d for d in fitted if d in at_most]:
+        for d, x in zip(limited, sums(members, *(start * excess[d] for d in limited)), strict=True):
+            if x <= 0:
+                del excess[d]
+    if not excess:
+        return start
+    free, parts = own.isin(*excess), list(excess.values())
+    overlap = sums(members.where(free), *(x * y for x in parts for y in parts))
+    inverse, before = np.linalg.pinv(overlap.reshape(len(parts), len(parts))), None
     for _ in range(steps):
-        if np.abs(totals - target).max() <= tolerance * max(1.0, target.sum()):
+        rated = members.select("tokens", "probabilities", rate.alias("rate"))
+        *left, total = sums(rated, *(x * F.col("rate") for x in parts), F.col("rate")).tolist()
+        if np.abs(left).max() <= tolerance * max(1.0, total) or left == before:
             break
-        change = np.linalg.pinv(overlap) @ (totals - target)
-        rate = F.greatest(F.lit(0.0), rate - sum(x * float(c) for x, c in zip(p, change, strict=True)))
-        row = members.select("tokens", "probabilities", rate.alias("rate")).agg(
-            *(F.sum(tokens * x * F.col("rate")) for x in p)).first()
-        totals = np.array([x or 0.0 for x in row])
-    return rate, dict(zip(domains, target.tolist(), strict=True))
+        before, change = left, inverse @ left
+        rate = F.when(free, F.greatest(F.lit(0.0), rate - sum(
+            x * float(c) for x, c in zip(parts, change, strict=True)))).otherwise(start)
+    return rate
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None,
-        whole: str = "clean", steady: float = 0.2) -> DataFrame:
+        whole: str = "clean", at_most: Collection[str] = ()) -> DataFrame:
     """doc_id, tokens, domain, probabilities by domain, rate and copies of every row.
 
-    ``copies`` is one where the rate is within ``steady`` of one. Otherwise it
-    rounds the rate up or down by the hash of the id, so that its mean is the rate.
+    ``copies`` is one where the rate is within 0.2 of one. Otherwise it rounds the
+    rate up or down by the hash of the id, so that its mean is the rate.
     """
     classifier = fit_classifier(docs, labelled)
     domains = classifier.domains
     members = settle(posteriors(docs, classifier), "memberships")
-    rate, _ = fit_rates(members, domains, weights or WEIGHTS, whole)
+    rate = fit_rates(members, domains, weights or WEIGHTS, whole, at_most)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    best = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
     return members.select(
-        "doc_id", "tokens", F.element_at(F.array(*map(F.lit, domains)), best).alias("domain"),
+        "doc_id", "tokens", most_likely(domains).alias("domain"),
         F.map_from_arrays(F.array(*map(F.lit, domains)), "probabilities").alias("probabilities"),
-        rate.alias("rate")).withColumn("copies", F.when(F.abs(F.col("rate") - 1) <= steady, 1)
+        rate.alias("rate")).withColumn("copies", F.when(F.abs(F.col("rate") - 1) <= 0.2, 1)
                                        .otherwise(F.floor(F.col("rate") + chance)).cast("int"))
 
 
@@ -198,6 +219,6 @@ def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
 def document_rates(spark, tables_dir: str) -> DataFrame:
     """Domain probabilities and mixing rate of every document."""
     mixed = mix(table(spark, tables_dir, "documents"),
-                label_domains(table(spark, tables_dir, "labels")))
+                label_domains(table(spark, tables_dir, "labels")), at_most=("poor",))
     return mixed.select("doc_id", "tokens", "domain", "rate", "copies", *(
         F.col("probabilities")[d].alias(f"p_{d}") for d in WEIGHTS))

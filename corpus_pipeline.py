@@ -31,9 +31,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Poor and toxic documents reduced to their target weights; clean ones stay."""
+    """Without toxic documents, and with poor ones up to their weight; clean ones stay."""
     labelled = mixing.label_domains(table(spark, tables_dir, "labels"))
-    return mixing.apply_mix(docs, mixing.mix(docs, labelled))
+    return mixing.apply_mix(docs, mixing.mix(docs, labelled, at_most=("poor",)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

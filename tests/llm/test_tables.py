@@ -136,6 +136,29 @@ def test_rates_meet_the_targets(spark, docs_of):
     assert sum(i is not None and i < 300 and i % 3 == 0 for i in kept) < 60
 
 
+def mixed_tokens(spark, docs_of, toxic, weights=None, **options):
+    """Tokens by domain as copies are written, of 300 documents of which the first are toxic."""
+    docs = docs_of(*((i, ("vile nasty ugly hateful shouting" if i < toxic else
+                          "calm words about rivers and hills") + f" n{i}") for i in range(300)))
+    labels = spark.createDataFrame([(i, "toxic" if i < toxic else "clean") for i in range(300)],
+                                   "doc_id long, domain string")
+    total = {"clean": 0, "toxic": 0}
+    for row in mixing.mix(docs, labels, weights, **options).collect():
+        total[row["domain"]] += row["tokens"] * row["copies"]
+    assert total["clean"] == 7 * (300 - toxic)
+    return total["toxic"]
+
+
+def test_a_domain_without_weight_goes_however_rare(spark, docs_of):
+    assert mixed_tokens(spark, docs_of, 6) == 0
+
+
+def test_a_domain_below_its_weight_is_repeated_unless_limited(spark, docs_of):
+    even = {"clean": 0.5, "toxic": 0.5}
+    assert mixed_tokens(spark, docs_of, 100, even) == pytest.approx(1400, rel=0.1)
+    assert mixed_tokens(spark, docs_of, 100, even, at_most=("toxic",)) == 600
+
+
 def test_without_labels_nothing_changes(spark, docs_of):
     docs = docs_of((1, "a b"), (2, None))
     none = spark.createDataFrame([], "doc_id long, domain string")
