@@ -192,8 +192,8 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None =
         whole: str = "clean", at_most: Collection[str] = ()) -> DataFrame:
     """doc_id, tokens, domain, probabilities by domain, rate and copies of every row.
 
-    ``copies`` is one where the rate is within 0.2 of one. Otherwise it rounds the
-    rate up or down by the hash of the id, so that its mean is the rate.
+    ``copies`` rounds the rate up or down by the hash of the id, so that its mean
+    is the rate.
     """
     classifier = fit_classifier(docs, labelled)
     domains = classifier.domains
@@ -203,8 +203,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None =
     return members.select(
         "doc_id", "tokens", most_likely(domains).alias("domain"),
         F.map_from_arrays(F.array(*map(F.lit, domains)), "probabilities").alias("probabilities"),
-        rate.alias("rate")).withColumn("copies", F.when(F.abs(F.col("rate") - 1) <= 0.2, 1)
-                                       .otherwise(F.floor(F.col("rate") + chance)).cast("int"))
+        rate.alias("rate")).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:

@@ -159,6 +159,11 @@ def test_a_domain_below_its_weight_is_repeated_unless_limited(spark, docs_of):
     assert mixed_tokens(spark, docs_of, 100, even, at_most=("toxic",)) == 600
 
 
+def test_a_domain_slightly_above_its_weight_is_reduced(spark, docs_of):
+    found = mixed_tokens(spark, docs_of, 100, {"clean": 0.74, "toxic": 0.26})
+    assert found == pytest.approx(1400 * 0.26 / 0.74, rel=0.1)
+
+
 def test_without_labels_nothing_changes(spark, docs_of):
     docs = docs_of((1, "a b"), (2, None))
     none = spark.createDataFrame([], "doc_id long, domain string")
