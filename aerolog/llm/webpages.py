@@ -4,7 +4,7 @@ Pages of one host share a template. :func:`induce` aligns the element trees of
 a few of them by simple tree matching (W. Yang, "Identifying Syntactic
 Differences Between Two Programs", 1991); texts that are equal in all aligned
 pages belong to the template, the others are slots for content. A page's main
-text is the content of its article, or of the whole page if it marks none,
+text is the content of its article, or of the whole page if it shows none,
 without elements that serve as menus, headers, footers, sidebars, notices,
 adverts, forms or comments (:func:`parse`).
 
@@ -57,6 +57,22 @@ ASIDE_WORDS = frozenset((
     "comments", "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored",
     "subscribe"))
+# Words that may stand beside them in one name, as in "site-footer".
+PLACE_WORDS = frozenset((
+    "", "area", "bar", "block", "bottom", "box", "container", "left", "links", "list", "main", "page",
+    "posts", "right", "section", "site", "slot", "top", "widget", "wrapper"))
+# Names that a wrapper of the whole page may have too, for a part that it contains.
+LAYOUT_WORDS = frozenset(("banner", "footer", "menu", "nav", "navbar", "navigation", "sidebar"))
+
+
+def aside_words(names: str) -> set[str]:
+    """The words for parts beside the content, from names that say nothing else."""
+    found = set()
+    for name in names.split():
+        words = set(re.split(r"[^a-z]+", name))
+        if words <= ASIDE_WORDS | PLACE_WORDS:
+            found |= words & ASIDE_WORDS
+    return found
 
 
 def _hash(text: str) -> int:
@@ -67,24 +83,48 @@ def _hash(text: str) -> int:
 class Element:
     """An open element: what it is, and where its texts belong."""
 
-    __slots__ = ("children", "label", "main", "path", "shown", "tag")
+    __slots__ = ("aside", "children", "label", "main", "path", "shown", "tag", "wrapper")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         names = " ".join(map("".join, NAMES.findall(attributes))).lower() if "=" in attributes else ""
         self.tag, self.label, self.children = tag, (tag, names), []
         self.main = tag in MAIN or parent is not None and parent.main
         self.path = _hash(f"{parent and parent.path} {tag} {names}")
-        aside = tag in ASIDE or tag == "header" and not self.main or (
-            names and tag not in MAIN and tag not in ("html", "body")
-            and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)))
-        self.shown = not aside and (parent is None or parent.shown)
-
-
-def parse(html: str | None) -> tuple[Element, list[tuple[int, Element, str]], bool]:
-    """The root element, all texts as (block, element, text), and whether an article is marked."""
+        words = aside_words(names) if names and tag not in MAIN and tag not in (
+            "html", "body") else set()
+        self.aside = bool(words) or tag in ASIDE or tag == "header" and not self.main
+        # Whether it is shown after all if it holds most of the text.
+        self.wrapper = self.aside and words <= LAYOUT_WORDS and (
+            tag == "form" or tag not in ASIDE and tag != "header")
+        self.shown = not self.aside and (parent is None or parent.shown)
+
+
+def show_wrappers(root: Element, template: frozenset[int]) -> None:
+    """Show elements named like a menu or sidebar that hold most of the page's own text.
+
+    Texts of links and of parts that are never content do not count.
+    """
+    order, sizes = [(root, -1, True)], []
+    for i, (element, _, counts) in enumerate(order):
+        counts = counts and element.tag != "a" and (not element.aside or element.wrapper)
+        sizes.append(0)
+        for child in element.children:
+            if isinstance(child, Element):
+                order.append((child, i, counts))
+            elif counts and not (template and _key(element, child) in template):
+                sizes[i] += len(child.strip())
+    for i in range(len(order) - 1, 0, -1):
+        sizes[order[i][1]] += sizes[i]
+    for (element, above, _), size in zip(order, sizes, strict=True):
+        element.shown = (above < 0 or order[above][0].shown) and (
+            not element.aside or element.wrapper and 2 * size > sizes[0])
+
+
+def parse(html: str | None) -> tuple[Element, list[tuple[int, Element, str]]]:
+    """The root element and all texts as (block, element, text)."""
     html = html or ""
     root = Element("", "", None)
-    open_, texts, block, marked, at = [root], [], 0, False, 0
+    open_, texts, block, at = [root], [], 0, 0
     while token := TOKEN.match(html, at):
         at = token.end()
         tag = token[2]
@@ -119,8 +159,7 @@ def parse(html: str | None) -> tuple[Element, list[tuple[int, Element, str]], bo
             new = Element(tag, token[3], open_[-1])
             open_[-1].children.append(new)
             open_.append(new)
-            marked |= tag in MAIN
-    return root, texts, marked
+    return root, texts
 
 
 def _plain(texts) -> str:
@@ -139,14 +178,15 @@ def _key(element: Element, text: str) -> int:
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """The page's content, a line per block; ``template`` comes from :func:`induce`."""
-    _, texts, marked = parse(html)
-    out = []
-    for _, own in groupby(texts, lambda x: x[0]):
-        own = [t for _, e, t in own if e.shown and (e.main or not marked)
-               and not (template and _key(e, t) in template)]
-        if text := _plain(own):
-            out.append(text)
-    return "\n".join(out)
+    root, texts = parse(html)
+    show_wrappers(root, template)
+    own = [(block, e, t) for block, e, t in texts
+           if e.shown and not (template and _key(e, t) in template)]
+    marked = [x for x in own if x[1].main]
+    if not any(e.main for _, e, _ in texts):
+        marked = own
+    blocks = (_plain(t for _, _, t in same) for _, same in groupby(marked, lambda x: x[0]))
+    return "\n".join(filter(None, blocks))
 
 
 def align(a: Element, b: Element, depth: int = 0) -> tuple[int, list[int]]:
@@ -179,7 +219,7 @@ def align(a: Element, b: Element, depth: int = 0) -> tuple[int, list[int]]:
 
 def induce(pages: list[str]) -> list[int]:
     """Keys of the texts that all comparable pages share at aligned places."""
-    first, texts, _ = parse(pages[0] if pages else "")
+    first, texts = parse(pages[0] if pages else "")
     length = {_key(e, t): len(t) for _, e, t in texts}
     shared, compared = None, 1
     for html in pages[1:]:

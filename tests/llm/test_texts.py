@@ -129,6 +129,15 @@ def test_main_text_of_a_page():
         "", "", "<", "", "plain <"]
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='content no-sidebar'", "div class='has-sidebar'", "div class='page sidebar'", "form"])
+@pytest.mark.parametrize("story", ["<article>A long story</article>", "<p>A long story</p>"])
+def test_a_wrapper_of_the_page_is_not_hidden(wrapper, story):
+    page = (f"<{wrapper}><div class='site-footer'>End</div><div class='sidebar'>More</div>{story}"
+            f"</{wrapper.split()[0]}>")
+    assert webpages.main_text(page) == "A long story"
+
+
 def test_template_texts_are_left_out(spark):
     shape = ("<body><div><h2>Site name</h2><div><p>{0} is the first long text</p>"
              "<p>and {0} the second</p></div><p>All rights reserved</p></div></body>")
