@@ -182,8 +182,9 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     show_wrappers(root, template)
     own = [(block, e, t) for block, e, t in texts
            if e.shown and not (template and _key(e, t) in template)]
+    # An article without text, or in a part that is left out, does not mark the content.
     marked = [x for x in own if x[1].main]
-    if not any(e.main for _, e, _ in texts):
+    if not _plain(t for _, _, t in marked):
         marked = own
     blocks = (_plain(t for _, _, t in same) for _, same in groupby(marked, lambda x: x[0]))
     return "\n".join(filter(None, blocks))

@@ -138,6 +138,13 @@ def test_a_wrapper_of_the_page_is_not_hidden(wrapper, story):
     assert webpages.main_text(page) == "A long story"
 
 
+@pytest.mark.parametrize("beside", [
+    "<aside><article>Related</article></aside>", "<article> </article>",
+    "<div class='comments'><article>A comment longer than the story</article></div>"])
+def test_only_a_shown_article_marks_the_content(beside):
+    assert webpages.main_text(f"<div><p>The story</p></div>{beside}") == "The story"
+
+
 def test_template_texts_are_left_out(spark):
     shape = ("<body><div><h2>Site name</h2><div><p>{0} is the first long text</p>"
              "<p>and {0} the second</p></div><p>All rights reserved</p></div></body>")
