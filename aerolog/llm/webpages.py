@@ -1,16 +1,16 @@
 """Main text of web pages: what varies between pages of a host, inside the article.
 
-Pages of one host share a template. :func:`induce` aligns the element trees of
-a few of them by simple tree matching (W. Yang, "Identifying Syntactic
-Differences Between Two Programs", 1991); texts that are equal in all aligned
-pages belong to the template, the others are slots for content. A page's main
+Pages of one host share a template per layout. :func:`induce` aligns the element
+trees of a few of them by simple tree matching (W. Yang, "Identifying Syntactic
+Differences Between Two Programs", 1991); texts that are equal in most pages of a
+layout belong to the template, the others are slots for content. A page's main
 text is the content of its article, or of the whole page if it shows none,
 without elements that serve as menus, headers, footers, sidebars, notices,
-adverts, forms or comments (:func:`parse`).
+adverts, forms or comments (:func:`main_text`).
 
-Pages that share half of their text or more are copies and show no template;
-they are passed over. A host with fewer than ``LEAST_PAGES`` comparable pages has
-no template, and only the elements' roles count.
+Pages with the same content outside the constant texts are copies and count once.
+A layout with fewer than ``LEAST_PAGES`` different pages among those looked at has no
+template, and only the elements' roles count.
 
 Null and empty pages have an empty text. Pages may be cut off anywhere and leave
 elements open. Pages without an address count as one host. Repeated rows give
@@ -20,8 +20,9 @@ equal rows.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
-from itertools import groupby
+from itertools import chain, groupby
 
 import pandas as pd
 import pyarrow as pa
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 from aerolog.llm.store import map_arrow, settle, table
 
 LEAST_PAGES, MOST_PAGES = 5, 16
+# Shorter texts, such as dates, do not tell a page from its copies.
+LEAST_CONTENT = 20
 DEEPEST = 60
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?"
                    r"|<[!?/][^>]*>?|[^<]+|<", re.DOTALL)
@@ -218,17 +221,61 @@ def align(a: Element, b: Element, depth: int = 0) -> tuple[int, list[int]]:
     return size + 1, keys
 
 
+class Sample:
+    """A parsed page: its element places, its texts, and the longer ones that may be content."""
+
+    def __init__(self, html: str) -> None:
+        self.root, texts = parse(html)
+        texts = [(e, t) for _, e, t in texts if t.strip()]
+        self.places = {e.path for e, _ in texts}
+        self.keys = {_key(e, t) for e, t in texts}
+        show_wrappers(self.root, frozenset())
+        shown = [(e, t) for e, t in texts if e.shown and len(t.strip()) >= LEAST_CONTENT]
+        self.marked = any(e.main for e, _ in shown)
+        self.content = {_key(e, t): len(t) for e, t in shown if e.main or not self.marked}
+
+    def own(self, constant: set[int]) -> dict[int, int]:
+        """Content outside the constant texts; none if an article is mostly constant, as in copies."""
+        own = {k: n for k, n in self.content.items() if k not in constant}
+        mostly = 2 * sum(own.values()) >= sum(self.content.values())
+        return own if mostly or not self.marked else {}
+
+
+def _common(pages: list[Sample], share: float) -> set[int]:
+    """Texts that more than a share of the pages have at the same place."""
+    counts = Counter(chain.from_iterable(p.keys for p in pages))
+    return {k for k, n in counts.items() if n > share * len(pages)}
+
+
+def layout_template(pages: list[Sample]) -> set[int]:
+    """Keys of the texts that most pages of one layout share, copies counted once."""
+    constant, different = _common(pages, 0.75), []
+    for page in pages:
+        own = page.own(constant)
+        if own and not any(4 * sum(own[k] for k in own.keys() & other.keys()) > 3 * sum(own.values())
+                           for _, other in different):
+            different.append((page, own))
+    pages = [p for p, _ in different]
+    if len(pages) < LEAST_PAGES:
+        return set()
+    # What most pages have, two neighbours of a ring have.
+    aligned = chain.from_iterable(align(a.root, b.root)[1]
+                                  for a, b in zip(pages, pages[1:] + pages[:1], strict=True))
+    return _common(pages, 0.5).intersection(aligned)
+
+
 def induce(pages: list[str]) -> list[int]:
-    """Keys of the texts that all comparable pages share at aligned places."""
-    first, texts = parse(pages[0] if pages else "")
-    length = {_key(e, t): len(t) for _, e, t in texts}
-    shared, compared = None, 1
-    for html in pages[1:]:
-        equal = set(align(first, parse(html)[0])[1])
-        if 2 * sum(length.get(k, 0) for k in equal) < sum(length.values()):
-            shared = equal if shared is None else shared & equal
-            compared += 1
-    return sorted(shared) if shared and compared >= LEAST_PAGES else []
+    """Keys of the template texts of every layout among the pages of a host."""
+    layouts: list[list[Sample]] = []
+    for page in map(Sample, pages):
+        for layout in layouts:
+            places = layout[0].places
+            if 2 * len(places & page.places) >= len(places | page.places):
+                layout.append(page)
+                break
+        else:
+            layouts.append([page])
+    return sorted(set().union(*map(layout_template, layouts)))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:

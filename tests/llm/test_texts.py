@@ -157,6 +157,18 @@ def test_template_texts_are_left_out(spark):
     assert "Site name" in found[101]
 
 
+def test_templates_stand_odd_pages_short_articles_and_copies():
+    notice = "This site is run by its readers and all rights are reserved. " * 3
+    shape = "<body><div><h2>{0}</h2><p>{1}</p></div></body>"
+    pages = [shape.format(notice, f"Short article number {i} on its own") for i in range(8)]
+    odd = ["", "<table><tr><td>Another layout</td></tr></table>", shape.format("", "No notice on this page")]
+    template = frozenset(webpages.induce(odd + pages))
+    assert webpages.main_text(pages[3], template) == "Short article number 3 on its own"
+    copies = [f"<body><p>{notice}</p><div class='ad'>Buy number {i} of these things</div>"
+              for i in range(16)]
+    assert webpages.induce(copies) == []
+
+
 def test_archive_derivatives_point_to_their_source(spark):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Note: a\r\n b\r\n\r\n<p>Hello <b>you</b></p>"
     source = warc.build_record([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:a:1>"),
