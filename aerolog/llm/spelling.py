@@ -36,7 +36,7 @@ from aerolog.llm.store import settle
 LEAST_LENGTH, LEAST_COUNT, TIMES = 7, 2, 10
 PIECES = 4
 # Letters indexed at once, as words times the longest one's length; a larger group is indexed whole.
-INDEXED_LETTERS = 100_000
+INDEXED_LETTERS = 10_000
 # Bits of a set that all queries of one pass hold.
 QUERIED_BITS = 2 ** 24
 FOUND = pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("form", pa.string()),
@@ -44,11 +44,12 @@ FOUND = pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("form", pa.st
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def words_of(docs: DataFrame) -> DataFrame:
-    """doc_id and word of every run of letters up to U+00FF, with A to Z in lower case."""
-    text = F.translate("text", CAPITALS, CAPITALS.lower())
-    return docs.select("doc_id", F.explode(F.split(text, "[^a-zÀ-ÿ]+")).alias(
-        "word")).where("word <> ''")
+def words_of(docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
+    """doc_id and word of every long enough run of letters up to U+00FF, with A to Z in lower case."""
+    runs = F.regexp_extract_all("text", F.lit(f"[A-Za-zÀ-ÿ]{{{least_length},}}+"), F.lit(0))
+    lower = F.when(F.col("word").rlike("[A-Z]"), F.translate("word", CAPITALS, CAPITALS.lower()))
+    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn(
+        "word", F.coalesce(lower, "word"))
 
 
 def vocabulary(words: DataFrame, least_length: int = LEAST_LENGTH,

@@ -53,5 +53,5 @@ def test_words_are_counted_over_whole_texts(docs_of):
     docs = docs_of((1, "Anderson, ANDERSON's"), (1, "éandersonÿ x" + " anderson" * 3), (2, None), (3, "12 ,"))
     rows = spelling.vocabulary(spelling.words_of(docs), 7, 2).collect()
     assert [tuple(r) for r in rows] == [("anderson", 5)]
-    assert [r["word"] for r in spelling.words_of(docs_of((1, "Éa÷B_c9D"))).collect()] == ["Éa÷b", "c", "d"]
+    assert [r["word"] for r in spelling.words_of(docs_of((1, "Éa÷B_c9D")), 1).collect()] == ["Éa÷b", "c", "d"]
     assert spelling.variants(spelling.vocabulary(spelling.words_of(docs_of()))).count() == 0
