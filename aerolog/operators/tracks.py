@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from aerolog.functions import geodesy, text
 from aerolog.operators.joins import broadcast_if_small
 
-DECIMAL_NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_NUMBER = r" *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
+POSITION = f"{DECIMAL_NUMBER},{DECIMAL_NUMBER}"
 
 FIX_COLUMNS = ["path", "epoch_s", "utc", "callsign", "lat", "lon", "altitude", "speed",
                "direction"]
@@ -49,11 +50,9 @@ def split_position(fixes: DataFrame) -> DataFrame:
     through a generator, so filters on it are not rewritten into repeated
     copies of the parsing expression.
     """
-    parts = F.split(F.col("position"), ",")
-    readable = (F.size(parts) == 2) & F.forall(parts, lambda x: x.rlike(DECIMAL_NUMBER))
-    parsed = F.struct(
-        F.when(readable, F.trim(parts.getItem(0)).try_cast("double")).alias("lat"),
-        F.when(readable, F.trim(parts.getItem(1)).try_cast("double")).alias("lon"))
+    position = F.when(F.col("position").rlike(rf"\A{POSITION}\z"), F.col("position"))
+    parsed = F.struct(F.trim(F.substring_index(position, ",", 1)).try_cast("double").alias("lat"),
+                      F.trim(F.substring_index(position, ",", -1)).try_cast("double").alias("lon"))
     out = fixes.select("*", F.inline(F.array(parsed)))
     ok = (F.col("lat").isNotNull() & F.col("lon").isNotNull()
           & ~F.isnan("lat") & ~F.isnan("lon")

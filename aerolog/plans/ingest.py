@@ -1,4 +1,4 @@
-"""Batch ingest jobs: the cleaned airport dimension and the moving-fix table.
+"""Batch ingest jobs: the cleaned airport dimension and the moving fixes of recorded tracks.
 
 Each job reads the raw tables from ``tables_dir``, writes its result tables to
 new paths (under the cluster's shared folder unless an output folder is
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aerolog import schemas, session
 from aerolog.operators import airports as ap
 from aerolog.operators import tracks as tr
+from aerolog.operators import uploads as up
 from aerolog.operators.joins import broadcast_if_small
 from aerolog.sources import sinks, tables
 
@@ -108,8 +109,30 @@ def track_fixes_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     return fix_table(spark, root)
 
 
+def upload_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The unreadable lines that :func:`track_uploads_ingest` kept under ``root``."""
+    return _destination(spark, root, tr.QUARANTINE_TABLE, up.UPLOAD_QUARANTINE_COLUMNS,
+                        schemas.UPLOAD_QUARANTINE_OUT)
+
+
+def track_uploads_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         min_speed: int = 30) -> DataFrame:
+    """Write the moving fixes of newly uploaded track files and return them.
+
+    Files are parsed line by line. Every line that cannot be read, such as one broken off
+    during the upload, goes to the quarantine once, with its text and line number, whatever
+    its speed. Fixes and quarantine are the destinations ``table=fixes`` and
+    ``table=quarantine`` of ``out_dir/upload_ingest``, from one scan without a shuffle.
+    """
+    root = _out(spark, out_dir, "upload_ingest")
+    routed = up.routed_lines(tables.track_uploads_table(spark, tables_dir), min_speed)
+    sinks.write_table(routed, root, partition_by=[tr.DESTINATION_COLUMN],
+                      sort_within=[tr.DESTINATION_COLUMN, "path", "epoch_s"])
+    return fix_table(spark, root)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) for the
-# two ingest results; the tests compare the jobs with them.
+# ingest results; the tests compare the jobs with them.
 
 AIRPORT_DIMENSION_SQL = r"""
 SELECT iata, icao,
@@ -136,3 +159,26 @@ FROM parsed
 WHERE lat IS NOT NULL AND lon IS NOT NULL AND isfinite(lat) AND isfinite(lon)
   AND speed >= 30
 """
+
+UPLOADED_FIXES_SQL = r"""
+WITH numbered AS (
+    SELECT path, unnest(string_split(replace(content, chr(13) || chr(10), chr(10)), chr(10))) AS line,
+           generate_subscripts(string_split(content, chr(10)), 1) AS line_no
+    FROM track_uploads
+    WHERE ends_with(path, '.csv')
+), fields AS (
+    SELECT path, line_no, regexp_extract(
+               line, '^(\d+),(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ),([^,"]*),"([-+.\d]+),([-+.\d]+)",(-?\d*),(-?\d*),(-?\d*)$',
+               ['epoch_s', 'utc', 'callsign', 'lat', 'lon', 'altitude', 'speed', 'direction']) AS f
+    FROM numbered
+), fixes AS (
+    SELECT path, CAST(f.epoch_s AS BIGINT) AS epoch_s, CAST(f.utc AS TIMESTAMPTZ) AS utc, f.callsign AS callsign,
+           CAST(f.lat AS DOUBLE) AS lat, CAST(f.lon AS DOUBLE) AS lon,
+           TRY_CAST(f.altitude AS INTEGER) AS altitude, TRY_CAST(f.speed AS INTEGER) AS speed,
+           TRY_CAST(f.direction AS INTEGER) AS direction
+    FROM fields
+    WHERE f.epoch_s <> ''
+    QUALIFY row_number() OVER (PARTITION BY path, f.epoch_s ORDER BY line_no) = 1
+)
+SELECT * FROM fixes WHERE speed >= 30
+"""

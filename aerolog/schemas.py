@@ -50,6 +50,11 @@ TRACK_FIXES = T.StructType([
     T.StructField("direction", T.IntegerType()),
 ])
 
+TRACK_UPLOADS = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 # Columns of the raw track files, in file order.
 TRACK_FILE_CSV = T.StructType([
     T.StructField("epoch_s", T.LongType()),
@@ -86,3 +91,11 @@ QUARANTINE_OUT = T.StructType([
     T.StructField("direction", T.IntegerType()),
     T.StructField("reason", T.StringType()),
 ])
+
+# Lines of uploaded track files that cannot be read.
+UPLOAD_QUARANTINE_OUT = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])

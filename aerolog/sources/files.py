@@ -13,7 +13,7 @@ Each reader returns the same columns as the matching table reader in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,32 +101,42 @@ def read_flight_logs(spark: SparkSession, root: str,
                                                   for f in row_schema.fields])
 
 
+def relative_path(spark: SparkSession, root: str) -> Column:
+    """Path below ``root`` of the file that a row comes from.
+
+    ``root`` may be relative or leave out the file system, such as an HDFS path without
+    its scheme; Spark reports every file's full address.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    start = len(system.makeQualified(folder).toUri().getPath().rstrip("/")) + 2
+    # The address is encoded, but a plus sign in it stands for itself.
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring(F.regexp_replace(address, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), start, 1_000_000)
+
+
 def list_track_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``: relative path, size and modification time.
 
     Only file metadata is read, never the contents.
     """
-    prefix = root.rstrip("/") + "/"
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-               .load(root).select("path", "length", "modificationTime"))
-    rel = F.regexp_replace(F.col("path"), r"^file:", "")
-    return listing.select(
-        F.when(rel.startswith(prefix.removeprefix("file:")),
-               F.substring(rel, len(prefix.removeprefix("file:")) + 1, 1_000_000))
-        .otherwise(F.col("path")).alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"))
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return listing.select(relative_path(spark, root).alias("path"), F.col("length").alias("size_bytes"),
+                          F.col("modificationTime").alias("modified_at"))
 
 
 def read_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Every track CSV below ``root`` as the raw fix table, with each row's relative path."""
-    prefix = root.rstrip("/").removeprefix("file:") + "/"
     fixes = (spark.read.schema(schemas.TRACK_FILE_CSV)
              .option("header", True).option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.csv").option("timestampFormat",
                                                       "yyyy-MM-dd'T'HH:mm:ssX")
              .csv(root))
-    full = F.regexp_replace(F.col("_metadata.file_path"), r"^file:", "")
-    rel = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1_000_000)) \
-        .otherwise(full)
-    return fixes.select(rel.alias("path"), *[f.name for f in schemas.TRACK_FILE_CSV.fields])
+    return fixes.select(relative_path(spark, root).alias("path"),
+                        *[f.name for f in schemas.TRACK_FILE_CSV.fields])
+
+
+def read_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` with its relative path and whole text, as the upload table."""
+    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
+    return files.select(relative_path(spark, root).alias("path"), F.col("value").alias("content"))

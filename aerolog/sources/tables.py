@@ -1,4 +1,4 @@
-"""Readers for the four Parquet tables: airports, flight_log, track_files, track_fixes.
+"""Readers for the Parquet tables: airports, flight_log, track_files, track_fixes, track_uploads.
 
 Each reader takes the folder that holds the tables and returns a DataFrame
 with the declared schema, so Spark prunes columns and pushes filters into the
@@ -36,3 +36,8 @@ def track_files_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_fixes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per line of a track CSV, with the file it came from."""
     return _read(spark, tables_dir, "track_fixes", schemas.TRACK_FIXES)
+
+
+def track_uploads_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per raw file waiting in the upload folders, with its whole text."""
+    return _read(spark, tables_dir, "track_uploads", schemas.TRACK_UPLOADS)

@@ -38,9 +38,9 @@ def scratch() -> str:
 
 
 def duck_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with the four project tables as views."""
+    """DuckDB connection with the project's tables as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("airports", "flight_log", "track_files", "track_fixes"):
+    for t in ("airports", "flight_log", "track_files", "track_fixes", "track_uploads"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
