@@ -133,22 +133,39 @@ def flown_distance(fixes: DataFrame) -> DataFrame:
         "max_altitude")
 
 
-def attach_tracks(flights: DataFrame, track_files: DataFrame) -> DataFrame:
-    """Left-join track files onto merged flights that their uploader was on.
+def _track_owners(track_files: DataFrame) -> DataFrame:
+    """track_path of every attachable track with its joint trip key, flight number and uploader."""
+    return (track_keys(track_files).filter("is_csv")
+            .select("trip_key", "flight_no", F.col("path").alias("track_path"),
+                    F.lower(F.split_part("path", F.lit("/"), F.lit(1))).alias("_who"))
+            .filter("trip_key IS NOT NULL AND flight_no IS NOT NULL"))
+
+
+def _aboard() -> F.Column:
+    return F.array_distinct(F.transform("travellers", lambda t: F.lower(t["person"])))
+
+
+def tracked_flights(flights: DataFrame, track_files: DataFrame) -> DataFrame:
+    """The merged flights that have a track, one row per flight and ``track_path``.
 
     A track belongs to a flight with its joint trip key and flight number, if
     the traveller whose folder holds it is on board: other travellers may share
-    the initial, trip number and flight. Flights without a track keep one row
-    with a null ``track_path``; tracks without a flight drop out. A through
-    service logged as two flights attaches its track to both.
+    the initial, trip number and flight. A track of a through service belongs to all
+    its flights; :func:`aerolog.operators.segments.flown_flights` divides it.
+    """
+    return (flights.withColumn("_who", F.explode(_aboard()))
+            .join(_track_owners(track_files), ["trip_key", "flight_no", "_who"])
+            .select(*flights.columns, "track_path"))
+
+
+def attach_tracks(flights: DataFrame, track_files: DataFrame) -> DataFrame:
+    """All merged flights with their tracks, as :func:`tracked_flights` finds them.
+
+    Flights without a track keep one row with a null ``track_path``; tracks without a
+    flight drop out.
     """
-    tracks = (track_keys(track_files).filter("is_csv")
-              .select("trip_key", "flight_no", F.col("path").alias("track_path"),
-                      F.lower(F.split_part("path", F.lit("/"), F.lit(1))).alias("_who"))
-              .filter("trip_key IS NOT NULL AND flight_no IS NOT NULL"))
-    aboard = F.array_distinct(F.transform("travellers", lambda t: F.lower(t["person"])))
-    found = (flights.withColumn("_who", F.explode_outer(aboard))
-             .join(tracks, ["trip_key", "flight_no", "_who"], "left")
+    found = (flights.withColumn("_who", F.explode_outer(_aboard()))
+             .join(_track_owners(track_files), ["trip_key", "flight_no", "_who"], "left")
              .groupBy(*flights.columns).agg(F.collect_set("track_path").alias("_tracks")))
     return found.withColumn("track_path", F.explode_outer("_tracks")).drop("_tracks")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.operators import airports as ap
-from aerolog.operators import distributions, flights, logs, paths, rings, routes, trips
+from aerolog.operators import distributions, flights, logs, paths, rings, routes, segments, trips
 from aerolog.operators import tracks as tr
 from aerolog.operators.joins import broadcast_if_fits
 from aerolog.plans import ingest
@@ -269,6 +269,24 @@ def track_flown_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.flown_distance(moving_fix_table(spark, tables_dir))
 
 
+def flown_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and how long each tracked flight was really in the air, against its schedule.
+
+    A track over several flights of a through service is divided among them. ``off_km`` tells
+    how far the track's ends lie from the logged airports: a large value means a diversion
+    or a wrong entry.
+    """
+    tracked = tr.tracked_flights(shared_flights(spark, tables_dir),
+                                 tables.track_files_table(spark, tables_dir))
+    flown = segments.flown_flights(tracked, airport_dimension(spark, tables_dir),
+                                   moving_fix_table(spark, tables_dir))
+    return flown.select(
+        "trip_key", "leg", "flight_date", "flight_no", "dep", "arr", "track_path", "n_fixes",
+        F.timestamp_seconds("first_epoch_s").alias("first_utc"), F.timestamp_seconds("last_epoch_s").alias("last_utc"),
+        F.bround((F.col("last_epoch_s") - F.col("first_epoch_s")) / 60, 1).alias("flown_min"), "sched_min",
+        F.bround("off_km", 3).alias("off_km"))
+
+
 def trip_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded fixes of every traveller's trips, keyed for ordering by flight and time.
 
@@ -277,8 +295,7 @@ def trip_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     path. Order a trip's track by (flight_date, line_no, epoch_s).
     """
     m = shared_flights(spark, tables_dir)
-    att = (tr.attach_tracks(m, tables.track_files_table(spark, tables_dir))
-           .filter(F.col("track_path").isNotNull())
+    att = (tr.tracked_flights(m, tables.track_files_table(spark, tables_dir))
            .select("leg", "flight_date", "flight_no", "track_path", F.inline("travellers")))
     # One row per attached track file, listing the traveller flights it
     # belongs to (a flight's load of travellers, at most a few). Its row
