@@ -155,7 +155,9 @@ def tracked_flights(flights: DataFrame, track_files: DataFrame) -> DataFrame:
     """
     return (flights.withColumn("_who", F.explode(_aboard()))
             .join(_track_owners(track_files), ["trip_key", "flight_no", "_who"])
-            .select(*flights.columns, "track_path"))
+            # Through a generator, so that conditions on the parsed path are not
+            # repeated on every fix that is joined by it.
+            .select(*flights.columns, F.explode(F.array("track_path")).alias("track_path")))
 
 
 def attach_tracks(flights: DataFrame, track_files: DataFrame) -> DataFrame:

@@ -301,13 +301,10 @@ def trip_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     # belongs to (a flight's load of travellers, at most a few). Its row
     # count is bounded by the catalogued CSV files, which is what is checked
     # before it is broadcast to the fixes; the fixes are never moved for it.
-    # The path leaves through a one-element generator: otherwise the
-    # optimizer would copy the listing's path-parsing predicates onto every
-    # fix row, where the hash lookup on path already does that filtering.
     owners = (att.groupBy("track_path")
               .agg(F.collect_list(F.struct("person", "trip", "leg", "flight_date", "line_no",
                                            "flight_no")).alias("owners"))
-              .select(F.explode(F.array("track_path")).alias("path"), "owners"))
+              .withColumnRenamed("track_path", "path"))
     track_files = tables.track_files_table(spark, tables_dir)
     fixes = moving_fix_table(spark, tables_dir)
     return (fixes.join(broadcast_if_fits(owners, tr.csv_catalog(track_files)), "path")
