@@ -8,12 +8,15 @@ raw logs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolog import session
 from aerolog.operators import distributions, paths, routes, trips
 from aerolog.plans import flight_tables as ft
-from aerolog.sources import sinks
+from aerolog.sources import reports, sinks
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -51,3 +54,21 @@ def write_report_tables(spark: SparkSession, tables_dir: str, out_root: str,
                         home: str | None = None, by_person: bool = False) -> dict[str, str]:
     """Compute and write every report table under ``out_root``; returns the paths."""
     return sinks.write_reports(report_tables(spark, tables_dir, home), out_root, by_person)
+
+
+def update_reports(spark: SparkSession, tables_dir: str, root: str | None = None,
+                   home: str | None = None) -> DataFrame:
+    """Bring every report table under ``root`` up to date; report, person and n_rows of each.
+
+    Only travellers whose rows changed are written (see :mod:`aerolog.sources.reports`).
+    The range ring, which belongs to no traveller, is kept by bearing and has no person.
+    """
+    root = root or session.fresh_table_path(spark, "reports")
+    counts = []
+    for name, table in report_tables(spark, tables_dir, home).items():
+        key = "person" if "person" in table.columns else table.columns[0]
+        reports.update_report(table, f"{root}/{name}", key)
+        person = F.col("person") if key == "person" else F.lit(None).cast("string").alias("person")
+        counts.append(reports.read_report(spark, f"{root}/{name}", key).groupBy(
+            F.lit(name).alias("report"), person).agg(F.count(F.lit(1)).alias("n_rows")))
+    return reduce(DataFrame.unionByName, counts)
