@@ -25,6 +25,20 @@ def csv_catalog(track_files: DataFrame) -> DataFrame:
     return track_files.filter(F.col("path").endswith(".csv")).select("path")
 
 
+def listing_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """What happened to each track file between two listings.
+
+    ``change`` is new, vanished, changed (another size or modification time) or unchanged.
+    Size and time are the latest known ones.
+    """
+    both = before.select("path", F.struct("size_bytes", "modified_at").alias("_before")).join(
+        now.select("path", F.struct("size_bytes", "modified_at").alias("_now")), "path", "full")
+    change = (F.when(F.col("_before").isNull(), "new").when(F.col("_now").isNull(), "vanished")
+              .when(F.col("_before").eqNullSafe(F.col("_now")), "unchanged").otherwise("changed"))
+    return both.select("path", change.alias("change"), F.coalesce("_now", "_before").alias("f")).select(
+        "path", "change", "f.*")
+
+
 def track_keys(track_files: DataFrame, strip_zeros: bool = False) -> DataFrame:
     """Add the joint trip key and the cleaned flight number of each track file.
 

@@ -17,7 +17,7 @@ from aerolog.operators import airports as ap
 from aerolog.operators import tracks as tr
 from aerolog.operators import uploads as up
 from aerolog.operators.joins import broadcast_if_small
-from aerolog.sources import sinks, tables
+from aerolog.sources import reports, sinks, tables
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -109,6 +109,25 @@ def track_fixes_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     return fix_table(spark, root)
 
 
+def track_fixes_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
+                        min_speed: int = 30) -> DataFrame:
+    """Bring the moving fixes under ``root`` up to date with the track listing; return them.
+
+    Fixes are read only for files that are new or have another size or modification time
+    than when they were last read. Those of files no longer listed vanish. A run that stops
+    early leaves the table as it was, and the next one reads the same files again.
+    """
+    root = root or session.fresh_table_path(spark, "track-fixes")
+    raw = tables.track_fixes_table(spark, tables_dir)
+    listed = tables.track_files_table(spark, tables_dir).filter(F.col("path").endswith(".csv"))
+    state = F.concat_ws(" ", "size_bytes", F.unix_micros("modified_at"))
+    reports.update_rows(
+        listed.select(F.col("path").alias("key"), state.alias("digest")),
+        lambda changed: readable_moving_fixes(raw, changed.withColumnRenamed("key", "path"), min_speed)[0],
+        root, "path")
+    return reports.read_report(spark, root, "path").select(*tr.FIX_COLUMNS)
+
+
 def upload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The unreadable lines that :func:`track_uploads_ingest` kept under ``root``."""
     return _destination(spark, root, tr.QUARANTINE_TABLE, up.UPLOAD_QUARANTINE_COLUMNS,

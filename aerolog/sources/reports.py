@@ -1,18 +1,19 @@
-"""Report tables that are brought up to date by travellers, never rewritten whole.
+"""Tables that are brought up to date key by key, such as reports by traveller.
 
-A report folder holds
+A table's folder holds
 
-- ``rows/run=<id>``: the rows that one run wrote, of the travellers that had changed;
-- ``current/commit=<n>``: for every traveller the run whose rows count, and a digest of them.
+- ``rows/run=<id>``: the rows that one run wrote, of the keys that had changed;
+- ``current/commit=<n>``: for every key the run whose rows count, and a digest of them.
 
-A run first writes the changed travellers' rows to a new folder and then, as its last
+A run first writes the changed keys' rows to a new folder and then, as its last
 step, the next commit. Readers take the last complete commit. A run that stops early
-therefore leaves the report as it was, and nothing written before is touched.
+therefore leaves the table as it was, and nothing written before is touched.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +49,15 @@ def _digests(report: DataFrame, key: str) -> DataFrame:
         "-", F.bit_xor(row), F.sum(F.shiftright(row, 32)), F.count("*")).alias("digest"))
 
 
-def update_report(report: DataFrame, root: str, key: str = "person") -> int:
-    """Bring the report under ``root`` up to date; returns how many travellers were written.
+def update_rows(digests: DataFrame, rows_of: Callable[[DataFrame], DataFrame], root: str, key: str) -> int:
+    """Replace the rows of the keys whose digest is new; returns how many these are.
 
-    ``report`` holds all rows as they should be and is read twice. Rows without a key count
-    as one more traveller. Values that change from run to run, such as unrounded sums,
-    make a traveller count as changed.
+    ``digests`` has ``key`` and ``digest`` of everything that should be there; what is
+    missing vanishes. ``rows_of`` gets the changed keys as a stored table with the column
+    ``key`` and gives their rows, in which the column ``key`` names is the key.
     """
-    spark, root = report.sparkSession, root.rstrip("/")
-    digests, known = _digests(report, key), _current(spark, root)
+    spark, root = digests.sparkSession, root.rstrip("/")
+    known = _current(spark, root)
     first = known is None
     if first:
         known = spark.createDataFrame([], digests.schema.add("run", "string"))
@@ -69,13 +70,25 @@ def update_report(report: DataFrame, root: str, key: str = "person") -> int:
     changed = state.filter(F.col("run") == run)
     count = changed.count()
     if count or first:
-        rows = report.join(changed, report[key].eqNullSafe(changed["key"]), "left_semi")
-        sinks.write_table(rows, f"{root}/rows/run={run}", sort_within=[key])
+        sinks.write_table(rows_of(changed.select("key")), f"{root}/rows/run={run}", sort_within=[key])
     if count or first or state.count() < known.count():
         _commit(state, root)
     return count
 
 
+def update_report(report: DataFrame, root: str, key: str = "person") -> int:
+    """Bring the report under ``root`` up to date; returns how many travellers were written.
+
+    ``report`` holds all rows as they should be and is read twice. Rows without a key count
+    as one more traveller. Values that change from run to run, such as unrounded sums,
+    make a traveller count as changed.
+    """
+    def rows_of(changed: DataFrame) -> DataFrame:
+        return report.join(changed, report[key].eqNullSafe(changed["key"]), "left_semi")
+
+    return update_rows(_digests(report, key), rows_of, root, key)
+
+
 def read_report(spark: SparkSession, root: str, key: str = "person") -> DataFrame:
     """The report's rows as of the last complete run."""
     root = root.rstrip("/")
