@@ -2,13 +2,15 @@
 
 Distances, initial bearings and destination points use Vincenty's formulae
 (T. Vincenty, "Direct and inverse solutions of geodesics on the ellipsoid
-with application of nested equations", Survey Review 23(176), 1975).
+with application of nested equations", Survey Review 23(176), 1975). Points nearly
+opposite each other, for which these do not settle, are joined by a search for the
+azimuth (after C. Karney, "Algorithms for geodesics", Journal of Geodesy 87, 2013).
 Great-circle path vertices use spherical interpolation on unit vectors.
 
 The inverse problem (distance and bearing) iterates to convergence, which
 column expressions cannot do cheaply, so it runs vectorised with NumPy over
-Arrow batches; it is only ever applied to distinct airport pairs. The direct
-problem (destination points) needs a fixed, small number of iterations and
+Arrow batches. Flights share it per distinct airport pair; recorded tracks need it
+for every fix. The direct problem (destination points) needs a fixed, small number of iterations and
 runs as one ``aggregate`` expression on the JVM. Inputs and outputs are in
 degrees; coordinates are separate latitude and longitude columns.
 """
@@ -35,7 +37,7 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
 
-# Mean Earth radius (metres), used only by the spherical fallback near antipodes.
+# Mean Earth radius (metres), for distances that only need to tell places apart.
 MEAN_RADIUS_M = 6371008.8
 
 
@@ -54,28 +56,70 @@ def _delta_sigma(b: Column, sin_s: Column, cos_s: Column, c2sm: Column) -> Colum
 GEODESIC_TYPE = T.StructType([
     T.StructField("distance_m", T.DoubleType()),
     T.StructField("azimuth_deg", T.DoubleType()),
-    T.StructField("approx", T.BooleanType()),
 ])
 
 
-def vincenty_inverse(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray,
-                     max_iterations: int = 60) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vectorised inverse problem: metres, initial azimuth (degrees), approximation flag.
+# Points and weights for integrals between -1 and 1.
+NODES, WEIGHTS = np.polynomial.legendre.leggauss(20)
 
-    Iterates until every pair has converged (1e-12 rad) or ``max_iterations``
-    is reached; pairs that did not converge (nearly antipodal) get the
-    spherical distance and bearing and a true flag. Coincident points give 0 m
-    and a NaN azimuth; NaN inputs give NaN outputs.
+
+def opposite_inverse(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray,
+                     lon2: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Metres and initial azimuth (degrees) between points nearly opposite each other.
+
+    The longitude that a geodesic reaches at the second latitude grows with the azimuth
+    at which it starts from the point farther from the equator. The azimuth that reaches
+    the given longitude is found by halving; distance and longitude are integrals.
+    """
+    f, b = WGS84_F, WGS84_B
+    beta = np.arctan((1 - f) * np.tan(np.radians([lat1, lat2])))
+    far = (np.arange(2)[:, None] == (np.abs(beta[1]) > np.abs(beta[0]))).argmax(axis=0)
+    swapped = far == 1
+    beta = np.where(swapped, beta[::-1], beta)
+    # Turned so that the first point lies south of the equator and the second one east of it.
+    north = np.where(beta[0] > 0, -1.0, 1.0)
+    sin1, sin2 = np.minimum(np.sin(beta[0]) * north, -1e-200), np.sin(beta[1]) * north
+    cos1, cos2 = np.cos(beta)
+    turn = np.radians(180 - (lon1 - lon2 + 180) % 360)
+
+    def reach(azimuth: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Longitude difference, metres and the azimuth's sine and cosine at the second point."""
+        sine, cosine = np.sin(azimuth), np.cos(azimuth)
+        node = sine * cos1
+        sine_end = np.minimum(1, node / cos2)
+        cosine_end = np.sqrt(np.maximum(0, (cosine * cos1) ** 2 + (cos2 - cos1) * (cos2 + cos1))) / cos2
+        start, end = np.arctan2(sin1, cosine * cos1), np.arctan2(sin2, cosine_end * cos2)
+        half = (end - start) / 2
+        arcs = np.sin(start + half + half * NODES[:, None])
+        stretch = np.sqrt(1 + (1 - node ** 2) * f * (2 - f) / (1 - f) ** 2 * arcs ** 2)
+        lag = half * (WEIGHTS @ ((2 - f) / (1 + (1 - f) * stretch)))
+        around = np.arctan2(node * np.sin(end), np.cos(end)) - np.arctan2(node * np.sin(start), np.cos(start))
+        return around - f * node * lag, b * half * (WEIGHTS @ stretch), sine_end, cosine_end
+
+    low, high = np.zeros_like(turn), np.full_like(turn, np.pi)
+    for _ in range(60):
+        middle = (low + high) / 2
+        short = reach(middle)[0] < np.abs(turn)
+        low, high = np.where(short, middle, low), np.where(short, high, middle)
+    _, metres, sine_end, cosine_end = reach(high)
+    east = np.where(swapped, sine_end, np.sin(high)) * np.where(turn < 0, -1, 1)
+    ahead = np.where(swapped, -cosine_end, np.cos(high)) * north
+    return metres, np.degrees(np.arctan2(east, ahead))
+
+
+def inverse(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray,
+            rounds: int = 20) -> tuple[np.ndarray, np.ndarray]:
+    """Vectorised inverse problem: metres and initial azimuth (degrees).
+
+    Coincident points give 0 m and a NaN azimuth; NaN inputs give NaN outputs.
     """
     f, a, b = WGS84_F, WGS84_A, WGS84_B
-    phi1, phi2 = np.radians(lat1), np.radians(lat2)
-    big_l = np.radians(lon2 - lon1)
-    u1, u2 = np.arctan((1 - f) * np.tan(phi1)), np.arctan((1 - f) * np.tan(phi2))
+    big_l = np.radians(180 - (lon1 - lon2 + 180) % 360)
+    u1, u2 = np.arctan((1 - f) * np.tan(np.radians(lat1))), np.arctan((1 - f) * np.tan(np.radians(lat2)))
     su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
     lam = big_l.copy()
-    converged = np.zeros(lam.shape, dtype=bool)
     with np.errstate(divide="ignore", invalid="ignore"):
-        for _ in range(max_iterations):
+        for _ in range(rounds):
             sl, cl = np.sin(lam), np.cos(lam)
             ss = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
             cs = su1 * su2 + cu1 * cu2 * cl
@@ -85,58 +129,44 @@ def vincenty_inverse(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2:
             c2 = np.where(ca != 0, cs - 2 * su1 * su2 / ca, 0.0)
             c = f / 16 * ca * (4 + f * (4 - 3 * ca))
             new = big_l + (1 - c) * f * sa * (sg + c * ss * (c2 + c * cs * (-1 + 2 * c2 * c2)))
-            converged = np.abs(new - lam) < 1e-12
-            lam = new
-            if converged.all():
+            # A missing value never settles and must not keep the others waiting.
+            unsettled, lam = np.abs(new - lam) >= 1e-12, new
+            if not unsettled.any():
                 break
         u_sq = ca * (a * a - b * b) / (b * b)
         big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
         big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
         dsg = big_b * ss * (c2 + big_b / 4 * (cs * (-1 + 2 * c2 * c2) - big_b / 6 * c2
                                                * (-3 + 4 * ss * ss) * (-3 + 4 * c2 * c2)))
-        dist = b * big_a * (sg - dsg)
-        azi = np.degrees(np.arctan2(cu2 * sl, cu1 * su2 - su1 * cu2 * cl))
-        hav = (np.sin((phi2 - phi1) / 2) ** 2
-               + np.cos(phi1) * np.cos(phi2) * np.sin(big_l / 2) ** 2)
-        sph = 2 * MEAN_RADIUS_M * np.arcsin(np.sqrt(np.minimum(1.0, hav)))
-        sph_azi = np.degrees(np.arctan2(np.sin(big_l) * np.cos(phi2),
-                                        np.cos(phi1) * np.sin(phi2)
-                                        - np.sin(phi1) * np.cos(phi2) * np.cos(big_l)))
-    approx = ~converged
-    dist = np.where(approx, sph, dist)
-    azi = np.where(approx, sph_azi, azi)
+        metres = b * big_a * (sg - dsg)
+        azimuth = np.degrees(np.arctan2(cu2 * sl, cu1 * su2 - su1 * cu2 * cl))
+    # Near the opposite point the iteration may also settle on a way round the other side.
+    hard = np.flatnonzero(unsettled | (np.abs(lam) > np.pi) | (sg > np.radians(179)))
+    if len(hard):
+        metres[hard], azimuth[hard] = opposite_inverse(lat1[hard], lon1[hard], lat2[hard], lon2[hard])
     same = (lat1 == lat2) & (np.mod(lon1 - lon2, 360.0) == 0)
-    dist = np.where(same, 0.0, dist)
-    azi = np.where(same, np.nan, azi)
-    approx = approx & ~same
-    return dist, azi, approx
+    return np.where(same, 0.0, metres), np.where(same, np.nan, azimuth)
 
 
 @F.pandas_udf(GEODESIC_TYPE)
 def _inverse_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series,
                  lon2: pd.Series) -> pd.DataFrame:
-    arrays = [s.to_numpy(dtype="float64", na_value=np.nan) for s in (lat1, lon1, lat2, lon2)]
-    missing = np.isnan(arrays[0]) | np.isnan(arrays[1]) | np.isnan(arrays[2]) | np.isnan(arrays[3])
-    dist, azi, approx = vincenty_inverse(*arrays)
-    out = pd.DataFrame({"distance_m": dist, "azimuth_deg": azi, "approx": approx})
-    out["distance_m"] = out["distance_m"].where(~missing)
-    out["azimuth_deg"] = out["azimuth_deg"].where(~missing & ~np.isnan(azi))
-    out["approx"] = out["approx"].astype("object").where(~missing)
-    return out
+    metres, azimuth = inverse(*(s.to_numpy(dtype="float64", na_value=np.nan)
+                                for s in (lat1, lon1, lat2, lon2)))
+    out = pd.DataFrame({"distance_m": metres, "azimuth_deg": azimuth})
+    return out.astype(object).where(out.notna(), None)
 
 
 def inverse_geodesic(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Ellipsoidal distance and initial azimuth between two points.
 
-    Returns ``struct(distance_m, azimuth_deg, approx)``. The azimuth lies in
+    Returns ``struct(distance_m, azimuth_deg)``. The azimuth lies in
     (-180, 180], clockwise from north. Coincident points give distance 0 and
-    a null azimuth; a null coordinate gives null results. Where Vincenty's
-    iteration does not settle (only for nearly antipodal points) spherical
-    distance and bearing are used and ``approx`` is true.
+    a null azimuth; a null coordinate gives null results.
 
-    The iteration runs vectorised over Arrow batches. Callers apply it to
-    tables of distinct airport pairs, whose size the airport dimension
-    bounds, and join the result back; it never runs once per flight.
+    The iteration runs vectorised over Arrow batches. For flights, callers apply it
+    to the distinct airport pairs, whose number the airport dimension bounds, and join
+    the result back.
     """
     return _inverse_udf(lat1.cast("double"), lon1.cast("double"), lat2.cast("double"),
                         lon2.cast("double"))

@@ -63,7 +63,7 @@ def classify_relation(flights: DataFrame) -> DataFrame:
 
 
 def pair_geometry(pairs: DataFrame) -> DataFrame:
-    """Distance, bearing and approximation flag per (dep, arr) pair with coordinates.
+    """Distance and bearing per (dep, arr) pair with coordinates.
 
     ``pairs`` holds dep, arr, dep_lat, dep_lon, arr_lat, arr_lon. The
     geodesic is evaluated once per row: the result struct is expanded with a
@@ -73,8 +73,7 @@ def pair_geometry(pairs: DataFrame) -> DataFrame:
                                  F.col("arr_lat"), F.col("arr_lon"))
     return (pairs.select("dep", "arr", F.inline(F.array(g)))
             .select("dep", "arr", (F.col("distance_m") / 1000.0).alias("distance_km"),
-                    F.col("azimuth_deg").alias("bearing_deg"),
-                    F.col("approx").alias("geo_approx")))
+                    F.col("azimuth_deg").alias("bearing_deg")))
 
 
 def flight_geometry(flights: DataFrame, airports: DataFrame, pairs_from: DataFrame | None = None,
@@ -86,8 +85,7 @@ def flight_geometry(flights: DataFrame, airports: DataFrame, pairs_from: DataFra
     are. The pairs are written to a table first, so they are computed once and
     their count is known before they are joined back. ``pairs_from`` may name
     rows with the same pairs that are cheaper to compute, such as the log lines.
-    ``geo_approx`` marks nearly antipodal pairs where a spherical value stands
-    in. Unknown airports give nulls.
+    Unknown airports give nulls.
     """
     spark = flights.sparkSession
     geo = pair_geometry(airport_pairs(flights if pairs_from is None else pairs_from, airports))

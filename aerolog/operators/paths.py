@@ -154,3 +154,80 @@ def viewport(points: DataFrame, box: tuple[float, float, float, float] = DEFAULT
     lon_min, lon_max, lat_min, lat_max = (float(v) for v in box)
     return points.filter(F.col(lon_col).between(lon_min, lon_max)
                          & F.col(lat_col).between(lat_min, lat_max))
+
+
+def clip_paths(paths: DataFrame, keys: tuple[str, ...] = ("dep", "arr"),
+               box: tuple[float, float, float, float] = DEFAULT_BOX) -> DataFrame:
+    """The pieces of paths inside the box (lon_min, lon_max, lat_min, lat_max).
+
+    One row per line between neighbouring vertices that runs through the box, even if
+    neither lies inside: ``keys``, point_no of the first, and the piece from (lat, lon) to
+    (to_lat, to_lon). Lines across the antimeridian are looked at on both sides of it.
+    A line that only touches the box gives a piece without length.
+    """
+    lon_min, lon_max, lat_min, lat_max = (float(v) for v in box)
+    along = Window.partitionBy(*keys).orderBy("point_no")
+    lines = paths.select(*keys, "point_no", "lat", "lon", F.lead("lat").over(along).alias("_lat"),
+                         F.lead("lon").over(along).alias("_lon")).filter("_lat IS NOT NULL")
+    turn = F.when(F.col("_lon") - F.col("lon") > 180, -360.0).when(
+        F.col("_lon") - F.col("lon") < -180, 360.0).otherwise(0.0)
+    # A line that leaves the map on one side comes in on the other.
+    lines = (lines.withColumn("_turn", turn).withColumn("_lon", F.col("_lon") + F.col("_turn"))
+             .withColumn("_side", F.explode(F.when(F.col("_turn") == 0, F.array(F.lit(0.0)))
+                                          .otherwise(F.array(F.lit(0.0), -F.col("_turn")))))
+             .withColumns({"lon": F.col("lon") + F.col("_side"), "_lon": F.col("_lon") + F.col("_side")}))
+
+    def shares(start: str, end: str, low: float, high: float) -> tuple[F.Column, F.Column]:
+        """Between which shares of the line it lies between two parallel edges."""
+        way = F.col(end) - F.col(start)
+        first, second = (F.try_divide(edge - F.col(start), way) for edge in (low, high))
+        beside = F.when(F.col(start).between(low, high), 0.0).otherwise(2.0)
+        return (F.when(way == 0, beside).otherwise(F.least(first, second)),
+                F.when(way == 0, 1.0).otherwise(F.greatest(first, second)))
+
+    across, up = shares("lon", "_lon", lon_min, lon_max), shares("lat", "_lat", lat_min, lat_max)
+    inside = (lines.withColumn("_in", F.greatest(F.lit(0.0), across[0], up[0]))
+              .withColumn("_out", F.least(F.lit(1.0), across[1], up[1])).filter("_in <= _out"))
+
+    def at(start: str, end: str, share: str) -> F.Column:
+        return F.col(start) + (F.col(end) - F.col(start)) * F.col(share)
+
+    return inside.select(*keys, "point_no", at("lat", "_lat", "_in").alias("lat"),
+                         at("lon", "_lon", "_in").alias("lon"), at("lat", "_lat", "_out").alias("to_lat"),
+                         at("lon", "_lon", "_out").alias("to_lon"))
+
+
+def trip_map_box(person_flights: DataFrame, airports: DataFrame, pad_deg: float = 5.0,
+                 density: int = DEFAULT_DENSITY) -> DataFrame:
+    """The smallest map box of each trip, also across the date line.
+
+    Longitudes lie on a circle: the box leaves out the widest gap between the trip's ways.
+    ``west`` and ``east`` are in [-180, 180]; a box across the date line has ``west`` above
+    ``east``. A trip that leaves no gap wider than the padding gets the whole circle.
+    """
+    bounds = pair_bounds(person_flights, airports, density).select("dep", "arr", "min_lat", "max_lat")
+    ends = airport_pairs(person_flights, airports)
+    turn = 180 - F.pmod(180 - (F.col("arr_lon") - F.col("dep_lon")), F.lit(360.0))
+    start = F.pmod(F.when(turn >= 0, F.col("dep_lon")).otherwise(F.col("arr_lon")), F.lit(360.0))
+    arcs = ends.select("dep", "arr", start.alias("_from"), (start + F.abs(turn)).alias("_to")).join(
+        bounds, ["dep", "arr"])
+    trip = Window.partitionBy("person", "trip")
+    before = trip.orderBy("_from", "_to").rowsBetween(Window.unboundedPreceding, -1)
+    # Ways that go on beyond 360 degrees cover the first ones of the circle.
+    covered = F.greatest(F.max("_to").over(before), F.max("_to").over(trip) - 360)
+    gaps = (person_flights.select("person", "trip", "dep", "arr").distinct().join(arcs, ["dep", "arr"])
+            .withColumn("_gap", F.col("_from") - covered))
+    pad = float(pad_deg)
+    boxes = gaps.groupBy("person", "trip").agg(
+        F.max("_gap").alias("_gap"), F.max_by("_from", "_gap").alias("_from"),
+        F.min("min_lat").alias("_south"), F.max("max_lat").alias("_north"))
+    whole = F.col("_gap") <= 2 * pad
+
+    def degrees(lon: F.Column) -> F.Column:
+        return F.pmod(lon + 180, F.lit(360.0)) - 180
+
+    return boxes.select(
+        "person", "trip", F.when(whole, -180.0).otherwise(degrees(F.col("_from") - pad)).alias("west"),
+        F.greatest(F.col("_south") - pad, F.lit(-90.0)).alias("south"),
+        F.when(whole, 180.0).otherwise(degrees(F.col("_from") - F.col("_gap") + pad)).alias("east"),
+        F.least(F.col("_north") + pad, F.lit(90.0)).alias("north"))

@@ -56,8 +56,7 @@ def person_flights_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("dep_det.country").alias("dep_country"),
         F.col("arr_det.country").alias("arr_country"),
         F.bround("distance_km", 3).alias("distance_km"),
-        F.bround("bearing_deg", 6).alias("bearing_deg"),
-        "geo_approx", "is_connection")
+        F.bround("bearing_deg", 6).alias("bearing_deg"), "is_connection")
 
 
 def shared_flights(spark: SparkSession, tables_dir: str, strip_zeros: bool = False) -> DataFrame:
@@ -219,6 +218,36 @@ def trip_bbox(spark: SparkSession, tables_dir: str, pad_deg: float = 5.0) -> Dat
                                           ("min_lon", "min_lat", "max_lon", "max_lat")])
 
 
+def trip_map_box(spark: SparkSession, tables_dir: str, pad_deg: float = 5.0) -> DataFrame:
+    """The smallest map box of every trip; ``west`` is above ``east`` across the date line."""
+    out = paths.trip_map_box(log_entries(spark, tables_dir), airport_dimension(spark, tables_dir), pad_deg)
+    return out.select("person", "trip", *[F.bround(c, 6).alias(c) for c in ("west", "south", "east", "north")])
+
+
+def regional_routes(spark: SparkSession, tables_dir: str,
+                    box: tuple[float, float, float, float] = paths.DEFAULT_BOX) -> DataFrame:
+    """The pieces of every traveller's routes that run through the regional map box.
+
+    Paths are clipped once per airport pair, before they are joined to the routes.
+    """
+    ways = (log_entries(spark, tables_dir)
+            .select("person", F.least("dep", "arr").alias("dep"), F.greatest("dep", "arr").alias("arr")).distinct())
+    pairs = paths.airport_pairs(ways, airport_dimension(spark, tables_dir))
+    pieces = paths.clip_paths(paths.great_circle_paths(pairs), box=box)
+    return ways.join(pieces, ["dep", "arr"]).select(
+        "person", F.concat_ws("-", "dep", "arr").alias("route"), "point_no",
+        *[F.bround(c, 6).alias(c) for c in ("lat", "lon", "to_lat", "to_lon")])
+
+
+def top_trip_paths(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Vertices of each traveller's ``n`` longest trips, with the trip's rank."""
+    pf = person_flights(spark, tables_dir)
+    top = trips.top_trips(trip_table(spark, tables_dir, pf), n).select("person", "trip", "rank")
+    out = paths.trip_paths(pf.join(top, ["person", "trip"], "left_semi"), airport_dimension(spark, tables_dir))
+    return out.join(top, ["person", "trip"]).withColumns(
+        {"lat": F.bround("lat", 6), "lon": F.bround("lon", 6)})
+
+
 def regional_view(spark: SparkSession, tables_dir: str,
                   box: tuple[float, float, float, float] = paths.DEFAULT_BOX,
                   home: str | None = None) -> DataFrame:

@@ -15,6 +15,13 @@ ANCHORS = [
     (0.0, 0.0, 0.0, 1.0, 111319.491, 90.0),
     (0.0, 0.0, 1.0, 0.0, 110574.389, 0.0),
     (0.0, 0.0, 90.0, 0.0, 10001965.729, 0.0),
+    # Flinders Peak to Buninyong, the usual example of survey offices.
+    (-37.951033417, 144.424867889, -37.652821139, 143.926495528, 54972.271, -53.131841),
+    # Examples of C. Karney, "Algorithms for geodesics" (2013); the second is nearly antipodal.
+    (40.0, 0.0, 41.79331020506, 137.84490004377, 10_000_000.0, 30.0),
+    (-30.0, 0.0, 29.9, 179.8, 19_989_832.828, 161.890524736),
+    # Opposite points lie half a meridian apart.
+    (10.0, 20.0, -10.0, -160.0, 20003931.459, 0.0),
 ]
 
 
@@ -28,8 +35,7 @@ def test_anchor_lengths_and_azimuths(spark):
     out = _inverse(spark, [a[:4] for a in ANCHORS])
     for got, anchor in zip(out, ANCHORS):
         assert got["distance_m"] == pytest.approx(anchor[4], abs=1e-3)
-        assert got["azimuth_deg"] == pytest.approx(anchor[5], abs=1e-9)
-        assert got["approx"] is False
+        assert got["azimuth_deg"] == pytest.approx(anchor[5], abs=1e-9 if anchor[5] % 90 == 0 else 1e-6)
 
 
 def test_coincident_missing_and_symmetric(spark):
@@ -40,10 +46,21 @@ def test_coincident_missing_and_symmetric(spark):
     assert out[2]["distance_m"] == pytest.approx(out[3]["distance_m"], abs=1e-6)
 
 
-def test_near_antipodes_fall_back_and_flag(spark):
-    out = _inverse(spark, [(0.0, 0.0, 0.5, 179.7)])[0]
-    assert out["approx"] is True
-    assert 19_900_000 < out["distance_m"] < 20_100_000
+def test_the_search_agrees_with_the_iteration_and_both_directions():
+    rng = np.random.default_rng(5)
+    n = 5000
+    lat = rng.uniform(-89, 89, n)
+    there = [lat, rng.uniform(-180, 180, n), np.clip(-lat + rng.uniform(-4, 4, n), -90, 90)]
+    there.append(there[1] + rng.uniform(165, 180, n) * rng.choice((-1, 1), n))
+    back = [there[2], there[3], there[0], there[1]]
+    metres, azimuth = geodesy.inverse(*there)
+    assert np.abs(metres - geodesy.inverse(*back)[0]).max() < 1e-3
+    searched, also = geodesy.opposite_inverse(*there)
+    assert np.abs(metres - searched).max() < 1e-3
+    plain, plain_azimuth, settled = _numpy_vincenty(*there[:3], there[1] + (there[3] - there[1] + 180) % 360 - 180)
+    usual = settled & (metres < 19_500_000)
+    assert usual.sum() > 1000 and np.abs(searched - plain)[usual].max() < 1e-3
+    assert np.abs((also - plain_azimuth + 180) % 360 - 180)[usual].max() < 1e-5
 
 
 def test_direct_inverts_inverse(spark):
@@ -116,7 +133,6 @@ def test_fold_matches_numpy_iteration_on_random_pairs(spark):
     got = _inverse(spark, rows)
     dist, azi, settled = _numpy_vincenty(lat1, lon1, lat2, lon2)
     for i, g in enumerate(got):
-        assert g["approx"] is (not settled[i])
         if settled[i]:
             assert g["distance_m"] == pytest.approx(dist[i], abs=1e-4)
             assert g["azimuth_deg"] == pytest.approx(azi[i], abs=1e-7)
