@@ -16,6 +16,9 @@ from aerolog.operators.joins import broadcast_if_small
 DECIMAL_NUMBER = r" *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 POSITION = f"{DECIMAL_NUMBER},{DECIMAL_NUMBER}"
 
+# Fixes of one nested row: about an hour of flight at a fix every few seconds.
+BLOCK_FIXES = 1000
+
 FIX_COLUMNS = ["path", "epoch_s", "utc", "callsign", "lat", "lon", "altitude", "speed",
                "direction"]
 
@@ -120,6 +123,20 @@ def track_summary(fixes: DataFrame, track_files: DataFrame) -> DataFrame:
             .withColumn("n_fixes", F.coalesce("n_fixes", F.lit(0)).cast("long")))
 
 
+def nest_fixes(fixes: DataFrame, block_fixes: int = BLOCK_FIXES) -> DataFrame:
+    """Tracks as rows of at most ``block_fixes`` fixes each, in order of time.
+
+    ``fixes`` come from :func:`distinct_fixes`. Columns: path, block_no (from 0), and the
+    array ``fixes`` with all other columns. However long a track is, no row outgrows the
+    block; read by (path, block_no), the arrays give back the whole track in order.
+    """
+    order = Window.partitionBy("path").orderBy("epoch_s")
+    fix = F.struct("epoch_s", *(c for c in fixes.columns if c not in ("path", "epoch_s")))
+    number = F.floor((F.row_number().over(order) - 1) / block_fixes).cast("int")
+    return (fixes.withColumn("block_no", number).groupBy("path", "block_no")
+            .agg(F.sort_array(F.collect_list(fix)).alias("fixes")))
+
+
 def flown_distance(fixes: DataFrame) -> DataFrame:
     """How far each track went, against the direct way from its first to its last fix.
 

@@ -16,7 +16,8 @@ from aerolog.operators import distributions, flights, logs, paths, rings, routes
 from aerolog.operators import tracks as tr
 from aerolog.operators.joins import broadcast_if_fits
 from aerolog.plans import ingest
-from aerolog.sources import tables
+from aerolog.session import fresh_table_path
+from aerolog.sources import sinks, tables
 
 
 def airport_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,11 +171,29 @@ def trip_airports(spark: SparkSession, tables_dir: str, home: str | None = None)
         "dist_home_km")
 
 
-def single_trip(spark: SparkSession, tables_dir: str, trip: int) -> DataFrame:
-    """The trips numbered ``trip`` (one per traveller who has it), with display title."""
-    t = trips.trip_labels(trips.trip_lookup(trip_table(spark, tables_dir), trip))
-    return t.select("person", "trip", "route", F.bround("distance_km", 3).alias("distance_km"),
-                    "title")
+def trip_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a page of data for every trip, clustered for looking up single trips.
+
+    A page has the trip's title, its airports with coordinates in order of appearance and
+    its map box. :func:`trip_page` reads one.
+    """
+    t = trips.trip_labels(trip_table(spark, tables_dir))
+    dim = airport_dimension(spark, tables_dir).select("iata", "name", "lat", "lon")
+    stops = (trips.trip_airport_rows(t).join(broadcast_if_fits(dim, dim), "iata", "left")
+             .groupBy("person", "trip")
+             .agg(F.sort_array(F.collect_list(F.struct("position", "iata", "name", "lat", "lon"))).alias("stops")))
+    box = trip_map_box(spark, tables_dir)
+    path = f"{out_dir.rstrip('/')}/trip_pages" if out_dir else fresh_table_path(spark, "trip-pages")
+    pages = (t.select("person", "trip", "title", "route", "first_date", F.bround("distance_km", 3).alias("distance_km"))
+             .join(stops, ["person", "trip"], "left").join(box, ["person", "trip"], "left"))
+    sinks.write_clustered(pages, path, ["person", "trip"])
+    return sinks.read_back(spark, path)
+
+
+def trip_page(pages: DataFrame, trip: int, person: str | None = None) -> DataFrame:
+    """The page of a traveller's trip, or of every traveller's trip with this number."""
+    found = trips.trip_lookup(pages, trip)
+    return found if person is None else found.filter(F.col("person") == person)
 
 
 def distance_histogram(spark: SparkSession, tables_dir: str, bin_km: float = 625.0) -> DataFrame:
@@ -285,6 +304,11 @@ def moving_fix_table(spark: SparkSession, tables_dir: str, min_speed: int = 30)
     return ingest.readable_moving_fixes(raw, catalog, min_speed)[0]
 
 
+def nested_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every track's moving fixes as ordered arrays of bounded size."""
+    return tr.nest_fixes(moving_fix_table(spark, tables_dir))
+
+
 def track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed track file with its keys and the count and span of its moving fixes."""
     out = tr.track_summary(moving_fix_table(spark, tables_dir),

@@ -26,6 +26,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def write_clustered(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Write ``df`` at a new ``path`` so that rows with near keys lie in the same file.
+
+    Tasks take ranges of the keys, so each file covers a narrow range. A reader that
+    filters by the leading keys skips all other files by their statistics. A key with
+    many rows spreads over neighbouring files.
+    """
+    write_table(df.repartitionByRange(*keys), path, sort_within=keys)
+
+
 def write_reports(tables: Mapping[str, DataFrame], root: str,
                   by_person: bool = False) -> dict[str, str]:
     """Write each report table under ``root/<name>``; returns the paths written.

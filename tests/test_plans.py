@@ -14,7 +14,8 @@ JOBS = [ft.range_ring, ft.person_flights_flat, ft.merged_flights_flat, ft.airpor
         ft.route_summary, ft.leg_summary, ft.trip_summary, ft.top_trips, ft.top_trip_airports,
         ft.trip_airports, ft.distance_histogram, ft.heading_rose, ft.pair_paths,
         ft.route_paths, ft.trip_paths, ft.trip_bbox, ft.regional_view, ft.track_file_keys,
-        ft.flight_tracks, ft.track_summary, ft.trip_tracks, ft.moving_fix_table]
+        ft.flight_tracks, ft.track_summary, ft.trip_tracks, ft.moving_fix_table,
+        ft.flown_flights, ft.trip_map_box, ft.regional_routes, ft.top_trip_paths, ft.nested_tracks]
 
 FORBIDDEN = ["SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
