@@ -19,14 +19,16 @@ texts if no labelled document has a letter. Repeated rows are predicted alike.
 from __future__ import annotations
 
 import re
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolog.llm.store import map_arrow, table
+from aerolog.llm.store import map_arrow, smallest_hashes, table
 
 ORDER = 4
 UNKNOWN = "und"
@@ -34,13 +36,19 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 # Share of a letter that no text of a language holds, before discounts.
 ANY_LETTER = 1e-5
+# Share of a language's own texts that ``rejected`` marks.
+REJECTED_SHARE = 0.02
 CHUNK = 256
 REMEMBERED_WORDS = 1 << 19
 
 
 def letters(word: str) -> str:
     """The word in lower case without anything but letters."""
-    return word.lower() if word.isalpha() else NOT_LETTERS.sub("", word.lower())
+    if word.isalpha():
+        return word.lower()
+    plain = NOT_LETTERS.sub("", word.lower())
+    # Fractions, circled numbers and the like count as word characters there.
+    return plain if plain.isalpha() else "".join(filter(str.isalpha, plain))
 
 
 def ngram_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,7 +175,7 @@ class Models:
         self.sharpness = min((2.0 ** k for k in range(-4, 6)), key=loss)
         for i in set(true.tolist()):
             own = entropies[true == i, i]
-            self.limits[i] = 2 * own.max() - np.median(own)
+            self.limits[i] = np.quantile(own, 1 - REJECTED_SHARE)
 
     def predict(self, texts: list[str | None]) -> list:
         """Language, score, entropy and whether to reject, for each text."""
@@ -186,7 +194,11 @@ class Models:
 def fit_models(labelled: DataFrame, docs_per_language: int = 500) -> Models:
     """Models from ``labelled`` (doc_id, text, lang); its size is bounded by the parameter."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.where("lang is not null and text is not null").select("doc_id", "lang")
+    usable = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
+    sizes = usable.groupBy("lang").count().collect()
+    some = reduce(or_, [(F.col("lang") == lang) & smallest_hashes(docs_per_language, n) for lang, n in sizes],
+                  F.lit(False))
+    chosen = (usable.where(some)
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language))
     sample = labelled.select("doc_id", "text").where("text is not null").join(
         F.broadcast(chosen), "doc_id")

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolog.llm.store import map_arrow, settle, table
+from aerolog.llm.store import map_arrow, settle, smallest_hashes, table
 
 SYMBOLS = "#$%&*|!<>"
 WEIGHTS = {"clean": 0.98, "poor": 0.01, "toxic": 0.0}
@@ -104,7 +104,8 @@ def fit_classifier(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_0
     hash of their id, and uses the ``features`` words with the highest
     chi-square statistic.
     """
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    chosen = labelled.where(smallest_hashes(sample_rows, labelled.count())).orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     known = settle(map_arrow(
         texts.select("domain", "text"), "domain string, words array<string>",
@@ -208,11 +209,13 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None =
 
 def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The documents, each as often as its copies say; documents without an id once."""
-    copies = mixed.where("doc_id is not null and copies <> 1").groupBy("doc_id").agg(
-        F.min("copies").alias("_copies"))
-    each = F.explode(F.array_repeat(F.lit(0), F.coalesce(F.col("_copies"), F.lit(1))))
-    return docs.join(settle(copies, "copies"), "doc_id", "left").withColumn("_copy", each).select(
-        docs.columns)
+    copies = settle(mixed.where("doc_id is not null and copies <> 1").groupBy("doc_id").agg(
+        F.min("copies").alias("copies")), "copies")
+    # As one column, the document's own columns can have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("document"))
+    each = F.explode(F.array_repeat("document", F.coalesce("copies", F.lit(1)))).alias("document")
+    return rows.join(copies, F.col("document.doc_id") == copies["doc_id"], "left").select(each).select(
+        "document.*")
 
 
 def document_rates(spark, tables_dir: str) -> DataFrame:

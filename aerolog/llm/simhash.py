@@ -32,7 +32,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolog.llm.components import connected
@@ -64,10 +64,11 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (as a signed long) of every row."""
-    return map_arrow(docs.select("doc_id", "text"), "doc_id long, fingerprint long",
+    """doc_id, fingerprint (as a signed long) and a hash of the text of every row."""
+    return map_arrow(docs.select("doc_id", "text", F.xxhash64("text")),
+                     "doc_id long, fingerprint long, text_hash long",
                      lambda b: [b.column(0), [fingerprint(t, shingle_words)
-                                              for t in b.column(1).to_pylist()]])
+                                              for t in b.column(1).to_pylist()], b.column(2)])
 
 
 def _remainders(bits: int) -> np.ndarray:
@@ -155,7 +156,7 @@ def links(prints: DataFrame, crowd: int = 32) -> DataFrame:
 
 
 def groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id, fingerprint and component_id (smallest doc_id of the group) of every row."""
+    """doc_id, fingerprint, component_id (smallest doc_id of the group) and text_hash of every row."""
     rows = settle(fingerprints(docs, shingle_words), "fingerprints")
     distinct = settle(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")),
                       "distinct-fingerprints")
@@ -165,30 +166,37 @@ def groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = settle(rooted.join(smallest, "root").select("fingerprint", "component_id"),
                    "named-fingerprints")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(named, "fingerprint").select(
+        "doc_id", "fingerprint", "component_id", "text_hash")
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """The documents without near-duplicates of an earlier doc_id, with all their columns.
 
-    Of rows that repeat a doc_id, one stays. Documents without a doc_id stay.
+    Of rows that repeat a doc_id and its text, one stays. If one doc_id has several texts,
+    each is judged for itself, and those near each other all stay. Documents without a
+    doc_id stay.
     """
-    found = groups(docs, shingle_words).where("doc_id is not null").groupBy("doc_id").agg(
+    found = groups(docs, shingle_words).where("doc_id is not null").groupBy(
+        F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_text")).agg(
         F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
-    # Only the ids to act on are written: while they are few, Spark broadcasts
+    # Only the rows to act on are written: while they are few, Spark broadcasts
     # them by the size of their files and leaves the texts where they are.
-    found = settle(found.where("doc_id <> component_id or copies > 1").select(
-        "doc_id", F.expr("doc_id <> component_id").alias("later")), "copies-to-drop")
-    rest = docs.join(found.where("later").select("doc_id"), "doc_id", "left_anti")
-    again = found.where("not later").select("doc_id")
+    found = settle(found.where("dropped_id <> component_id or copies > 1").select(
+        "dropped_id", "dropped_text", F.expr("dropped_id <> component_id").alias("later")), "copies-to-drop")
+
+    def same(rows: DataFrame) -> Column:
+        return (docs["doc_id"] == rows["dropped_id"]) & (F.xxhash64(docs["text"]) == rows["dropped_text"])
+
+    later, again = found.where("later"), found.where("not later")
+    rest = docs.join(later, same(later), "left_anti")
     if again.isEmpty():
-        return rest.select(docs.columns)
-    once = rest.join(again, "doc_id", "left_anti")
-    return once.select(docs.columns).unionByName(
-        rest.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+        return rest
+    return rest.join(again, same(again), "left_anti").unionByName(
+        rest.join(again, same(again), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark, tables_dir: str) -> DataFrame:
     """Fingerprint (16 hex digits) and near-duplicate group of every document."""
-    return groups(table(spark, tables_dir, "documents")).withColumn(
+    return groups(table(spark, tables_dir, "documents")).drop("text_hash").withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

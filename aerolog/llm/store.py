@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.session import fresh_table_path
@@ -36,6 +36,16 @@ def settle_rows(df: DataFrame, name: str) -> DataFrame:
     return settle(df.withColumn("row", F.monotonically_increasing_id()), name)
 
 
+def smallest_hashes(wanted: int, rows: int) -> Column:
+    """Whether a row can be among the ``wanted`` smallest of ``rows`` hashes of doc_id.
+
+    Twice as many rows pass as are wanted, and a thousand more, so that the task which
+    sorts them gets a bounded number however many tasks read the table.
+    """
+    share = min(1.0, (2 * wanted + 1000) / max(1, rows))
+    return F.xxhash64("doc_id") <= int(share * (2 ** 64 - 2 ** 12)) - 2 ** 63 if share < 1 else F.lit(True)
+
+
 def map_arrow(df: DataFrame, schema: str,
               columns: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """Apply ``columns`` to Arrow batches; it returns one array or list per output field."""

@@ -14,7 +14,6 @@ nothing. A missing body gives an empty text. Repeated rows give repeated records
 
 from __future__ import annotations
 
-import gzip
 import json
 import re
 import zlib
@@ -30,6 +29,10 @@ from aerolog.llm.webpages import visible_text
 
 DERIVED = "record_id string, type string, refers_to string, target_uri string, digest string, text string, record binary"
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w-]+)", re.IGNORECASE)
+# Where the head of a page, which may name its character set, ends.
+BODY = re.compile(rb"<body\b", re.IGNORECASE)
+# Bytes decompressed at once.
+PART = 1 << 16
 
 
 def digest(block: bytes) -> str:
@@ -62,17 +65,56 @@ def split_record(record: bytes) -> tuple[list[tuple[str, str]], bytes]:
     return headers, rest[:int(size)] if size.isdecimal() else rest.removesuffix(b"\r\n\r\n")
 
 
+def unpacked(data: bytes) -> Iterator[bytes]:
+    """The data in parts, decompressed if it is gzip; a broken-off file gives what it still has."""
+    if data[:2] != b"\x1f\x8b":
+        yield data
+        return
+    at, unpack = 0, zlib.decompressobj(31)
+    while at < len(data):
+        part = data[at:at + PART]
+        try:
+            yield unpack.decompress(part)
+        except zlib.error:
+            return
+        at += len(part) - len(unpack.unused_data)
+        if unpack.eof:
+            unpack = zlib.decompressobj(31)
+
+
 def split_file(data: bytes) -> Iterator[bytes]:
-    """The records of a WARC file, compressed or not."""
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    at = data.find(b"WARC/")
-    while at >= 0:
-        head = data.find(b"\r\n\r\n", at)
-        size = value_of(fields(data[at:head])[1], "Content-Length") if head > 0 else ""
-        end = head + 4 + int(size) if size.isdecimal() else len(data)
-        yield data[at:end] + b"\r\n\r\n"
-        at = data.find(b"WARC/", end)
+    """The records of a WARC file, compressed or not, one after another.
+
+    Only the record being read is held decompressed.
+    """
+    parts, held = unpacked(data), bytearray()
+
+    def read_to(size: int) -> bool:
+        """Hold at least so much, if there is so much."""
+        while len(held) < size and (part := next(parts, None)) is not None:
+            held.extend(part)
+        return len(held) >= size
+
+    while True:
+        while (start := held.find(b"WARC/")) < 0:
+            del held[:-4]
+            if not read_to(len(held) + 1):
+                return
+        del held[:start]
+        searched = 0
+        while (head := held.find(b"\r\n\r\n", searched)) < 0:
+            searched = max(0, len(held) - 3)
+            if not read_to(len(held) + 1):
+                break
+        size = value_of(fields(bytes(held[:head]))[1], "Content-Length") if head > 0 else ""
+        # Without a length or an end, the record takes all that is left.
+        end = head + 4 + int(size) if size.isdecimal() else None
+        while end is None and read_to(len(held) + 1):
+            pass
+        if end is not None:
+            read_to(end)
+        yield bytes(held[:end]) + b"\r\n\r\n"
+        del held[:end]
 
 
 def body_of(headers: list[tuple[str, str]], payload: bytes) -> bytes:
@@ -97,11 +139,14 @@ def text_of(headers: list[tuple[str, str]], payload: bytes) -> str | None:
     if not kind.startswith(("text/", "application/xhtml")):
         return None
     body = body_of(headers, payload)
-    named = CHARSET.search(kind.encode()) or CHARSET.search(body[:2048])
+    named = CHARSET.search(kind.encode()) or CHARSET.search(BODY.split(body, maxsplit=1)[0])
     try:
         text = body.decode(named[1].decode() if named else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, ValueError):
+        # Unknown names, and codecs that are not for texts or reject some of them.
         text = body.decode("utf-8", "replace")
+    # Some codecs give halves of characters, which no text may hold.
+    text = text.encode("utf-8", "replace").decode()
     return text if kind.startswith("text/plain") else visible_text(text)
 
 

@@ -67,6 +67,12 @@ def test_one_document_of_each_group_stays(docs_of):
     assert simhash.first_of_each_group(docs_of()).count() == 0
 
 
+def test_texts_that_share_an_id_are_not_lost(docs_of):
+    first, other = (" ".join(f"{c}{i}" for i in range(300)) for c in "ab")
+    kept = simhash.first_of_each_group(docs_of((1, first), (5, first), (5, other)))
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, first), (5, other)}
+
+
 TEXTS = ["", None, "Hello  world, it's 12 o'clock!\n\n next", " lead", "naïve Straße 日本語 🙂", "a" * 3000,
          "word " * 1500, "<|endoftext|>", "tab\t x", "end "]
 
@@ -164,6 +170,15 @@ def test_a_domain_slightly_above_its_weight_is_reduced(spark, docs_of):
     assert found == pytest.approx(1400 * 0.26 / 0.74, rel=0.1)
 
 
+def test_documents_may_have_any_columns(spark):
+    docs = spark.createDataFrame([(i, "a", 7, 8, 9) for i in range(3)],
+                                 "doc_id long, _copy string, _copies int, copies int, document int")
+    mixed = spark.createDataFrame([(0, 0), (1, 1), (2, 3)], "doc_id long, copies int")
+    out = mixing.apply_mix(docs, mixed)
+    assert out.columns == docs.columns
+    assert sorted(map(tuple, out.collect())) == [(1, "a", 7, 8, 9)] + [(2, "a", 7, 8, 9)] * 3
+
+
 def test_without_labels_nothing_changes(spark, docs_of):
     docs = docs_of((1, "a b"), (2, None))
     none = spark.createDataFrame([], "doc_id long, domain string")

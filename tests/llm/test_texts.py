@@ -1,5 +1,6 @@
 """Personal data, quality rules, language and page text, on texts made up for the tests."""
 
+import gzip
 import re
 
 import numpy as np
@@ -98,6 +99,35 @@ def test_rules_drop_junk_and_keep_prose(spark, docs_of):
     assert {r["doc_id"] for r in kept.collect()} == {1, None}
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_are_read_record_by_record(packed):
+    records = [warc.build_record([("WARC-Type", "response"), ("WARC-Record-ID", f"<urn:a:{i}>")],
+                                 b"HTTP/1.1 200 OK\r\n\r\n" + bytes([65 + i]) * 70_000 * i) for i in range(4)]
+    whole = b"".join(map(gzip.compress, records)) if packed else b"".join(records)
+    assert list(warc.split_file(whole)) == records
+    assert list(warc.split_file(gzip.compress(b"".join(records)))) == records
+    assert list(warc.split_file(b"")) == list(warc.split_file(b"no archive")) == []
+    broken = list(warc.split_file(whole[:-60]))
+    assert broken[:3] == records[:3] and len(broken) <= 4
+    assert list(warc.split_file(whole[:-60] + b"?" * 90))[:3] == records[:3]
+
+
+@pytest.mark.parametrize("charset, body, text", [
+    ("idna", b"a\xffb", "a\ufffdb"), ("undefined", b"ab", "ab"), ("utf-7", b"+2AA-b", "?b"), ("hex", b"zz", "zz"),
+    ("unicode_escape", b"\\ud800 b", "? b"), ("latin-1", b"\xe9", "é"), ("no-such", "é".encode(), "é")])
+def test_odd_character_sets_do_not_end_the_job(charset, body, text):
+    assert warc.text_of([("Content-Type", f"text/plain; charset={charset}")], body) == text
+
+
+def test_the_whole_head_may_name_the_character_set():
+    page = b"<head>" + b"<!-- x -->" * 500 + b"<meta charset=latin-1></head><body><p>\xe9"
+    assert warc.text_of([("Content-Type", "text/html")], page) == "é"
+
+
+def test_archive_derivatives_of_an_empty_table(spark):
+    assert warc.derived_records(spark.createDataFrame([], "record binary")).count() == 0
+
+
 def test_languages_of_unseen_texts(spark, docs_of):
     english = "the weather was fine and they walked through the old town with their friends"
     german = "das wetter war schön und sie gingen mit ihren freunden durch die alte stadt"
@@ -105,10 +135,10 @@ def test_languages_of_unseen_texts(spark, docs_of):
         docs_of(*((i, german) for i in range(10, 20)), lang="de"))
     models = language.fit_models(known)
     asked = docs_of((1, "their friends walked with them"), (2, "ihre freunde und die stadt"),
-                    (3, None), (4, "123 !"), (5, ""))
+                    (3, None), (4, "123 !"), (5, ""), (6, "½ ² ① Ⅷ"))
     found = {r["doc_id"]: (r["lang_pred"], r["score"])
              for r in language.predict_languages(asked, models).collect()}
-    assert [found[i][0] for i in range(1, 6)] == ["en", "de", "und", "und", "und"]
+    assert [found[i][0] for i in range(1, 7)] == ["en", "de", "und", "und", "und", "und"]
     assert all(0 <= score <= 1 for _, score in found.values()) and found[3][1] == 0
 
 
