@@ -38,7 +38,7 @@ END = 0
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A token never spans a single space between words, except as its first character.
 BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 18
 # A name that the tokenizer reads as one token wherever it stands, and its id.
 SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 
