@@ -2,9 +2,12 @@
 
 import gzip
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from aerolog.llm import language, pii, quality, warc, webpages
 
@@ -199,6 +202,47 @@ def test_templates_stand_odd_pages_short_articles_and_copies():
     assert webpages.induce(copies) == []
 
 
+def test_layout_shows_the_content_without_telling_names(spark):
+    def page(i, story):
+        menu = "".join(f"<li><a href='/{i}{j}'>Entry {i * j}</a>" for j in range(i % 4 + 1))
+        return (f"<body><div id=a{i}><ul>{menu}</ul></div><div class=b>Buy number {i} today, it is cheap</div>"
+                f"<div class=c><h1>Headline {i}</h1>{story}</div><div class=d>Page {i} of the site</div>")
+
+    stories = {i: [f"Paragraph {j} of story {i} is about {i * j} things" for j in range(1, i % 5 + 3)]
+               for i in range(40)}
+    rows = [(i, f"http://h.example/{i}", page(i, "".join(f"<p>{p}" for p in s))) for i, s in stories.items()]
+    # A second, rare layout of the same host.
+    rows += [(100 + i, "http://h.example/", f"<body><div class=x>News {i}</div><section><p>Report {i} on "
+              f"{'very ' * 9} many things</section>") for i in range(6)]
+    pages = spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string")
+    found = webpages.extract(pages).collect()
+    assert len(found) == 47
+    for r in found:
+        i = r["page_id"]
+        assert r["text"] == ("\n".join([f"Headline {i}", *stories[i]]) if i < 100 else
+                             f"Report {i - 100} on {'very ' * 9}many things")
+
+
+def test_no_pages_give_no_texts(spark):
+    assert webpages.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<b>", "<b><hr>", "<div></i>", "<p><b>"])
+def test_deeply_nested_pages_are_read(piece):
+    page = piece * 20_000 + "The end"
+    assert webpages.main_text(page) == "The end"
+    same = webpages.Outline(page)
+    assert len(webpages.align(same, same)) == len(same.places)
+
+
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(1, 5)), max_size=9, unique_by=lambda x: x[0]))
+def test_heaviest_rising_equals_trying_all(pairs):
+    found = webpages.heaviest_rising(pairs)
+    rising = [c for n in range(len(pairs) + 1) for c in combinations(pairs, n) if sorted(c) == list(c)]
+    assert tuple(pairs[i] for i in found) in rising
+    assert sum(pairs[i][1] for i in found) == max(sum(w for _, w in c) for c in rising)
+
+
 def test_archive_derivatives_point_to_their_source(spark):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Note: a\r\n b\r\n\r\n<p>Hello <b>you</b></p>"
     source = warc.build_record([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:a:1>"),
