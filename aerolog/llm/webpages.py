@@ -385,7 +385,7 @@ def templates(pages: DataFrame) -> DataFrame:
         f"host string, look long, {Outline.FIELDS}", outlines), "page-outlines")
     one = one.dropDuplicates(["host", "layout", "look"])
     sizes = one.groupBy("host", "layout").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
-    # A layout of any size is compared in groups of bounded size.
+    # A layout of any size is compared in groups of bounded size, dealt over all tasks.
     groups = F.ceil(F.col("pages") / PAGES_PER_GROUP)
 
     def of_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -394,8 +394,8 @@ def templates(pages: DataFrame) -> DataFrame:
         found = pd.DataFrame(told, columns=["key", "above", "kind", "size"])
         return found.assign(host=key[0], layout=key[1])[["host", "layout", "key", "above", "kind", "size"]]
 
-    told = one.join(sizes, ["host", "layout"]).withColumn("part", F.pmod("look", groups)).groupBy(
-        "host", "layout", "part").applyInPandas(
+    told = one.join(sizes, ["host", "layout"]).withColumn("part", F.pmod("look", groups)).repartition(
+        "host", "layout", "part").groupBy("host", "layout", "part").applyInPandas(
         of_group, "host string, layout long, key long, above long, kind int, size long")
     agreed = settle(told.groupBy("host", "layout", "key", "above").agg(
         F.count("*").alias("n"), F.max("kind").alias("kind"), F.sum("size").alias("size")), "page-places")
