@@ -15,9 +15,13 @@ Exactly-once without unbounded state:
 - Each micro-batch appends only rows whose key (destination, path,
   epoch_s) is not yet stored. A batch replayed after a crash therefore adds
   nothing twice, and a repeat arriving in a later batch is dropped.
-- Each batch reads back only the months it carries. The set of months in a
-  batch is bounded by the calendar, so only that small list reaches the
-  driver.
+- Each batch reads back only stored files of its months whose fixes overlap
+  its own time span, so a live stream reads its latest files however much is
+  stored. The months of a batch are bounded by the calendar, so only that
+  small list reaches the driver.
+- Fixes that come before their track file is listed wait in a table of their
+  own. An index names the files that wait in each arrival; once a file's
+  fixes are taken over, that is noted, and they are not read again.
 - Before writing, rows are range-partitioned by (destination, month, path):
   each task writes a few large files, and a busy month is still split over
   tasks.
@@ -25,6 +29,7 @@ Exactly-once without unbounded state:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -52,6 +57,12 @@ STORED_SCHEMA = T.StructType(
        T.StructField(PARTITION_COLUMN, T.StringType())])
 
 
+# Fixes that wait for the listing of their file, and the files among them by arrival.
+WAITING_SCHEMA = T.StructType([*schemas.TRACK_FIXES.fields, T.StructField("arrival", T.StringType())])
+WAITING_FILE_SCHEMA = T.StructType([T.StructField("arrival", T.StringType()),
+                                    T.StructField("path", T.StringType())])
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where the stream keeps its table and its progress."""
@@ -60,9 +71,19 @@ class StreamPaths:
     checkpoint: str
 
     @property
-    def unlisted(self) -> str:
+    def waiting(self) -> str:
         """Raw fixes that came before their file was listed."""
-        return f"{self.table}_unlisted"
+        return f"{self.table}_waiting"
+
+    @property
+    def waiting_files(self) -> str:
+        """The files whose fixes came early, by arrival."""
+        return f"{self.table}_waiting_files"
+
+    @property
+    def taken_files(self) -> str:
+        """Those of the waiting files whose fixes have been taken over."""
+        return f"{self.table}_taken_files"
 
     @property
     def fixes(self) -> str:
@@ -91,14 +112,18 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
     # From the seconds alone, so that the session's time zone has no part in it.
     day = F.date_from_unix_date(F.floor(F.col("epoch_s") / 86400).cast("int"))
     rows = rows.withColumn(PARTITION_COLUMN, F.date_format(day, "yyyy-MM"))
-    months = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
-    if not months:
+    spans = rows.groupBy(PARTITION_COLUMN).agg(F.min("epoch_s"), F.max("epoch_s")).collect()
+    if not spans:
         return
+    # A fix without a time equals no stored one.
+    dated = [s for s in spans if s[1] is not None]
     keys = [tr.DESTINATION_COLUMN, "path", "epoch_s"]
     stored = _read_stored(spark, path, STORED_SCHEMA)
-    if stored is not None:
-        rows = rows.join(stored.filter(F.col(PARTITION_COLUMN).isin(months)).select(*keys),
-                         keys, "left_anti")
+    if stored is not None and dated:
+        months, starts, ends = zip(*dated, strict=True)
+        near = stored.filter(F.col(PARTITION_COLUMN).isin(*months)
+                             & F.col("epoch_s").between(min(starts), max(ends)))
+        rows = rows.join(near.select(*keys), keys, "left_anti")
     (rows.repartitionByRange(tr.DESTINATION_COLUMN, PARTITION_COLUMN, "path")
      .sortWithinPartitions(tr.DESTINATION_COLUMN, PARTITION_COLUMN, "path", "epoch_s")
      .write.mode("append").partitionBy(tr.DESTINATION_COLUMN, PARTITION_COLUMN)
@@ -110,22 +135,52 @@ def process_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
     """Ingest one micro-batch of raw fixes into the fix table and the quarantine.
 
     ``catalog`` is the track-file listing; only its CSV files count. Fixes of
-    CSV files that are not listed yet are kept aside and tried again with every
-    batch. Safe to run again with the same input: rows already stored are skipped.
+    CSV files that are not listed yet wait until a later batch finds them
+    listed. Safe to run again with the same input: rows already stored are skipped.
     """
     listed = tr.csv_catalog(catalog)
     _ingest(spark, batch, listed, paths, min_speed)
     retry_unlisted(spark, catalog, paths, min_speed)
-    (batch.filter(F.col("path").endswith(".csv")).join(listed, "path", "left_anti")
-     .write.mode("append").parquet(paths.unlisted))
+    early = batch.filter(F.col("path").endswith(".csv")).join(listed, "path", "left_anti")
+    if early.isEmpty():
+        return
+    arrival = uuid.uuid4().hex
+    early.withColumn("arrival", F.lit(arrival)).write.mode("append").partitionBy("arrival").parquet(
+        paths.waiting)
+    # Written last: fixes of an arrival that broke off are not in the index, and come again.
+    written = _read_stored(spark, paths.waiting, WAITING_SCHEMA).filter(F.col("arrival") == arrival)
+    written.select("arrival", "path").distinct().write.mode("append").parquet(paths.waiting_files)
+
+
+def waiting_files(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:
+    """(arrival, path) of the files whose fixes still wait for their listing."""
+    waiting = _read_stored(spark, paths.waiting_files, WAITING_FILE_SCHEMA)
+    taken = _read_stored(spark, paths.taken_files, WAITING_FILE_SCHEMA)
+    if waiting is None or taken is None:
+        return waiting
+    return waiting.join(taken, ["arrival", "path"], "left_anti")
 
 
 def retry_unlisted(spark: SparkSession, catalog: DataFrame, paths: StreamPaths,
                    min_speed: int = 30) -> None:
-    """Ingest the fixes kept aside whose file is listed by now."""
-    waiting = _read_stored(spark, paths.unlisted, schemas.TRACK_FIXES)
-    if waiting is not None:
-        _ingest(spark, waiting, tr.csv_catalog(catalog), paths, min_speed)
+    """Take over the waiting fixes whose file is listed by now.
+
+    That they are taken over is noted last; a run stopped before then takes them
+    over again, which adds nothing twice.
+    """
+    waiting = waiting_files(spark, paths)
+    if waiting is None:
+        return
+    listed = tr.csv_catalog(catalog)
+    ready = waiting.join(listed, "path", "left_semi").select("arrival", "path").persist()
+    try:
+        if not ready.isEmpty():
+            fixes = _read_stored(spark, paths.waiting, WAITING_SCHEMA).join(
+                ready, ["arrival", "path"], "left_semi").drop("arrival")
+            _ingest(spark, fixes, listed, paths, min_speed)
+            ready.write.mode("append").parquet(paths.taken_files)
+    finally:
+        ready.unpersist()
 
 
 def _ingest(spark: SparkSession, batch: DataFrame, listed: DataFrame, paths: StreamPaths,

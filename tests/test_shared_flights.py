@@ -110,3 +110,42 @@ def test_stream_waits_for_the_listing_and_ignores_the_time_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert track_stream.read_fix_table(spark, paths.fixes).count() == 1
+
+
+class StoppedPaths(track_stream.StreamPaths):
+    """A stream that stops before it notes which files it has taken over."""
+
+    @property
+    def taken_files(self):
+        return f"{self.table}_never_noted"
+
+
+def test_waiting_fixes_are_taken_over_once(spark, scratch):
+    now = dt.datetime(2020, 5, 31, 12)
+    files = [f"u/tripA001/Flight_AB{i}.csv" for i in range(3)]
+    fixes = spark.createDataFrame([(f, 1590926400 + i, now, "T", "1.5,2.5" if i else "?", 1, 99, 0)
+                                   for f in files for i in range(2)], schemas.TRACK_FIXES)
+    listing = spark.createDataFrame([(f, 1, now) for f in files], schemas.TRACK_FILES)
+    place = (f"{scratch}/table", f"{scratch}/progress")
+    paths, stopped = track_stream.StreamPaths(*place), StoppedPaths(*place)
+
+    def waiting():
+        return sorted(r["path"] for r in track_stream.waiting_files(spark, paths).collect())
+
+    def stored():
+        return (track_stream.read_fix_table(spark, paths.fixes).count(),
+                track_stream.read_quarantine_table(spark, paths.quarantine).count())
+
+    track_stream.process_batch(spark, fixes, listing.limit(0), paths)
+    assert waiting() == files and stored() == (0, 0)
+    some = listing.where(F.col("path") != files[2])
+    track_stream.retry_unlisted(spark, some, stopped)
+    assert waiting() == files and stored() == (2, 2)
+    track_stream.retry_unlisted(spark, some, paths)
+    assert waiting() == files[2:] and stored() == (2, 2)
+    # A file that leaves the listing waits again with its next fixes.
+    later = fixes.where(F.col("path") == files[0]).withColumn("epoch_s", F.col("epoch_s") + 60)
+    track_stream.process_batch(spark, later, listing.where(F.col("path") == files[1]), paths)
+    assert waiting() == [files[0], files[2]] and stored() == (2, 2)
+    track_stream.retry_unlisted(spark, listing, paths)
+    assert waiting() == [] and stored() == (4, 4)
