@@ -213,15 +213,14 @@ QUARANTINE_COLUMNS = ["path", "epoch_s", "utc", "callsign", "position", "altitud
                       "direction", "reason"]
 
 
-def routed_fixes(raw_fixes: DataFrame, catalog: DataFrame, min_speed: int = 30) -> DataFrame:
-    """Catalogued fixes bound for either table, each once, tagged with their destination.
+def tagged_fixes(raw_fixes: DataFrame, catalog: DataFrame, min_speed: int = 30) -> DataFrame:
+    """Catalogued fixes bound for either table, tagged with their destination, repeats included.
 
     Moving fixes (speed at least ``min_speed``) with a readable position go
     to ``fixes`` with their parsed lat and lon; rows whose position cannot
     be read go to ``quarantine`` with the raw position and a reason,
-    whatever their speed. Everything else is dropped before the shuffle
-    that removes repeats, so the shuffle carries only rows that are kept.
-    The catalog semi-join broadcasts only when the listing is small enough.
+    whatever their speed. Nothing is shuffled, unless the listing is too
+    large for the catalog semi-join to broadcast it.
     """
     listed = in_catalog(raw_fixes, broadcast_if_small(catalog))
     parsed = split_position(listed)
@@ -229,10 +228,18 @@ def routed_fixes(raw_fixes: DataFrame, catalog: DataFrame, min_speed: int = 30)
     kept = parsed.filter(~ok | (F.col("speed") >= min_speed))
     reason = (F.when(F.col("position").isNull(), "missing position")
               .otherwise("unreadable position"))
-    tagged = kept.select(
+    return kept.select(
         *FIX_COLUMNS,
         F.when(~ok, F.col("position")).alias("position"),
         F.when(~ok, reason).alias("reason"),
         F.when(ok, F.lit(FIX_TABLE)).otherwise(F.lit(QUARANTINE_TABLE))
         .alias(DESTINATION_COLUMN))
-    return distinct_fixes(tagged)
+
+
+def routed_fixes(raw_fixes: DataFrame, catalog: DataFrame, min_speed: int = 30) -> DataFrame:
+    """The rows of :func:`tagged_fixes`, each once.
+
+    Everything else is dropped before the shuffle that removes repeats, so the
+    shuffle carries only rows that are kept.
+    """
+    return distinct_fixes(tagged_fixes(raw_fixes, catalog, min_speed))

@@ -24,7 +24,8 @@ Exactly-once without unbounded state:
   fixes are taken over, that is noted, and they are not read again.
 - Before writing, rows are range-partitioned by (destination, month, path):
   each task writes a few large files, and a busy month is still split over
-  tasks.
+  tasks. This is the only shuffle of the fixes, except for tracks of which an
+  earlier batch stored a part: only their fixes are compared with stored ones.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolog import schemas
 from aerolog.operators import tracks as tr
+from aerolog.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 PARTITION_COLUMN = "fix_month"
 
@@ -107,27 +109,45 @@ def _read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         raise
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Append the routed rows whose (destination, path, epoch_s) is not stored yet."""
+def new_rows(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame | None:
+    """The tagged rows whose (destination, path, epoch_s) is not stored under ``path``, each once.
+
+    They are arranged for writing; None if ``rows`` is empty. ``rows`` is read several times.
+    """
     # From the seconds alone, so that the session's time zone has no part in it.
     day = F.date_from_unix_date(F.floor(F.col("epoch_s") / 86400).cast("int"))
     rows = rows.withColumn(PARTITION_COLUMN, F.date_format(day, "yyyy-MM"))
     spans = rows.groupBy(PARTITION_COLUMN).agg(F.min("epoch_s"), F.max("epoch_s")).collect()
     if not spans:
-        return
+        return None
     # A fix without a time equals no stored one.
     dated = [s for s in spans if s[1] is not None]
-    keys = [tr.DESTINATION_COLUMN, "path", "epoch_s"]
     stored = _read_stored(spark, path, STORED_SCHEMA)
     if stored is not None and dated:
         months, starts, ends = zip(*dated, strict=True)
-        near = stored.filter(F.col(PARTITION_COLUMN).isin(*months)
-                             & F.col("epoch_s").between(min(starts), max(ends)))
-        rows = rows.join(near.select(*keys), keys, "left_anti")
-    (rows.repartitionByRange(tr.DESTINATION_COLUMN, PARTITION_COLUMN, "path")
-     .sortWithinPartitions(tr.DESTINATION_COLUMN, PARTITION_COLUMN, "path", "epoch_s")
-     .write.mode("append").partitionBy(tr.DESTINATION_COLUMN, PARTITION_COLUMN)
-     .option("compression", "zstd").parquet(path))
+        rows = _without_stored(rows, stored.filter(
+            F.col(PARTITION_COLUMN).isin(*months) & F.col("epoch_s").between(min(starts), max(ends))))
+    # Copies of a fix lie in the same range, so removing them needs no shuffle of its own.
+    return (rows.repartitionByRange(tr.DESTINATION_COLUMN, PARTITION_COLUMN, "path").dropDuplicates()
+            .sortWithinPartitions(tr.DESTINATION_COLUMN, PARTITION_COLUMN, "path", "epoch_s"))
+
+
+def _without_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` without those that ``stored`` has.
+
+    Most tracks arrive in one batch. Only fixes of tracks that are stored in part are
+    compared, so the others, and what is stored of other tracks, are not shuffled.
+    """
+    begun = stored.select("path").distinct().join(rows.select("path").distinct(), "path")
+    count = begun.count()
+    if not count:
+        return rows
+    if count <= DEFAULT_BROADCAST_ROWS:
+        begun = F.broadcast(begun)
+    keys = [tr.DESTINATION_COLUMN, "path", "epoch_s"]
+    known = stored.select(*keys).join(begun, "path", "left_semi")
+    return rows.join(begun, "path", "left_anti").unionByName(
+        rows.join(begun, "path", "left_semi").join(known, keys, "left_anti"))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
@@ -141,7 +161,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
     listed = tr.csv_catalog(catalog)
     _ingest(spark, batch, listed, paths, min_speed)
     retry_unlisted(spark, catalog, paths, min_speed)
-    early = batch.filter(F.col("path").endswith(".csv")).join(listed, "path", "left_anti")
+    early = batch.filter(F.col("path").endswith(".csv")).join(broadcast_if_small(listed), "path", "left_anti")
     if early.isEmpty():
         return
     arrival = uuid.uuid4().hex
@@ -185,11 +205,14 @@ def retry_unlisted(spark: SparkSession, catalog: DataFrame, paths: StreamPaths,
 
 def _ingest(spark: SparkSession, batch: DataFrame, listed: DataFrame, paths: StreamPaths,
             min_speed: int) -> None:
-    routed = tr.routed_fixes(batch, listed, min_speed).persist()
+    tagged = tr.tagged_fixes(batch, listed, min_speed).persist()
     try:
-        _append_new(spark, routed, paths.table)
+        rows = new_rows(spark, tagged, paths.table)
+        if rows is not None:
+            (rows.write.mode("append").partitionBy(tr.DESTINATION_COLUMN, PARTITION_COLUMN)
+             .option("compression", "zstd").parquet(paths.table))
     finally:
-        routed.unpersist()
+        tagged.unpersist()
 
 
 def start_track_fix_stream(spark: SparkSession, source: str, catalog: Callable[[], DataFrame],

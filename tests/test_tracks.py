@@ -111,6 +111,28 @@ def test_replayed_batch_adds_nothing(spark, fix_tables, scratch):
     assert track_stream.read_quarantine_table(spark, paths.quarantine).count() == 3
 
 
+def test_stream_shuffles_only_the_fixes_of_tracks_begun_earlier_twice(spark, fix_tables, scratch):
+    catalog = spark.read.parquet(fix_tables + "/track_files.parquet")
+    path, second = FILES[0][0], FILES[2][0]
+    paths = streaming_ingest.stream_paths(spark, scratch + "/stream")
+
+    def moved(rows):
+        """Shuffles on the way of a batch's fixes into the table, and the new rows."""
+        tagged = tr.tagged_fixes(spark.createDataFrame(rows, schemas.TRACK_FIXES), catalog)
+        new = track_stream.new_rows(spark, tagged, paths.table)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Exchange rangepartitioning"), plan.count("Exchange hashpartitioning"), new.count()
+
+    first = [f for f in FIXES if f[0] == path]
+    track_stream.process_batch(spark, spark.createDataFrame(first, schemas.TRACK_FIXES), catalog, paths)
+    stored = track_stream.read_fix_table(spark, paths.fixes).count()
+    assert stored > 0
+    other = [(second, *f[1:]) for f in first]
+    assert moved(other + other)[:2] == (1, 0)
+    # With a repeat of the first track, its fixes alone are compared, and none is new.
+    assert moved(other + first)[2] == moved(other)[2] >= stored
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_batch_ingest_matches_reference_sql(spark, data_root, scratch, folder):
     tables_dir = f"{data_root}/{folder}"
