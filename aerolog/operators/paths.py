@@ -56,6 +56,10 @@ def great_circle_paths(pairs: DataFrame, density: int = DEFAULT_DENSITY) -> Data
             .withColumn("_n", F.when(F.col("_ang") == 0, F.lit(0)).otherwise(
                 F.greatest(F.lit(1), F.bround(float(density) * F.log10(
                     F.greatest(F.col("_km"), F.lit(1e-9))), 0).cast("int")))))
+    # Pairs are shuffled before they become about a hundred vertices each, not after. The fixed
+    # number keeps these few small rows from being put into one task, which vertices would outgrow.
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = base.repartition(parts, "dep", "arr")
     pts = base.select("*", F.explode(F.sequence(F.lit(0), F.col("_n") + 1)).alias("point_no"))
     t = F.col("point_no") / (F.col("_n") + 1)
     ilat, ilon = geodesy.interpolate_great_circle(F.col("dep_lat"), F.col("dep_lon"),
@@ -90,15 +94,14 @@ def route_paths(routes: DataFrame, airports: DataFrame,
 
     Paths are computed once per distinct pair (the spherical path from a to
     z is the reverse of the one from z to a) and joined to the routes. The
-    vertex table is derived, so its join strategy is left to adaptive
-    execution, which broadcasts it when its measured size is small and
-    splits a hub pair shared by many routes when it is not.
+    vertices lie sorted by pair, so a merge join moves the routes only. They
+    are never broadcast: Spark would judge their size by the number of pairs.
     """
     pairs = airport_pairs(routes.select(F.col("a").alias("dep"), F.col("z").alias("arr")),
                           airports)
     paths = great_circle_paths(pairs, density).withColumnsRenamed({"dep": "a", "arr": "z"})
     return (routes.select("person", "a", "z", "route")
-            .join(paths, ["a", "z"])
+            .join(paths.hint("merge"), ["a", "z"])
             .select("person", "route", "a", "z", "point_no", "segment", "lat", "lon"))
 
 
@@ -111,7 +114,7 @@ def trip_paths(person_flights: DataFrame, airports: DataFrame,
     """
     paths = great_circle_paths(airport_pairs(person_flights, airports), density)
     return (person_flights.select("person", "trip", "leg", "flight_seq", "dep", "arr")
-            .join(paths, ["dep", "arr"])
+            .join(paths.hint("merge"), ["dep", "arr"])
             .select("person", "trip", "leg", "flight_seq", "rel", "point_no", "segment",
                     "lat", "lon"))
 

@@ -253,7 +253,7 @@ def regional_routes(spark: SparkSession, tables_dir: str,
             .select("person", F.least("dep", "arr").alias("dep"), F.greatest("dep", "arr").alias("arr")).distinct())
     pairs = paths.airport_pairs(ways, airport_dimension(spark, tables_dir))
     pieces = paths.clip_paths(paths.great_circle_paths(pairs), box=box)
-    return ways.join(pieces, ["dep", "arr"]).select(
+    return ways.join(pieces.hint("merge"), ["dep", "arr"]).select(
         "person", F.concat_ws("-", "dep", "arr").alias("route"), "point_no",
         *[F.bround(c, 6).alias(c) for c in ("lat", "lon", "to_lat", "to_lon")])
 

@@ -25,3 +25,18 @@ def test_plan_never_funnels_rows(spark, data_root, job):
     df = job(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [word for word in FORBIDDEN if word in plan]
+
+
+@pytest.mark.parametrize("job", [ft.pair_paths, ft.route_paths, ft.trip_paths], ids=lambda j: j.__name__)
+def test_path_vertices_are_not_shuffled(spark, data_root, job):
+    lines = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(lines) if "Generate explode(sequence(" in line)
+    # The operators that the vertices pass through stand above, less indented.
+    depth = lines[at].index("Generate")
+    above = []
+    for line in reversed(lines[:at]):
+        column = len(line) - len(line.lstrip(" :+-"))
+        if column < depth:
+            depth = column
+            above.append(line)
+    assert above and not [line for line in above if "Exchange" in line]
